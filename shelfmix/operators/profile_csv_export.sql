@@ -1,0 +1,20 @@
+-- The flat CSV text of the example request (stores 0, 1, 2, 3), header included.
+WITH valid AS (
+  SELECT store_id, product_id, units, regexp_replace(product_name, '[^a-zA-Z0-9 ]+', ' ', 'g') AS product_name
+  FROM unit_sales WHERE store_id IN (0, 1, 2, 3) AND units >= 0
+),
+lookup AS (SELECT DISTINCT store_id, product_id, product_name FROM valid),
+pp AS (SELECT store_id, product_id, sum(units) AS pu FROM valid GROUP BY 1, 2),
+ps AS (SELECT store_id, sum(units) AS su FROM valid GROUP BY 1),
+prof AS (
+  SELECT l.store_id, l.product_id, l.product_name,
+         round_even(CAST(pp.pu AS DOUBLE) / nullif(CAST(ps.su AS DOUBLE), 0) * 100, 0) / 100 AS sales_profile
+  FROM lookup l
+  JOIN pp ON pp.store_id = l.store_id AND pp.product_id IS NOT DISTINCT FROM l.product_id
+  JOIN ps ON ps.store_id = l.store_id
+)
+SELECT 'store_id,product_name,sales_profile' || chr(10) ||
+       string_agg(CAST(store_id AS VARCHAR) || ',' || coalesce(product_name, '') || ',' ||
+                  coalesce(CAST(sales_profile AS VARCHAR), '') || chr(10), ''
+                  ORDER BY store_id, product_name NULLS LAST, product_id NULLS FIRST) AS csv_text
+FROM prof HAVING count(*) > 0
