@@ -281,3 +281,56 @@ def last_share_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_profile_join_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.sales_profile_join_route(_sales(spark, data_dir))
+
+
+# --- sketches, similarity, graphs -------------------------------------------------
+
+def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import sketches
+    return sketches.approx_distinct_products(_sales(spark, data_dir))
+
+
+def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import sketches
+    return sketches.approx_sales_profile(_sales(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import sketches
+    return sketches.heavy_hitter_products(_sales(spark, data_dir))
+
+
+def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import sketches
+    return sketches.approx_share_quantiles(_sales(spark, data_dir))
+
+
+def approx_store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import sketches
+    return sketches.approx_store_similarity(_sales(spark, data_dir))
+
+
+def store_similarity_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from shelfmix.operators import similarity
+    return similarity.store_similarity_top_k(_sales(spark, data_dir), k)
+
+
+def store_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    from shelfmix.operators import similarity
+    return similarity.store_clusters_kmeans(_sales(spark, data_dir), k)
+
+
+def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import graph
+    return graph.spelling_clusters(_sales(spark, data_dir))
+
+
+def catalog_linked_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.plans.catalog import final_successors
+    catalog = _catalog(spark, data_dir)
+    return profile.catalog_linked_profile(_sales(spark, data_dir), final_successors(catalog), catalog)
+
+
+def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators import classify
+    return classify.name_to_catalog_classifier(_sales(spark, data_dir), _catalog(spark, data_dir))
