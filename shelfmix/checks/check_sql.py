@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("shelfmix.operators", "shelfmix.plans", "shelfmix.sources")
+SQL_PACKAGES = ("shelfmix.operators", "shelfmix.plans", "shelfmix.sources", "shelfmix.streaming")
 
 
 def all_sql() -> dict[str, str]:

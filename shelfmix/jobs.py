@@ -334,3 +334,64 @@ def catalog_linked_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfmix.operators import classify
     return classify.name_to_catalog_classifier(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
+# --- loading and refreshing tables ---------------------------------------------------
+
+def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the transactions table from unit_sales, then load every drop file exactly once."""
+    from shelfmix.plans import loading
+    root = work_dir(spark, "append_drops_idempotent")
+    table, ledger = f"{root}/transactions", f"{root}/loaded_files"
+    loading.create_transactions_table(_sales(spark, data_dir), table)
+    loading.append_drops(_drops(spark, data_dir), table, ledger)
+    return loading.read_transactions(spark, table)
+
+
+def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the all-stores profile, then apply deliveries one at a time by arrival."""
+    from shelfmix.plans import loading
+    root = work_dir(spark, "incremental_profile_refresh")
+    table, ledger, prof = f"{root}/transactions", f"{root}/loaded_files", f"{root}/profile"
+    loading.create_transactions_table(_sales(spark, data_dir), table)
+    loading.create_profile_table(loading.read_transactions(spark, table), prof)
+    loading.refresh_profile(_drops(spark, data_dir), table, ledger, prof)
+    return loading.read_profile_table(spark, prof)
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.streaming import jobs as streams
+    from shelfmix.streaming.sources import stream_parquet
+    root = work_dir(spark, "streaming_sales_profile")
+    source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
+    streams.streaming_sales_profile(source, f"{root}/profile", f"{root}/checkpoint")
+    return streams.read_profile(spark, f"{root}/profile")
+
+
+def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.streaming import jobs as streams
+    from shelfmix.streaming.sources import stream_parquet
+    root = work_dir(spark, "dedup_sales_stream")
+    source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
+    streams.dedup_sales_stream(source, f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.streaming import jobs as streams
+    from shelfmix.streaming.sources import stream_parquet
+    root = work_dir(spark, "streaming_drop_ingest")
+    source = stream_parquet(spark, table_path(data_dir, "sales_drops"))
+    streams.streaming_drop_ingest(source, f"{root}/out", f"{root}/checkpoint")
+    return streams.read_ingested(spark, f"{root}/out")
+
+
+def request_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.streaming import jobs as streams
+    from shelfmix.streaming.sources import stream_parquet
+    root = work_dir(spark, "request_stream_profiles")
+    source = stream_parquet(spark, table_path(data_dir, "store_requests"))
+    streams.request_stream_profiles(source, _sales(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return streams.read_answers(spark, f"{root}/out")

@@ -58,14 +58,18 @@ def _timestamp(text: Column) -> Column:
                                      F.lit("yyyy-MM-dd'T'HH:mm:ss Z"))))
 
 
-def classify_lines(drops: DataFrame) -> DataFrame:
+def classify_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Every data line of every delivery, parsed, with ``reason`` (null when good).
 
     Data lines are lines after the header that are neither empty nor start
-    with '#'. Columns: drop_file, received_at, line_no, line, loaded, the six
-    typed transaction columns and reason.
+    with '#'. ``meta`` (drop_file, received_at, header, loaded) defaults to
+    the deliveries found in ``drops`` itself; a stream passes the deliveries
+    it has registered so far. Columns: drop_file, received_at, line_no, line,
+    loaded, the six typed transaction columns and reason.
     """
-    meta = deliveries(drops).select("drop_file", "received_at", "header", "loaded")
+    if meta is None:
+        meta = deliveries(drops)
+    meta = meta.select("drop_file", "received_at", "header", "loaded")
     lines = (drops.withColumn("text", _text(F.col("line"), F.col("line_no")))
              .where((F.col("line_no") > 1) & (F.col("text") != "") & ~F.col("text").startswith("#")))
     parsed = (lines.join(meta, ["drop_file", "received_at"])
