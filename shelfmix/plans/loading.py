@@ -16,8 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
+from shelfmix.functions import clean_name, round_share, share_of
 from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail
 from shelfmix.operators.selection import valid_sales
+from shelfmix.session import checkpoint_root
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import path_exists
 from shelfmix.sources.tables import SALES_COLUMNS
@@ -72,51 +76,125 @@ def append_drops(drops: DataFrame, table_path: str, ledger_path: str,
     return todo
 
 
-PROFILE_TABLE_COLUMNS = ("store_id", "product_id", "product_name", "sales_profile", "is_row")
-
-
-def _profile_rows(transactions: DataFrame, stores: DataFrame | None) -> DataFrame:
-    detail = profile_detail(valid_sales(transactions, stores))
-    rows = detail.select("store_id", "product_id", "product_name", "sales_profile", F.lit(True).alias("is_row"))
-    if stores is None:
-        return rows
-    # A touched store left without valid rows gets one marker row, so that its
-    # partition is replaced by "no rows" instead of keeping stale ones.
-    emptied = (stores.select("store_id").distinct().join(rows.select("store_id"), "store_id", "left_anti")
+def _profile_from_state(state: DataFrame, stores: list[int]) -> DataFrame:
+    """Profile rows of ``stores`` from their aggregate rows; an emptied store gets a marker row."""
+    groups = state.where(F.col("is_row"))
+    detail = (groups
+              .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id")))
+              .withColumn("product_units", F.sum("name_units").over(Window.partitionBy("store_id", "product_id"))))
+    rows = detail.select("store_id", "product_id", "product_name",
+                         round_share(share_of("product_units", "store_units")).alias("sales_profile"),
+                         F.lit(True).alias("is_row"))
+    spark = state.sparkSession
+    touched = spark.createDataFrame([(s,) for s in stores], "store_id bigint")
+    emptied = (touched.join(rows.select("store_id"), "store_id", "left_anti")
                .select("store_id", F.lit(None).cast("long").alias("product_id"),
                        F.lit(None).cast("string").alias("product_name"),
                        F.lit(None).cast("double").alias("sales_profile"), F.lit(False).alias("is_row")))
     return rows.unionByName(emptied)
 
 
-def create_profile_table(transactions: DataFrame, profile_path: str) -> None:
-    """The all-stores profile, one partition per store."""
+def _aggregate(valid: DataFrame) -> DataFrame:
+    return (valid.groupBy("store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
+            .agg(F.sum("units").alias("name_units")))
+
+
+def create_profile_table(transactions: DataFrame, profile_path: str, state_path: str) -> None:
+    """The all-stores profile and its aggregate state, both partitioned by store.
+
+    The state holds valid units per (store, product id, cleaned name) plus one
+    marker row per store carrying ``seq``, the last delivery applied to it.
+    """
+    groups = _aggregate(valid_sales(transactions)).select(
+        "store_id", "product_id", "product_name", "name_units", F.lit(True).alias("is_row"), F.lit(0).alias("seq"))
+    markers = transactions.select("store_id").where("store_id IS NOT NULL").distinct().select(
+        "store_id", F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
+        F.lit(None).cast("long").alias("name_units"), F.lit(False).alias("is_row"), F.lit(0).alias("seq"))
+    _write_partitions(groups.unionByName(markers), state_path, "store_id")
     _write_partitions(_profile_rows(transactions, None), profile_path, "store_id")
 
 
+def _profile_rows(transactions: DataFrame, stores: DataFrame | None) -> DataFrame:
+    detail = profile_detail(valid_sales(transactions, stores))
+    return detail.select("store_id", "product_id", "product_name", "sales_profile", F.lit(True).alias("is_row"))
+
+
 def read_profile_table(spark: SparkSession, profile_path: str) -> DataFrame:
     table = spark.read.parquet(profile_path).where("is_row").withColumn("store_id", F.col("store_id").cast("long"))
     return (table.orderBy("store_id", F.col("product_name").asc_nulls_last(), F.col("product_id").asc_nulls_first())
             .select(*PROFILE_COLUMNS))
 
 
-def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile_path: str,
-                    deliveries_per_step: int = 1) -> int:
-    """Apply pending deliveries in received_at order, rewriting only touched stores.
+def _read_state(spark: SparkSession, state_path: str, stores: list[int]) -> DataFrame:
+    # The IN list on the partition column prunes the read to the touched stores.
+    return (spark.read.parquet(state_path).where(F.col("store_id").isin(stores))
+            .withColumn("store_id", F.col("store_id").cast("long")))
+
 
-    Each step appends its deliveries to the transactions table (exactly once)
-    and recomputes the profile of the stores with a good row in them, written
-    with dynamic partition overwrite so other stores' files are not touched.
+def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile_path: str,
+                    state_path: str, applied_path: str) -> int:
+    """Apply pending deliveries one by one in (received_at, drop_file) order.
+
+    The deliveries are first appended to the transactions table (exactly once,
+    see ``append_drops``). Then, per delivery, only the stores with a good row
+    in it are touched: their aggregate state partitions are read (partition
+    pruning), merged with the delivery's aggregated valid rows, and written
+    back with the delivery's sequence number; their profile partitions are
+    recomputed from that state. No step scans the transactions table. A store
+    whose state already carries the delivery's sequence number is not merged
+    again, so re-applying a delivery after a stop changes nothing.
     Returns the number of deliveries applied.
     """
     spark = drops.sparkSession
-    pending = pending_deliveries(drops, read_ledger(spark, ledger_path)).orderBy("received_at", "drop_file").collect()
-    for start in range(0, len(pending), deliveries_per_step):
-        step = spark.createDataFrame(pending[start:start + deliveries_per_step], "drop_file string, received_at timestamp")
-        good = drop_files.ingest_sales_drops(drops.join(step, ["drop_file", "received_at"], "left_semi"))
-        touched = good.select("store_id").distinct().persist()
-        append_drops(drops, table_path, ledger_path, deliveries=step)
-        transactions = read_transactions(spark, table_path)
-        _write_partitions(_profile_rows(transactions, touched), profile_path, "store_id")
-        touched.unpersist()
+    checkpoint_root(spark)
+    append_drops(drops, table_path, ledger_path)
+    counted = drop_files.deliveries(drops).where("loaded").select("drop_file", "received_at")
+    applied = read_ledger(spark, applied_path)
+    done = applied.count()
+    pending = (counted.join(applied.select("drop_file"), "drop_file", "left_anti")
+               .orderBy("received_at", "drop_file").collect())
+    if not pending:
+        return 0
+    keys = spark.createDataFrame([(r.drop_file, r.received_at, done + i + 1) for i, r in enumerate(pending)],
+                                 "drop_file string, received_at timestamp, seq int")
+    good = (drop_files.ingest_sales_drops(drops.join(keys.drop("seq"), ["drop_file", "received_at"], "left_semi"))
+            .join(keys.select("drop_file", "seq"), "drop_file"))
+    deltas = (good.where(F.col("units") >= 0)
+              .groupBy("seq", "store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
+              .agg(F.sum("units").alias("name_units"))).persist()
+    touched_by = {}
+    for r in good.select("seq", "store_id").distinct().collect():
+        touched_by.setdefault(r.seq, []).append(r.store_id)
+    all_touched = sorted({s for stores in touched_by.values() for s in stores})
+    # Sequence already applied to each touched store (one marker row per store).
+    applied_seq = {r.store_id: r.seq for r in _read_state(spark, state_path, all_touched)
+                   .where(~F.col("is_row")).select("store_id", "seq").collect()} if all_touched else {}
+    for i, row in enumerate(pending):
+        seq = done + i + 1
+        stores = sorted(touched_by.get(seq, []))
+        todo = [s for s in stores if applied_seq.get(s, -1) < seq]
+        if todo:
+            old = _read_state(spark, state_path, todo).where(F.col("is_row")).select(
+                "store_id", "product_id", "product_name", "name_units")
+            delta = deltas.where((F.col("seq") == seq) & F.col("store_id").isin(todo)).select(
+                "store_id", "product_id", "product_name", "name_units")
+            merged = (old.unionByName(delta).groupBy("store_id", "product_id", "product_name")
+                      .agg(F.sum("name_units").alias("name_units"))
+                      .select("*", F.lit(True).alias("is_row"), F.lit(seq).alias("seq")))
+            markers = spark.createDataFrame([(s,) for s in todo], "store_id bigint").select(
+                "store_id", F.lit(None).cast("long").alias("product_id"),
+                F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("long").alias("name_units"),
+                F.lit(False).alias("is_row"), F.lit(seq).alias("seq"))
+            # Checkpointed (to the shared checkpoint folder) so that writing
+            # these partitions never depends on reading them.
+            new_state = merged.unionByName(markers).checkpoint()
+            _write_partitions(new_state, state_path, "store_id")
+            for s in todo:
+                applied_seq[s] = seq
+        if stores:
+            current = (new_state if todo == stores else _read_state(spark, state_path, stores))
+            _write_partitions(_profile_from_state(current, stores), profile_path, "store_id")
+        spark.createDataFrame([(row.drop_file, row.received_at, 0)], LEDGER_SCHEMA).write.mode("append").parquet(
+            applied_path)
+    deltas.unpersist()
     return len(pending)

@@ -154,10 +154,17 @@ def test_append_completes_a_partly_loaded_delivery(spark, small_dir, folder):
 def test_incremental_refresh_equals_full_recompute(spark, small_dir, folder):
     sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
     table, ledger, prof = f"{folder}/tx", f"{folder}/ledger", f"{folder}/profile"
+    state, applied = f"{folder}/state", f"{folder}/applied"
     loading.create_transactions_table(sales, table)
-    loading.create_profile_table(loading.read_transactions(spark, table), prof)
-    assert loading.refresh_profile(drops, table, ledger, prof) > 0
-    assert loading.refresh_profile(drops, table, ledger, prof) == 0
-    got = sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str)
+    loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
+    untouched = sorted(os.listdir(prof))
+    assert loading.refresh_profile(drops, table, ledger, prof, state, applied) > 0
+    assert loading.refresh_profile(drops, table, ledger, prof, state, applied) == 0
     combined = sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS))
-    assert got == sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
+    expected = sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
+    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
+    # A stop after the state was merged but before deliveries were recorded:
+    # replaying every delivery against the same state changes nothing.
+    assert loading.refresh_profile(drops, table, ledger, prof, state, f"{folder}/applied-lost") > 0
+    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
+    assert untouched
