@@ -396,3 +396,34 @@ def request_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_parquet(spark, table_path(data_dir, "store_requests"))
     streams.request_stream_profiles(source, _sales(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
     return streams.read_answers(spark, f"{root}/out")
+
+
+# --- request and filter operators ---------------------------------------------------
+
+def validate_id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store-id token of the request log with its verdict and store id."""
+    from pyspark.sql import functions as F
+    from shelfmix.operators.selection import validate_id_tokens as validate
+    tokens = _requests(spark, data_dir).select(
+        "request_id", F.posexplode("tokens").alias("pos", "token")).withColumn("pos", F.col("pos").cast("int"))
+    return validate(tokens)
+
+
+def validate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid store id requested in the log, and whether the transactions know it."""
+    from pyspark.sql import functions as F
+    from shelfmix.functions import store_token_value
+    ids = (_requests(spark, data_dir).select(F.explode("tokens").alias("token"))
+           .select(store_token_value(F.col("token")).alias("store_id")).where("store_id IS NOT NULL").distinct())
+    known = _distinct_stores(_sales(spark, data_dir)).withColumn("is_known", F.lit(True))
+    return ids.join(known, "store_id", "left").select("store_id", F.coalesce("is_known", F.lit(False)).alias("is_known"))
+
+
+def filter_stores(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
+    from shelfmix.operators.selection import filter_stores as keep
+    return keep(_sales(spark, data_dir), stores)
+
+
+def filter_valid_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfmix.operators.selection import filter_valid_units as keep
+    return keep(_sales(spark, data_dir))

@@ -62,10 +62,9 @@ def distinct_stores(sales: DataFrame) -> DataFrame:
 
 
 def validate_id_tokens(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """Each token with its verdict and, when valid, its store id."""
+    """Each token row with its verdict and, when valid, its store id (other columns kept)."""
     token = F.col(token_col)
-    return tokens.select(token.alias("token"),
-                         store_token_is_valid(token).alias("is_valid"),
+    return tokens.select("*", store_token_is_valid(token).alias("is_valid"),
                          store_token_value(token).alias("store_id"))
 
 
