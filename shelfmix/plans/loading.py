@@ -29,7 +29,15 @@ from shelfmix.sources.tables import SALES_COLUMNS
 LEDGER_SCHEMA = "drop_file string, received_at timestamp, n_rows bigint"
 
 
-def _write_partitions(df: DataFrame, path: str, column: str) -> None:
+def _write_partitions(df: DataFrame, path: str, column: str, one_file_each: bool = False) -> None:
+    """Replace the partitions of ``column`` present in ``df``; leave the others alone.
+
+    ``one_file_each`` first clusters rows by the partition value so each
+    partition gets one file; it is meant for per-store tables of aggregated
+    rows, never for raw transactions (one value would land in one task).
+    """
+    if one_file_each:
+        df = df.repartition(column)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
@@ -110,8 +118,8 @@ def create_profile_table(transactions: DataFrame, profile_path: str, state_path:
     markers = transactions.select("store_id").where("store_id IS NOT NULL").distinct().select(
         "store_id", F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
         F.lit(None).cast("long").alias("name_units"), F.lit(False).alias("is_row"), F.lit(0).alias("seq"))
-    _write_partitions(groups.unionByName(markers), state_path, "store_id")
-    _write_partitions(_profile_rows(transactions, None), profile_path, "store_id")
+    _write_partitions(groups.unionByName(markers), state_path, "store_id", one_file_each=True)
+    _write_partitions(_profile_rows(transactions, None), profile_path, "store_id", one_file_each=True)
 
 
 def _profile_rows(transactions: DataFrame, stores: DataFrame | None) -> DataFrame:
@@ -188,12 +196,12 @@ def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile
             # Checkpointed (to the shared checkpoint folder) so that writing
             # these partitions never depends on reading them.
             new_state = merged.unionByName(markers).checkpoint()
-            _write_partitions(new_state, state_path, "store_id")
+            _write_partitions(new_state, state_path, "store_id", one_file_each=True)
             for s in todo:
                 applied_seq[s] = seq
         if stores:
             current = (new_state if todo == stores else _read_state(spark, state_path, stores))
-            _write_partitions(_profile_from_state(current, stores), profile_path, "store_id")
+            _write_partitions(_profile_from_state(current, stores), profile_path, "store_id", one_file_each=True)
         spark.createDataFrame([(row.drop_file, row.received_at, 0)], LEDGER_SCHEMA).write.mode("append").parquet(
             applied_path)
     deltas.unpersist()
