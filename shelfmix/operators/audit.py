@@ -41,10 +41,25 @@ def invalid_units_report(sales: DataFrame) -> DataFrame:
         ((F.count(F.when(units < 0, 1)) + F.count(F.when(units.isNull(), 1))) / n).alias("invalid_ratio"))
 
 
+def row_fingerprint(columns) -> F.Column:
+    """128 bits over all columns (nulls included): two differently salted 64-bit hashes."""
+    cols = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(F.lit(1), *cols).alias("h1"), F.xxhash64(F.lit(2), *cols).alias("h2"))
+
+
 def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
-    """Groups of rows equal in all six columns (nulls equal), with more than one member."""
+    """Groups of rows equal in all six columns (nulls equal), with more than one member.
+
+    Two phases keep the shuffle small: rows are first counted by a fingerprint
+    of all six columns (partial aggregation ships fingerprints, not rows), then
+    only rows whose fingerprint occurs more than once are grouped by their
+    full values, so a fingerprint collision can never merge different rows.
+    """
     cols = list(SALES_COLUMNS)
-    return (sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = sales.select(*cols, row_fingerprint(cols).alias("fp"))
+    repeated = keyed.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fp")
+    candidates = keyed.join(repeated, "fp", "left_semi")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
