@@ -367,8 +367,8 @@ def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "streaming_sales_profile")
     source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
-    streams.streaming_sales_profile(source, f"{root}/profile", f"{root}/checkpoint")
-    return streams.read_profile(spark, f"{root}/profile")
+    streams.streaming_sales_profile(source, f"{root}/out", f"{root}/checkpoint")
+    return streams.read_profile(spark, f"{root}/out")
 
 
 def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,51 @@ def _read_state(spark: SparkSession, state_path: str, stores: list[int]) -> Data
             .withColumn("store_id", F.col("store_id").cast("long")))
 
 
+def applied_sequences(spark: SparkSession, state_path: str, stores: list[int]) -> dict[int, int]:
+    """Last step applied to each of ``stores`` (stores never seen are absent)."""
+    if not stores or not path_exists(spark, state_path):
+        return {}
+    return {r.store_id: r.seq for r in _read_state(spark, state_path, stores)
+            .where(~F.col("is_row")).select("store_id", "seq").collect()}
+
+
+def apply_step(spark: SparkSession, delta: DataFrame, stores: list[int], seq: int, state_path: str,
+               profile_path: str, applied_seq: dict[int, int]) -> None:
+    """Merge one step's aggregated valid units into the touched stores' state and profile.
+
+    ``delta`` holds (store_id, product_id, product_name, name_units) for this
+    step. Stores whose state already carries ``seq`` are not merged again, so
+    replaying a step after a stop changes nothing; their profile partitions
+    are recomputed from the state either way.
+    """
+    if not stores:
+        return
+    todo = [s for s in stores if applied_seq.get(s, -1) < seq]
+    new_state = None
+    if todo:
+        parts = [delta.where(F.col("store_id").isin(todo)).select(
+            "store_id", "product_id", "product_name", "name_units")]
+        if path_exists(spark, state_path):
+            parts.append(_read_state(spark, state_path, todo).where(F.col("is_row")).select(
+                "store_id", "product_id", "product_name", "name_units"))
+        merged = (parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0]))
+        merged = (merged.groupBy("store_id", "product_id", "product_name")
+                  .agg(F.sum("name_units").alias("name_units"))
+                  .select("*", F.lit(True).alias("is_row"), F.lit(seq).alias("seq")))
+        markers = spark.createDataFrame([(s,) for s in todo], "store_id bigint").select(
+            "store_id", F.lit(None).cast("long").alias("product_id"),
+            F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("long").alias("name_units"),
+            F.lit(False).alias("is_row"), F.lit(seq).alias("seq"))
+        # Checkpointed (to the shared checkpoint folder) so that writing these
+        # partitions never depends on reading them.
+        new_state = merged.unionByName(markers).checkpoint()
+        _write_partitions(new_state, state_path, "store_id", one_file_each=True)
+        for s in todo:
+            applied_seq[s] = seq
+    current = new_state if todo == stores else _read_state(spark, state_path, stores)
+    _write_partitions(_profile_from_state(current, stores), profile_path, "store_id", one_file_each=True)
+
+
 def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile_path: str,
                     state_path: str, applied_path: str) -> int:
     """Apply pending deliveries one by one in (received_at, drop_file) order.
@@ -174,34 +219,12 @@ def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile
     for r in good.select("seq", "store_id").distinct().collect():
         touched_by.setdefault(r.seq, []).append(r.store_id)
     all_touched = sorted({s for stores in touched_by.values() for s in stores})
-    # Sequence already applied to each touched store (one marker row per store).
-    applied_seq = {r.store_id: r.seq for r in _read_state(spark, state_path, all_touched)
-                   .where(~F.col("is_row")).select("store_id", "seq").collect()} if all_touched else {}
+    applied_seq = applied_sequences(spark, state_path, all_touched)
     for i, row in enumerate(pending):
         seq = done + i + 1
         stores = sorted(touched_by.get(seq, []))
-        todo = [s for s in stores if applied_seq.get(s, -1) < seq]
-        if todo:
-            old = _read_state(spark, state_path, todo).where(F.col("is_row")).select(
-                "store_id", "product_id", "product_name", "name_units")
-            delta = deltas.where((F.col("seq") == seq) & F.col("store_id").isin(todo)).select(
-                "store_id", "product_id", "product_name", "name_units")
-            merged = (old.unionByName(delta).groupBy("store_id", "product_id", "product_name")
-                      .agg(F.sum("name_units").alias("name_units"))
-                      .select("*", F.lit(True).alias("is_row"), F.lit(seq).alias("seq")))
-            markers = spark.createDataFrame([(s,) for s in todo], "store_id bigint").select(
-                "store_id", F.lit(None).cast("long").alias("product_id"),
-                F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("long").alias("name_units"),
-                F.lit(False).alias("is_row"), F.lit(seq).alias("seq"))
-            # Checkpointed (to the shared checkpoint folder) so that writing
-            # these partitions never depends on reading them.
-            new_state = merged.unionByName(markers).checkpoint()
-            _write_partitions(new_state, state_path, "store_id", one_file_each=True)
-            for s in todo:
-                applied_seq[s] = seq
-        if stores:
-            current = (new_state if todo == stores else _read_state(spark, state_path, stores))
-            _write_partitions(_profile_from_state(current, stores), profile_path, "store_id", one_file_each=True)
+        apply_step(spark, deltas.where(F.col("seq") == seq).drop("seq"), stores, seq, state_path, profile_path,
+                   applied_seq)
         spark.createDataFrame([(row.drop_file, row.received_at, 0)], LEDGER_SCHEMA).write.mode("append").parquet(
             applied_path)
     deltas.unpersist()

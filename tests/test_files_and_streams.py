@@ -88,11 +88,11 @@ def test_streaming_profile_survives_restart(spark, small_dir, folder):
     pos = spark.read.parquet(f"{small_dir}/unit_sales.parquet").select("*", F.col("_metadata.row_index").alias("_ix"))
     _split_into_files(pos.where("_ix % 2 = 0").drop("_ix"), land, 2, ["sold_at"])
     q = streams.streaming_sales_profile(stream_parquet(spark, land, sales.schema, max_files_per_trigger=1),
-                                        f"{folder}/profile", f"{folder}/ck")
+                                        f"{folder}/out", f"{folder}/ck")
     _split_into_files(pos.where("_ix % 2 = 1").drop("_ix"), land, 2, ["sold_at"])
     streams.streaming_sales_profile(stream_parquet(spark, land, sales.schema, max_files_per_trigger=1),
-                                    f"{folder}/profile", f"{folder}/ck")
-    got = sorted(map(tuple, streams.read_profile(spark, f"{folder}/profile").collect()), key=str)
+                                    f"{folder}/out", f"{folder}/ck")
+    got = sorted(map(tuple, streams.read_profile(spark, f"{folder}/out").collect()), key=str)
     expected = sorted(map(tuple, profile.sales_profile(sales).collect()), key=str)
     assert got == expected
 
