@@ -394,7 +394,8 @@ def request_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "request_stream_profiles")
     source = stream_parquet(spark, table_path(data_dir, "store_requests"))
-    streams.request_stream_profiles(source, _sales(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    detail, known = streams.materialise_answers(_sales(spark, data_dir), f"{root}/answers_from")
+    streams.request_stream_profiles(source, detail, known, f"{root}/out", f"{root}/checkpoint")
     return streams.read_answers(spark, f"{root}/out")
 
 

@@ -168,3 +168,17 @@ def test_incremental_refresh_equals_full_recompute(spark, small_dir, folder):
     assert loading.refresh_profile(drops, table, ledger, prof, state, f"{folder}/applied-lost") > 0
     assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
     assert untouched
+
+
+def test_request_stream_answers_each_request_once(spark, small_dir, folder):
+    from shelfmix.plans import requests as request_plans
+    sales, reqs = read_sales(spark, small_dir), read_table(spark, small_dir, "store_requests")
+    detail, known = streams.materialise_answers(sales, f"{folder}/from")
+    land = f"{folder}/land"
+    _split_into_files(reqs, land, 3, ["requested_at", "request_id"])
+    for _ in range(2):
+        streams.request_stream_profiles(stream_parquet(spark, land, reqs.schema, max_files_per_trigger=1),
+                                        detail, known, f"{folder}/out", f"{folder}/ck")
+    got = sorted(map(tuple, streams.read_answers(spark, f"{folder}/out").collect()), key=str)
+    expected = sorted(map(tuple, request_plans.sales_profile_run(reqs, sales).collect()), key=str)
+    assert got == expected
