@@ -16,7 +16,7 @@ from shelfmix.operators.selection import valid_sales
 from shelfmix.plans import publish, requests
 from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
-from shelfmix.sources.files import read_profile_csv, read_profile_json, write_document
+from shelfmix.sources.files import read_profile_csv, read_profile_json, write_json_document
 from shelfmix.sources.positions import with_stored_position
 from shelfmix.sources.tables import read_sales, read_table, table_path
 
@@ -102,7 +102,7 @@ def scan_profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the all-stores nested document, then read it back into flat rows."""
     target = f"{work_dir(spark, 'scan_profile_json')}/sales_profile_by_store.json"
-    write_document(render.profile_json_document(_all_detail(spark, data_dir)), target)
+    write_json_document(_all_detail(spark, data_dir), target)
     return read_profile_json(spark, target)
 
 
