@@ -353,10 +353,10 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     from shelfmix.plans import loading
     root = work_dir(spark, "incremental_profile_refresh")
     table, ledger, prof = f"{root}/transactions", f"{root}/loaded_files", f"{root}/profile"
-    state, applied = f"{root}/profile_state", f"{root}/applied_deliveries"
+    state, plan = f"{root}/profile_state", f"{root}/delivery_plan"
     loading.create_transactions_table(_sales(spark, data_dir), table)
     loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
-    loading.refresh_profile(_drops(spark, data_dir), table, ledger, prof, state, applied)
+    loading.refresh_profile(_drops(spark, data_dir), table, ledger, prof, state, plan)
     return loading.read_profile_table(spark, prof)
 
 

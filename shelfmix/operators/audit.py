@@ -86,9 +86,9 @@ def name_cleaning_map(sales: DataFrame) -> DataFrame:
 
 def ambiguous_product_names(sales: DataFrame) -> DataFrame:
     """Cleaned names that two or more product ids share within a store."""
-    pairs = (valid_sales(sales)
-             .select("store_id", clean_name(F.col("product_name")).alias("product_name"), "product_id")
-             .where(F.col("product_name").isNotNull() & F.col("product_id").isNotNull())
+    spellings = (valid_sales(sales).where(F.col("product_name").isNotNull() & F.col("product_id").isNotNull())
+                 .select("store_id", "product_name", "product_id").distinct())
+    pairs = (spellings.select("store_id", clean_name(F.col("product_name")).alias("product_name"), "product_id")
              .distinct())
     return (pairs.groupBy("store_id", "product_name")
             .agg(F.array_sort(F.collect_list("product_id")).alias("product_ids"))

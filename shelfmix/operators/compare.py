@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmix.functions import clean_name, round_share, share_of
-from shelfmix.operators.profile import profile_by_name
+from shelfmix.operators.profile import profile_by_name, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
 
 
@@ -47,8 +47,7 @@ def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
 
 def chain_name_shares(sales: DataFrame) -> DataFrame:
     """Chain-wide share of each cleaned name (null name as one group)."""
-    per_name = (valid_sales(sales).groupBy(clean_name(F.col("product_name")).alias("product_name"))
-                .agg(F.sum("units").alias("chain_units")))
+    per_name = sum_by_clean_name(valid_sales(sales), [], out="chain_units")
     return per_name.withColumn("chain_share", share_of(F.col("chain_units"), grand_total(per_name, "chain_units")))
 
 
@@ -128,8 +127,7 @@ def profile_drift(sales: DataFrame, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_
     period = (F.when((t >= F.lit(period_a[0])) & (t < F.lit(period_a[1])), F.lit("a"))
               .when((t >= F.lit(period_b[0])) & (t < F.lit(period_b[1])), F.lit("b")))
     tagged = valid_sales(sales).withColumn("period", period).where(F.col("period").isNotNull())
-    grouped = (tagged.groupBy("store_id", "period", clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum("units").alias("units")))
+    grouped = sum_by_clean_name(tagged, ["store_id", "period"], out="units")
     total = F.sum("units").over(Window.partitionBy("store_id", "period"))
     shares = grouped.withColumn("total", total).withColumn("share", share_of(F.col("units"), F.col("total")))
     by_store = Window.partitionBy("store_id")

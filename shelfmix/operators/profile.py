@@ -1,10 +1,12 @@
 """Sales profiles: each product's share of its store's valid units.
 
-The flagship plan is one scan with both filters pushed down, a partial and
-final aggregation to (store, product id, cleaned name), and two window sums
-that share a single shuffle on store_id. The windows see aggregated rows only
-(one per product spelling in a store), so a store holding a third of all
-transactions is reduced by map-side aggregation before any window runs.
+The flagship plan is one scan with both filters pushed down, an aggregation
+to (store, product id, raw spelling) with map-side combining, the cleaning
+regex applied to those aggregated rows only, a second aggregation to (store,
+product id, cleaned name), and two window sums that share a single shuffle on
+store_id. The windows see aggregated rows only (one per product name in a
+store), so a store holding a third of all transactions is reduced by map-side
+aggregation before any window runs.
 
 A product id is the unit of counting while the cleaned name is the label, so
 one id with two cleaned names yields two rows carrying the id's share, and two
@@ -27,13 +29,28 @@ PROFILE_COLUMNS = ("store_id", "product_name", "sales_profile")
 
 # --- building blocks ---------------------------------------------------------
 
+def sum_by_clean_name(rows: DataFrame, keys: list[str], value: str = "units",
+                      out: str = "name_units") -> DataFrame:
+    """Sum ``value`` by ``keys`` and cleaned product_name, cleaning each spelling once.
+
+    The first aggregation is by the raw spelling, so map-side aggregation
+    collapses repeated rows before the cleaning regex runs; the regex then
+    sees distinct (keys, spelling) combinations instead of every transaction,
+    and a second aggregation merges spellings that clean to the same name.
+    """
+    raw = rows.groupBy(*keys, "product_name").agg(F.sum(value).alias("_part"))
+    return raw.groupBy(*keys, clean_name(F.col("product_name")).alias("product_name")).agg(
+        F.sum("_part").alias(out))
+
+
 def with_clean_name(sales: DataFrame) -> DataFrame:
     return sales.withColumn("product_name", clean_name(F.col("product_name")))
 
 
 def product_lookup(valid: DataFrame) -> DataFrame:
     """Distinct (store_id, product_id, cleaned product_name) of the valid rows."""
-    return (valid.select("store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
+    spellings = valid.select("store_id", "product_id", "product_name").distinct()
+    return (spellings.select("store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
             .distinct())
 
 
@@ -94,9 +111,7 @@ def profile_detail(valid: DataFrame) -> DataFrame:
     Columns: store_id, product_id, product_name, name_units, product_units,
     store_units, share (unrounded), sales_profile (rounded).
     """
-    grouped = (valid.groupBy("store_id", "product_id",
-                             clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum("units").alias("name_units")))
+    grouped = sum_by_clean_name(valid, ["store_id", "product_id"])
     # The store window first: its hash partitioning on store_id also satisfies
     # the (store_id, product_id) window, so both share one exchange.
     detail = (grouped
@@ -156,8 +171,7 @@ def profile_map(reduced: DataFrame) -> DataFrame:
 
 def name_units(valid: DataFrame) -> DataFrame:
     """Valid units per (store_id, cleaned name) with the store total; null name is one group."""
-    grouped = (valid.groupBy("store_id", clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum("units").alias("name_units")))
+    grouped = sum_by_clean_name(valid, ["store_id"])
     return grouped.withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id")))
 
 
@@ -174,8 +188,7 @@ def profile_by_name(sales: DataFrame, stores: Iterable[int] | DataFrame | None =
 
 def chain_profile(sales: DataFrame) -> DataFrame:
     """All stores pooled: each cleaned name's share of the chain's valid units."""
-    grouped = (valid_sales(sales).groupBy(clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum("units").alias("units")))
+    grouped = sum_by_clean_name(valid_sales(sales), [], out="units")
     total = F.sum("units").over(Window.partitionBy())
     # The unpartitioned window runs over one row per distinct cleaned name.
     return grouped.select("product_name", "units",
@@ -185,9 +198,8 @@ def chain_profile(sales: DataFrame) -> DataFrame:
 def revenue_profile(sales: DataFrame) -> DataFrame:
     """Shares of takings (units * price) instead of units, per product id as in the flagship."""
     valid = valid_sales(sales).where(F.col("price").isNotNull())
-    grouped = (valid.groupBy("store_id", "product_id",
-                             clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum(F.col("units") * F.col("price")).alias("name_revenue")))
+    grouped = sum_by_clean_name(valid.withColumn("revenue", F.col("units") * F.col("price")),
+                                ["store_id", "product_id"], value="revenue", out="name_revenue")
     detail = (grouped
               .withColumn("store_revenue", F.sum("name_revenue").over(Window.partitionBy("store_id")))
               .withColumn("revenue", F.sum("name_revenue").over(Window.partitionBy("store_id", "product_id"))))
@@ -199,9 +211,8 @@ def revenue_profile(sales: DataFrame) -> DataFrame:
 def monthly_sales_profile(sales: DataFrame) -> DataFrame:
     """The flagship profile with every total taken within one calendar month (UTC)."""
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
-    grouped = (valid.groupBy("store_id", F.trunc("sold_at", "month").alias("month"), "product_id",
-                             clean_name(F.col("product_name")).alias("product_name"))
-               .agg(F.sum("units").alias("name_units")))
+    grouped = sum_by_clean_name(valid.withColumn("month", F.trunc("sold_at", "month")),
+                                ["store_id", "month", "product_id"])
     detail = (grouped
               .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id", "month")))
               .withColumn("product_units",

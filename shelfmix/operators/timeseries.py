@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmix.functions import clean_name, share_of
-from shelfmix.operators.profile import with_catalog_category
+from shelfmix.operators.profile import sum_by_clean_name, with_catalog_category
 from shelfmix.operators.selection import valid_sales
 
 
@@ -98,9 +98,7 @@ def store_day_anomalies(sales: DataFrame, z_threshold: float = 3.0, mix_threshol
     store share, computed without enumerating them).
     """
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
-    name = clean_name(F.col("product_name")).alias("product_name")
-    day_name = (valid.groupBy("store_id", F.to_date("sold_at").alias("day"), name)
-                .agg(F.sum("units").alias("units")))
+    day_name = sum_by_clean_name(valid.withColumn("day", F.to_date("sold_at")), ["store_id", "day"], out="units")
     store_name = (day_name.groupBy("store_id", "product_name").agg(F.sum("units").alias("s_units"))
                   .withColumn("s_share", share_of(F.col("s_units"), F.sum("s_units").over(Window.partitionBy("store_id")))))
     day_total = F.sum("units").over(Window.partitionBy("store_id", "day"))

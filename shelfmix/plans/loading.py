@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfmix.functions import clean_name, round_share, share_of
-from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail
+from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
 from shelfmix.session import checkpoint_root
 from shelfmix.sources import drops as drop_files
@@ -85,26 +85,29 @@ def append_drops(drops: DataFrame, table_path: str, ledger_path: str,
 
 
 def _profile_from_state(state: DataFrame, stores: list[int]) -> DataFrame:
-    """Profile rows of ``stores`` from their aggregate rows; an emptied store gets a marker row."""
+    """Profile rows of ``stores`` from their aggregate state, stamped with the state's sequence number.
+
+    A store without valid rows gets one marker row, so its partition is
+    replaced by "no rows" instead of keeping stale ones.
+    """
     groups = state.where(F.col("is_row"))
+    markers = state.where(~F.col("is_row")).select("store_id", "seq").where(F.col("store_id").isin(stores))
     detail = (groups
               .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id")))
               .withColumn("product_units", F.sum("name_units").over(Window.partitionBy("store_id", "product_id"))))
-    rows = detail.select("store_id", "product_id", "product_name",
-                         round_share(share_of("product_units", "store_units")).alias("sales_profile"),
-                         F.lit(True).alias("is_row"))
-    spark = state.sparkSession
-    touched = spark.createDataFrame([(s,) for s in stores], "store_id bigint")
-    emptied = (touched.join(rows.select("store_id"), "store_id", "left_anti")
+    rows = (detail.select("store_id", "product_id", "product_name",
+                          round_share(share_of("product_units", "store_units")).alias("sales_profile"),
+                          F.lit(True).alias("is_row"))
+            .join(markers, "store_id"))
+    emptied = (markers.join(groups.select("store_id").distinct(), "store_id", "left_anti")
                .select("store_id", F.lit(None).cast("long").alias("product_id"),
                        F.lit(None).cast("string").alias("product_name"),
-                       F.lit(None).cast("double").alias("sales_profile"), F.lit(False).alias("is_row")))
+                       F.lit(None).cast("double").alias("sales_profile"), F.lit(False).alias("is_row"), "seq"))
     return rows.unionByName(emptied)
 
 
 def _aggregate(valid: DataFrame) -> DataFrame:
-    return (valid.groupBy("store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
-            .agg(F.sum("units").alias("name_units")))
+    return sum_by_clean_name(valid, ["store_id", "product_id"])
 
 
 def create_profile_table(transactions: DataFrame, profile_path: str, state_path: str) -> None:
@@ -124,7 +127,8 @@ def create_profile_table(transactions: DataFrame, profile_path: str, state_path:
 
 def _profile_rows(transactions: DataFrame, stores: DataFrame | None) -> DataFrame:
     detail = profile_detail(valid_sales(transactions, stores))
-    return detail.select("store_id", "product_id", "product_name", "sales_profile", F.lit(True).alias("is_row"))
+    return detail.select("store_id", "product_id", "product_name", "sales_profile", F.lit(True).alias("is_row"),
+                         F.lit(0).alias("seq"))
 
 
 def read_profile_table(spark: SparkSession, profile_path: str) -> DataFrame:
@@ -184,48 +188,64 @@ def apply_step(spark: SparkSession, delta: DataFrame, stores: list[int], seq: in
     _write_partitions(_profile_from_state(current, stores), profile_path, "store_id", one_file_each=True)
 
 
+PLAN_SCHEMA = "drop_file string, received_at timestamp, seq int"
+
+
 def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile_path: str,
-                    state_path: str, applied_path: str) -> int:
-    """Apply pending deliveries one by one in (received_at, drop_file) order.
+                    state_path: str, plan_path: str) -> int:
+    """Apply counted deliveries one by one in (received_at, drop_file) order.
 
     The deliveries are first appended to the transactions table (exactly once,
-    see ``append_drops``). Then, per delivery, only the stores with a good row
-    in it are touched: their aggregate state partitions are read (partition
-    pruning), merged with the delivery's aggregated valid rows, and written
-    back with the delivery's sequence number; their profile partitions are
-    recomputed from that state. No step scans the transactions table. A store
-    whose state already carries the delivery's sequence number is not merged
-    again, so re-applying a delivery after a stop changes nothing.
-    Returns the number of deliveries applied.
+    see ``append_drops``). Deliveries not yet planned get consecutive sequence
+    numbers, recorded in one write to ``plan_path`` before any is applied.
+    Then, per delivery, only the stores with a good row in it are touched:
+    their aggregate state partitions are read (partition pruning), merged with
+    the delivery's aggregated valid rows and written back with the delivery's
+    sequence number, and their profile partitions are recomputed from that
+    state. No step scans the transactions table. A store whose state already
+    carries a delivery's number is not merged again, so resuming after a stop
+    at any point, or re-running, changes nothing. Returns the number of
+    deliveries newly planned.
     """
     spark = drops.sparkSession
     checkpoint_root(spark)
     append_drops(drops, table_path, ledger_path)
     counted = drop_files.deliveries(drops).where("loaded").select("drop_file", "received_at")
-    applied = read_ledger(spark, applied_path)
-    done = applied.count()
-    pending = (counted.join(applied.select("drop_file"), "drop_file", "left_anti")
-               .orderBy("received_at", "drop_file").collect())
-    if not pending:
-        return 0
-    keys = spark.createDataFrame([(r.drop_file, r.received_at, done + i + 1) for i, r in enumerate(pending)],
-                                 "drop_file string, received_at timestamp, seq int")
+    planned = (spark.read.parquet(plan_path) if path_exists(spark, plan_path)
+               else spark.createDataFrame([], PLAN_SCHEMA))
+    last = planned.agg(F.max("seq")).first()[0] or 0
+    new = (counted.join(planned.select("drop_file"), "drop_file", "left_anti")
+           .orderBy("received_at", "drop_file").collect())
+    if new:
+        spark.createDataFrame([(r.drop_file, r.received_at, last + i + 1) for i, r in enumerate(new)],
+                              PLAN_SCHEMA).write.mode("append").parquet(plan_path)
+    keys = spark.read.parquet(plan_path).persist()
     good = (drop_files.ingest_sales_drops(drops.join(keys.drop("seq"), ["drop_file", "received_at"], "left_semi"))
             .join(keys.select("drop_file", "seq"), "drop_file"))
-    deltas = (good.where(F.col("units") >= 0)
-              .groupBy("seq", "store_id", "product_id", clean_name(F.col("product_name")).alias("product_name"))
-              .agg(F.sum("units").alias("name_units"))).persist()
-    touched_by = {}
+    touched_by: dict[int, list[int]] = {}
     for r in good.select("seq", "store_id").distinct().collect():
         touched_by.setdefault(r.seq, []).append(r.store_id)
     all_touched = sorted({s for stores in touched_by.values() for s in stores})
     applied_seq = applied_sequences(spark, state_path, all_touched)
-    for i, row in enumerate(pending):
-        seq = done + i + 1
-        stores = sorted(touched_by.get(seq, []))
-        apply_step(spark, deltas.where(F.col("seq") == seq).drop("seq"), stores, seq, state_path, profile_path,
-                   applied_seq)
-        spark.createDataFrame([(row.drop_file, row.received_at, 0)], LEDGER_SCHEMA).write.mode("append").parquet(
-            applied_path)
-    deltas.unpersist()
-    return len(pending)
+    # Steps every touched store has already absorbed are complete; skip them whole.
+    open_steps = sorted(seq for seq, stores in touched_by.items()
+                        if any(applied_seq.get(s, -1) < seq for s in stores))
+    if open_steps:
+        deltas = sum_by_clean_name(good.where((F.col("units") >= 0) & F.col("seq").isin(open_steps)),
+                                   ["seq", "store_id", "product_id"]).persist()
+        for seq in open_steps:
+            apply_step(spark, deltas.where(F.col("seq") == seq).drop("seq"), sorted(touched_by[seq]), seq,
+                       state_path, profile_path, applied_seq)
+        deltas.unpersist()
+    # A stop between a state write and its profile write leaves a profile
+    # older than its state; rebuild those stores' profiles from the state.
+    if all_touched:
+        built = {r.store_id: r.seq for r in spark.read.parquet(profile_path)
+                 .where(F.col("store_id").isin(all_touched)).groupBy("store_id").agg(F.max("seq").alias("seq"))
+                 .collect()}
+        stale = [s for s in all_touched if built.get(s, -1) < applied_seq.get(s, -1)]
+        if stale:
+            _write_partitions(_profile_from_state(_read_state(spark, state_path, stale), stale),
+                              profile_path, "store_id", one_file_each=True)
+    keys.unpersist()
+    return len(new)

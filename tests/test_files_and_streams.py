@@ -154,20 +154,50 @@ def test_append_completes_a_partly_loaded_delivery(spark, small_dir, folder):
 def test_incremental_refresh_equals_full_recompute(spark, small_dir, folder):
     sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
     table, ledger, prof = f"{folder}/tx", f"{folder}/ledger", f"{folder}/profile"
-    state, applied = f"{folder}/state", f"{folder}/applied"
+    state, plan = f"{folder}/state", f"{folder}/plan"
     loading.create_transactions_table(sales, table)
     loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
-    untouched = sorted(os.listdir(prof))
-    assert loading.refresh_profile(drops, table, ledger, prof, state, applied) > 0
-    assert loading.refresh_profile(drops, table, ledger, prof, state, applied) == 0
+    assert loading.refresh_profile(drops, table, ledger, prof, state, plan) > 0
     combined = sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS))
     expected = sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
     assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
-    # A stop after the state was merged but before deliveries were recorded:
-    # replaying every delivery against the same state changes nothing.
-    assert loading.refresh_profile(drops, table, ledger, prof, state, f"{folder}/applied-lost") > 0
+    before = {f: os.path.getmtime(os.path.join(prof, f)) for f in os.listdir(prof)}
+    # Re-running plans nothing new and rewrites no store.
+    assert loading.refresh_profile(drops, table, ledger, prof, state, plan) == 0
+    assert {f: os.path.getmtime(os.path.join(prof, f)) for f in os.listdir(prof)} == before
+    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
+
+
+def test_incremental_refresh_resumes_after_a_stop(spark, small_dir, folder):
+    sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
+    table, ledger, prof = f"{folder}/tx", f"{folder}/ledger", f"{folder}/profile"
+    state, plan = f"{folder}/state", f"{folder}/plan"
+    loading.create_transactions_table(sales, table)
+    loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
+    # A stop after the first delivery's state was merged, before its profile was written.
+    counted = drop_files.deliveries(drops).where("loaded").orderBy("received_at", "drop_file").first()
+    spark.createDataFrame([(counted.drop_file, counted.received_at, 1)], loading.PLAN_SCHEMA).write.parquet(plan)
+    first = drop_files.ingest_sales_drops(drops.where(F.col("drop_file") == counted.drop_file)
+                                          .where(F.col("received_at") == counted.received_at))
+    stores = sorted(r.store_id for r in first.select("store_id").distinct().collect())
+    delta = (first.where("units >= 0").groupBy("store_id", "product_id",
+                                                F.regexp_replace("product_name", "[^a-zA-Z0-9 ]+", " ").alias("product_name"))
+             .agg(F.sum("units").alias("name_units")))
+    applied = loading.applied_sequences(spark, state, stores)
+    todo_state = loading._read_state(spark, state, stores)
+    merged = (todo_state.where("is_row").select("store_id", "product_id", "product_name", "name_units")
+              .unionByName(delta).groupBy("store_id", "product_id", "product_name").agg(F.sum("name_units").alias("name_units"))
+              .select("*", F.lit(True).alias("is_row"), F.lit(1).alias("seq")))
+    markers = spark.createDataFrame([(s,) for s in stores], "store_id bigint").select(
+        "store_id", F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
+        F.lit(None).cast("long").alias("name_units"), F.lit(False).alias("is_row"), F.lit(1).alias("seq"))
+    loading._write_partitions(merged.unionByName(markers).checkpoint(), state, "store_id", one_file_each=True)
+    assert applied == {s: 0 for s in applied}
+    # Resuming completes the plan without merging the first delivery twice.
+    loading.refresh_profile(drops, table, ledger, prof, state, plan)
+    combined = sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS))
+    expected = sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
     assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
-    assert untouched
 
 
 def test_request_stream_answers_each_request_once(spark, small_dir, folder):

@@ -26,5 +26,5 @@ def test_flagship_scans_once_with_pushdown_and_pruning(spark, small_dir):
 def test_all_stores_profile_windows_share_one_exchange(spark, small_dir):
     df = profile.sales_profile(read_sales(spark, small_dir), ordered=False)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # One exchange for the aggregation, one shared by both windows.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # One exchange per aggregation (raw spelling, cleaned name), one shared by both windows.
+    assert plan.count("Exchange hashpartitioning") == 3
