@@ -18,7 +18,7 @@ from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import read_profile_csv, read_profile_json, write_json_document
 from shelfmix.sources.positions import with_stored_position
-from shelfmix.sources.tables import read_sales, read_table, table_path
+from shelfmix.sources.tables import read_sales, read_table, spread_small_input, table_path
 
 # The example request from the job's documentation: stores 0, 1, 2 and 3.
 EXAMPLE_STORES = (0, 1, 2, 3)
@@ -238,7 +238,8 @@ def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landed drop files -------------------------------------------------------
 
 def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sales_drops")
+    # Parsing text lines is row-wise work; a one-file landing table is spread first.
+    return spread_small_input(read_table(spark, data_dir, "sales_drops"))
 
 
 def ingest_sales_drops(spark: SparkSession, data_dir: str) -> DataFrame:

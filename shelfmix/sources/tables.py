@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's default parallelism.
+
+    A small table stored as one file with one row group is read by a single
+    task, so row-wise parsing would run on one core. Such input is spread
+    round-robin over the default parallelism; any input that already has at
+    least that many partitions (every large table) is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def require_columns(df: DataFrame, columns=REQUIRED_SALES_COLUMNS) -> DataFrame:
     """Fail early, with the missing names, instead of deep inside a plan."""
     missing = [c for c in columns if c not in df.columns]
