@@ -9,16 +9,24 @@ checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmix.operators import audit, compare, profile, render, timeseries
+from shelfmix.functions import store_token_value
+from shelfmix.operators import audit, classify, compare, graph, profile, render, similarity, sketches, timeseries
 from shelfmix.operators.selection import distinct_stores as _distinct_stores
+from shelfmix.operators.selection import filter_stores as _filter_stores
+from shelfmix.operators.selection import filter_valid_units as _filter_valid_units
 from shelfmix.operators.selection import valid_sales
-from shelfmix.plans import publish, requests
+from shelfmix.operators.selection import validate_id_tokens as _validate_id_tokens
+from shelfmix.plans import loading, publish, requests
+from shelfmix.plans.catalog import final_successors
 from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import read_profile_csv, read_profile_json, write_json_document
 from shelfmix.sources.positions import with_stored_position
 from shelfmix.sources.tables import read_sales, read_table, spread_small_input, table_path
+from shelfmix.streaming import jobs as streams
+from shelfmix.streaming.sources import stream_parquet
 
 # The example request from the job's documentation: stores 0, 1, 2 and 3.
 EXAMPLE_STORES = (0, 1, 2, 3)
@@ -287,53 +295,43 @@ def sales_profile_join_route(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sketches, similarity, graphs -------------------------------------------------
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import sketches
     return sketches.approx_distinct_products(_sales(spark, data_dir))
 
 
 def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import sketches
     return sketches.approx_sales_profile(_sales(spark, data_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import sketches
     return sketches.heavy_hitter_products(_sales(spark, data_dir))
 
 
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import sketches
     return sketches.approx_share_quantiles(_sales(spark, data_dir))
 
 
 def approx_store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import sketches
     return sketches.approx_store_similarity(_sales(spark, data_dir))
 
 
 def store_similarity_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    from shelfmix.operators import similarity
     return similarity.store_similarity_top_k(_sales(spark, data_dir), k)
 
 
 def store_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    from shelfmix.operators import similarity
     return similarity.store_clusters_kmeans(_sales(spark, data_dir), k)
 
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import graph
     return graph.spelling_clusters(_sales(spark, data_dir))
 
 
 def catalog_linked_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.plans.catalog import final_successors
     catalog = _catalog(spark, data_dir)
     return profile.catalog_linked_profile(_sales(spark, data_dir), final_successors(catalog), catalog)
 
 
 def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators import classify
     return classify.name_to_catalog_classifier(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -341,7 +339,6 @@ def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transactions table from unit_sales, then load every drop file exactly once."""
-    from shelfmix.plans import loading
     root = work_dir(spark, "append_drops_idempotent")
     table, ledger = f"{root}/transactions", f"{root}/loaded_files"
     loading.create_transactions_table(_sales(spark, data_dir), table)
@@ -351,7 +348,6 @@ def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the all-stores profile, then apply deliveries one at a time by arrival."""
-    from shelfmix.plans import loading
     root = work_dir(spark, "incremental_profile_refresh")
     table, ledger, prof = f"{root}/transactions", f"{root}/loaded_files", f"{root}/profile"
     state, plan = f"{root}/profile_state", f"{root}/delivery_plan"
@@ -364,8 +360,6 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 # --- streaming -----------------------------------------------------------------------
 
 def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.streaming import jobs as streams
-    from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "streaming_sales_profile")
     source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
     streams.streaming_sales_profile(source, f"{root}/out", f"{root}/checkpoint")
@@ -373,8 +367,6 @@ def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.streaming import jobs as streams
-    from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "dedup_sales_stream")
     source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
     streams.dedup_sales_stream(source, f"{root}/table", f"{root}/checkpoint")
@@ -382,8 +374,6 @@ def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.streaming import jobs as streams
-    from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "streaming_drop_ingest")
     source = stream_parquet(spark, table_path(data_dir, "sales_drops"))
     streams.streaming_drop_ingest(source, f"{root}/out", f"{root}/checkpoint")
@@ -391,8 +381,6 @@ def streaming_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.streaming import jobs as streams
-    from shelfmix.streaming.sources import stream_parquet
     root = work_dir(spark, "request_stream_profiles")
     source = stream_parquet(spark, table_path(data_dir, "store_requests"))
     detail, known = streams.materialise_answers(_sales(spark, data_dir), f"{root}/answers_from")
@@ -404,17 +392,13 @@ def request_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store-id token of the request log with its verdict and store id."""
-    from pyspark.sql import functions as F
-    from shelfmix.operators.selection import validate_id_tokens as validate
     tokens = _requests(spark, data_dir).select(
         "request_id", F.posexplode("tokens").alias("pos", "token")).withColumn("pos", F.col("pos").cast("int"))
-    return validate(tokens)
+    return _validate_id_tokens(tokens)
 
 
 def validate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid store id requested in the log, and whether the transactions know it."""
-    from pyspark.sql import functions as F
-    from shelfmix.functions import store_token_value
     ids = (_requests(spark, data_dir).select(F.explode("tokens").alias("token"))
            .select(store_token_value(F.col("token")).alias("store_id")).where("store_id IS NOT NULL").distinct())
     known = _distinct_stores(_sales(spark, data_dir)).withColumn("is_known", F.lit(True))
@@ -422,10 +406,8 @@ def validate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_stores(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
-    from shelfmix.operators.selection import filter_stores as keep
-    return keep(_sales(spark, data_dir), stores)
+    return _filter_stores(_sales(spark, data_dir), stores)
 
 
 def filter_valid_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfmix.operators.selection import filter_valid_units as keep
-    return keep(_sales(spark, data_dir))
+    return _filter_valid_units(_sales(spark, data_dir))

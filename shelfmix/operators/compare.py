@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmix.functions import clean_name, round_share, share_of
+from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import profile_by_name, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
 

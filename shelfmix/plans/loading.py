@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from shelfmix.functions import clean_name, round_share, share_of
+from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
 from shelfmix.session import checkpoint_root
