@@ -145,7 +145,8 @@ def late_rows_report(positioned: DataFrame, lag_seconds: int = 3600, block_rows:
     with_max = (rows.withColumn("in_block_max", F.max("sold_at").over(within))
                 .join(before_block, ["source_file", "block"])
                 .withColumn("max_seen", F.greatest("in_block_max", "prior_max")))
-    lag = F.col("max_seen").cast("long") - F.col("sold_at").cast("long")
-    return (with_max.where(F.col("sold_at").isNotNull() & (lag > lag_seconds))
+    # Exact to the microsecond; the reported lag is truncated to whole seconds.
+    lag_us = F.unix_micros("max_seen") - F.unix_micros("sold_at")
+    return (with_max.where(F.col("sold_at").isNotNull() & (lag_us > lag_seconds * 1_000_000))
             .select("source_file", "row_index", "store_id", "sold_at", "max_seen",
-                    lag.alias("lag_seconds")))
+                    F.floor(lag_us / 1_000_000).cast("long").alias("lag_seconds")))

@@ -183,3 +183,21 @@ def test_classifier_holds_out_a_fifth(spark, data_root):
     rows = pred.collect()
     accuracy = sum(r.predicted_id == r.truth for r in rows) / len(rows)
     assert len(rows) > 50 and accuracy >= 0.95
+
+
+def test_late_rows_against_a_sequential_scan(spark, small_dir):
+    import pyarrow.parquet as pq
+    from shelfmix.operators.audit import late_rows_report
+    from shelfmix.sources.positions import with_stored_position
+    path = f"{small_dir}/unit_sales.parquet"
+    table = pq.read_table(path, columns=["store_id", "sold_at"]).to_pandas()
+    expected, running = {}, None
+    for i, (store, ts) in enumerate(zip(table["store_id"], table["sold_at"])):
+        if ts is not None and ts == ts and running is not None:
+            lag = (running - ts).total_seconds()
+            if lag > 3600:
+                expected[i] = int(lag)
+        if ts is not None and ts == ts:
+            running = ts if running is None or ts > running else running
+    got = {r.row_index: r.lag_seconds for r in late_rows_report(with_stored_position(spark, path), block_rows=500).collect()}
+    assert got == expected and len(got) > 0

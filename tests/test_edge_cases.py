@@ -119,3 +119,18 @@ def test_rounding_is_half_even_on_the_binary_value(spark):
     df = spark.createDataFrame([(1, 8), (23, 40), (109, 200)], "a long, b long")
     got = [r.x for r in df.select(round_share(F.col("a") / F.col("b")).alias("x")).collect()]
     assert got == [0.12, 0.57, 0.55]
+
+
+def test_late_rows_use_exact_lag(spark):
+    import datetime as dt
+    from shelfmix.operators.audit import late_rows_report
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up stored rows: positions, sale times with sub-second parts, and a null time.
+    rows = [("f", 0, 1, base), ("f", 1, 1, base - dt.timedelta(hours=1)),
+            ("f", 2, 1, base - dt.timedelta(hours=1, microseconds=1)), ("f", 3, 1, None),
+            ("f", 4, 2, base + dt.timedelta(hours=3, microseconds=900000)),
+            ("f", 5, 2, base + dt.timedelta(hours=1, microseconds=950000)),
+            ("g", 0, 3, base - dt.timedelta(days=2))]
+    df = spark.createDataFrame(rows, "source_file string, row_index long, store_id long, sold_at timestamp")
+    got = {(r.source_file, r.row_index): r.lag_seconds for r in late_rows_report(df, block_rows=2).collect()}
+    assert got == {("f", 2): 3600, ("f", 5): 7199}
