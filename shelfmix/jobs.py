@@ -8,9 +8,10 @@ checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmix.functions import round_share as rounded_share
 from shelfmix.functions import store_token_value
 from shelfmix.operators import audit, classify, compare, graph, profile, render, similarity, sketches, timeseries
 from shelfmix.operators.selection import distinct_stores as _distinct_stores
@@ -411,3 +412,42 @@ def filter_stores(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) ->
 
 def filter_valid_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return _filter_valid_units(_sales(spark, data_dir))
+
+
+# --- orderings, unions and rounding -------------------------------------------------
+
+def sort_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup of every store in lookup order, with each row's position within its store."""
+    lookup = profile.product_lookup(valid_sales(_sales(spark, data_dir)))
+    order = Window.partitionBy("store_id").orderBy(F.col("product_id").asc_nulls_first(),
+                                                  F.col("product_name").asc_nulls_last())
+    return profile.sort_lookup(lookup.withColumn("position", F.row_number().over(order).cast("int")))
+
+
+def sort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-stores profile in profile order, with each row's position within its store."""
+    detail = _all_detail(spark, data_dir)
+    order = Window.partitionBy("store_id").orderBy(F.col("product_name").asc_nulls_last(),
+                                                  F.col("product_id").asc_nulls_first())
+    return (profile.sort_profile(detail.withColumn("position", F.row_number().over(order).cast("int")))
+            .select(*profile.PROFILE_COLUMNS, "position"))
+
+
+def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's reduced profile map encoded as compact JSON, keys in code-point order."""
+    return render.profile_json_lines(_all_detail(spark, data_dir))
+
+
+def union_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of the dashboard-compared stores and of all other stores, computed apart and concatenated."""
+    sales = _sales(spark, data_dir)
+    compared = read_table(spark, data_dir, "store_pairs").select(F.col("store_a").alias("store_id"))
+    inside = profile.sales_profile(sales.join(compared, "store_id", "left_semi"), ordered=False)
+    outside = profile.sales_profile(sales.join(compared, "store_id", "left_anti"), ordered=False)
+    return profile.union_profiles(inside, outside)
+
+
+def round_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct unit count as a share of 40, rounded the profile's way (ties to even)."""
+    units = _sales(spark, data_dir).select("units").where("units IS NOT NULL").distinct()
+    return units.select("units", rounded_share(F.col("units") / F.lit(40.0)).alias("share"))
