@@ -47,3 +47,14 @@ def test_profile_matches_brute_force(spark, data):
     assert result(profile.sales_profile(noisy, [1, 2, 3], ordered=False)) == expected
     only_one = [r for r in expected if r[0] == 1]
     assert result(profile.sales_profile(df, [1], ordered=False)) == only_one
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 5)), min_size=1, max_size=20))
+def test_flagship_equals_merge_by_name_when_ids_and_names_agree(spark, data):
+    # Each product id has one spelling, so ids and cleaned names are one-to-one.
+    rows = [(s, p, f"item-{p}", u) for s, p, u in data]
+    df = spark.createDataFrame(rows, SCHEMA)
+    flagship = result(profile.sales_profile(df, [1, 2, 3], ordered=False))
+    by_name = result(profile.profile_by_name(df).select("store_id", "product_name", "sales_profile"))
+    assert flagship == by_name
