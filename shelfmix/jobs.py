@@ -133,7 +133,9 @@ def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.sales_profile_run(_requests(spark, data_dir), _sales(spark, data_dir))
+    """Answer the request log and publish the live and test outputs it leaves behind."""
+    out = work_dir(spark, "sales_profile_run")
+    return publish.publish_run(_requests(spark, data_dir), _sales(spark, data_dir), out)
 
 
 def published_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,3 +212,19 @@ def test_request_stream_answers_each_request_once(spark, small_dir, folder):
     got = sorted(map(tuple, streams.read_answers(spark, f"{folder}/out").collect()), key=str)
     expected = sorted(map(tuple, request_plans.sales_profile_run(reqs, sales).collect()), key=str)
     assert got == expected
+
+
+def test_publish_run_leaves_the_last_request_per_channel(spark, small_dir, folder):
+    from shelfmix.plans.requests import published_profile_state
+    sales, reqs = read_sales(spark, small_dir), read_table(spark, small_dir, "store_requests")
+    rows = publish.publish_run(reqs, sales, folder)
+    state = published_profile_state(reqs, rows)
+    for channel, prefix in (("live", ""), ("test", "test_")):
+        expected = sorted((r.store_id, r.product_name, r.sales_profile)
+                          for r in state.where(F.col("channel") == channel).collect())
+        path = f"{folder}/PowerBI/{prefix}sales_profile_by_store.csv"
+        if expected:
+            got = sorted(map(tuple, read_profile_csv(spark, path).collect()))
+            assert got == [(s, n if n != "" else None, v) for s, n, v in expected]
+        else:
+            assert not os.path.exists(path)
