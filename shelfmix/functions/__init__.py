@@ -3,10 +3,12 @@
 from shelfmix.functions.names import clean_name, fold_fullwidth, name_is_clean, norm_name
 from shelfmix.functions.shares import round_share, share_of
 from shelfmix.functions.text import csv_number, json_number
+from shelfmix.functions.times import utc_date, utc_hour, utc_month_start, utc_week_start
 from shelfmix.functions.tokens import store_token_is_valid, store_token_value
 
 __all__ = [
     "clean_name", "fold_fullwidth", "name_is_clean", "norm_name",
     "round_share", "share_of", "csv_number", "json_number",
     "store_token_is_valid", "store_token_value",
+    "utc_date", "utc_hour", "utc_month_start", "utc_week_start",
 ]

@@ -117,8 +117,9 @@ def mix_concentration(sales: DataFrame) -> DataFrame:
         F.when(has_total, F.sum(F.when(F.col("rank") <= 5, p).otherwise(F.lit(0.0)))).alias("top5_share"))
 
 
-DEFAULT_PERIOD_A = (dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 1))
-DEFAULT_PERIOD_B = (dt.datetime(2026, 7, 1), dt.datetime(2027, 1, 1))
+UTC = dt.timezone.utc
+DEFAULT_PERIOD_A = (dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 7, 1, tzinfo=UTC))
+DEFAULT_PERIOD_B = (dt.datetime(2026, 7, 1, tzinfo=UTC), dt.datetime(2027, 1, 1, tzinfo=UTC))
 
 
 def profile_drift(sales: DataFrame, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_PERIOD_B) -> DataFrame:

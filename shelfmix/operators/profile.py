@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmix.functions import clean_name, round_share, share_of
+from shelfmix.functions import clean_name, round_share, share_of, utc_month_start
 from shelfmix.operators.selection import valid_sales
 
 PROFILE_COLUMNS = ("store_id", "product_name", "sales_profile")
@@ -211,7 +211,7 @@ def revenue_profile(sales: DataFrame) -> DataFrame:
 def monthly_sales_profile(sales: DataFrame) -> DataFrame:
     """The flagship profile with every total taken within one calendar month (UTC)."""
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
-    grouped = sum_by_clean_name(valid.withColumn("month", F.trunc("sold_at", "month")),
+    grouped = sum_by_clean_name(valid.withColumn("month", utc_month_start(F.col("sold_at"))),
                                 ["store_id", "month", "product_id"])
     detail = (grouped
               .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id", "month")))

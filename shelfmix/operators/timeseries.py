@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmix.functions import share_of
+from shelfmix.functions import share_of, utc_date, utc_hour, utc_week_start
 from shelfmix.operators.profile import sum_by_clean_name, with_catalog_category
 from shelfmix.operators.selection import valid_sales
 
@@ -13,7 +13,7 @@ from shelfmix.operators.selection import valid_sales
 def daypart_profile(sales: DataFrame) -> DataFrame:
     """Share of each store's valid units sold in each UTC hour of the day."""
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
-    grouped = (valid.groupBy("store_id", F.hour("sold_at").cast("int").alias("hour"))
+    grouped = (valid.groupBy("store_id", utc_hour(F.col("sold_at")).alias("hour"))
                .agg(F.sum("units").alias("units")))
     total = F.sum("units").over(Window.partitionBy("store_id"))
     return grouped.select("store_id", "hour", "units", share_of(F.col("units"), total).alias("share"))
@@ -21,7 +21,7 @@ def daypart_profile(sales: DataFrame) -> DataFrame:
 
 def iso_week_start(ts) -> F.Column:
     """The Monday (UTC) of the ISO week holding the timestamp, as a date."""
-    return F.date_trunc("week", ts).cast("date")
+    return utc_week_start(ts)
 
 
 def weekly_store_units(sales: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def store_day_anomalies(sales: DataFrame, z_threshold: float = 3.0, mix_threshol
     store share, computed without enumerating them).
     """
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
-    day_name = sum_by_clean_name(valid.withColumn("day", F.to_date("sold_at")), ["store_id", "day"], out="units")
+    day_name = sum_by_clean_name(valid.withColumn("day", utc_date(F.col("sold_at"))), ["store_id", "day"], out="units")
     store_name = (day_name.groupBy("store_id", "product_name").agg(F.sum("units").alias("s_units"))
                   .withColumn("s_share", share_of(F.col("s_units"), F.sum("s_units").over(Window.partitionBy("store_id")))))
     day_total = F.sum("units").over(Window.partitionBy("store_id", "day"))

@@ -28,3 +28,17 @@ def test_small_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+TIME_BASED = ["daypart_profile", "weekly_store_units", "monthly_sales_profile", "store_day_anomalies",
+              "units_forecast", "profile_drift", "ingest_sales_drops"]
+
+
+@pytest.mark.parametrize("name", TIME_BASED)
+def test_time_parts_are_utc_in_any_session_zone(spark, small_dir, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        _check(spark, small_dir, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
