@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import profile_by_name, sum_by_clean_name
@@ -142,17 +143,27 @@ def profile_drift(sales: DataFrame, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_
     return out.withColumn("drift", F.col("share_b") - F.col("share_a"))
 
 
+NO_NAME_COLUMN = "(no name)"
+
+
 def profile_pivot(sales: DataFrame, max_columns: int = 10000) -> DataFrame:
     """Wide store x cleaned-name matrix of rounded shares (0.0 where a store lacks a name).
 
-    The column list is the set of distinct names, which a wide table needs up
-    front; it is computed by Spark and checked against ``max_columns`` rather
-    than silently truncated. A null name becomes the column 'None'.
+    One row per store and one column per cleaned name, in code-point order;
+    units under a null name go to the column '(no name)', which no cleaned
+    name can equal. The column list must be known up front, so the distinct
+    names are computed by Spark and checked against ``max_columns`` rather
+    than silently truncated. Each store's shares are folded into one JSON
+    object and read back with a schema of all name columns; that keeps the
+    plan small where a pivot would carry one aggregate per column.
     """
     shares = (profile_by_name(sales)
-              .select("store_id", F.coalesce("product_name", F.lit("None")).alias("name"), "sales_profile"))
+              .select("store_id", F.coalesce("product_name", F.lit(NO_NAME_COLUMN)).alias("name"), "sales_profile"))
     names = [r[0] for r in shares.select("name").distinct().orderBy("name").limit(max_columns + 1).collect()]
     if len(names) > max_columns:
         raise ValueError(f"more than {max_columns} distinct names; a wide table is not practical")
-    wide = shares.groupBy("store_id").pivot("name", names).agg(F.first("sales_profile"))
-    return wide.na.fill(0.0, subset=None).orderBy("store_id")
+    per_store = shares.groupBy("store_id").agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct("name", "sales_profile")))).alias("shares"))
+    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+    wide = per_store.select("store_id", F.from_json("shares", schema).alias("w")).select("store_id", "w.*")
+    return wide.na.fill(0.0).orderBy("store_id")

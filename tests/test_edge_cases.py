@@ -134,3 +134,16 @@ def test_late_rows_use_exact_lag(spark):
     df = spark.createDataFrame(rows, "source_file string, row_index long, store_id long, sold_at timestamp")
     got = {(r.source_file, r.row_index): r.lag_seconds for r in late_rows_report(df, block_rows=2).collect()}
     assert got == {("f", 2): 3600, ("f", 5): 7199}
+
+
+def test_pivot_is_one_row_per_store_with_every_name(spark, edge):
+    wide = profile_pivot_rows(spark, edge)
+    assert wide["columns"][0] == "store_id" and "(no name)" in wide["columns"]
+    assert wide["rows"][1]["coffee large"] == 0.75 and wide["rows"][1]["gum"] == 0.0
+    assert wide["rows"][7]["(no name)"] == 0.75 and wide["rows"][3]["ice tea"] == 1.0
+
+
+def profile_pivot_rows(spark, edge):
+    from shelfmix.operators.compare import profile_pivot
+    df = profile_pivot(edge)
+    return {"columns": df.columns, "rows": {r["store_id"]: r.asDict() for r in df.collect()}}
