@@ -9,15 +9,22 @@ Idempotence: a file's rows are written with dynamic partition overwrite into
 the file's own partition, so re-writing a file after a stop between the data
 commit and the ledger append replaces rather than doubles it; files already in
 the ledger are skipped by an anti-join, so reruns add nothing.
+
+Keeping a profile current: a state table holds valid units per (store,
+product id, cleaned name), partitioned by store, with one marker row per
+store carrying the sequence number of the last step merged into it. A step
+(a delivery, or a micro-batch of a stream) reads only its touched stores'
+state partitions, merges its aggregated rows, writes them back with its
+number and rewrites those stores' profile partitions, which carry the same
+number. Numbers make replays harmless: a store already at a step's number is
+not merged again, and a profile older than its state is rebuilt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
