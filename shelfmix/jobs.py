@@ -29,8 +29,10 @@ from shelfmix.sources.tables import read_sales, read_table, spread_small_input,
 from shelfmix.streaming import jobs as streams
 from shelfmix.streaming.sources import stream_parquet
 
-# The example request from the job's documentation: stores 0, 1, 2 and 3.
-EXAMPLE_STORES = (0, 1, 2, 3)
+
+def _every_store(sales: DataFrame) -> DataFrame:
+    """A request naming every store of the transactions, as a request table."""
+    return _distinct_stores(sales)
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +45,10 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- flagship and its forms -------------------------------------------------
 
-def sales_profile(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
-    return profile.sales_profile(_sales(spark, data_dir), stores)
+def sales_profile(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
+    """The profile of the requested stores (a list or a request table); by default every store is requested."""
+    sales = _sales(spark, data_dir)
+    return profile.sales_profile(sales, _every_store(sales) if stores is None else stores)
 
 
 def sales_profile_all_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,11 +93,11 @@ def _all_detail(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     return profile.profile_detail(valid_sales(_sales(spark, data_dir), stores))
 
 
-def profile_json_document(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
+def profile_json_document(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     return render.profile_json_document(_all_detail(spark, data_dir, stores))
 
 
-def profile_csv_export(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
+def profile_csv_export(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     return render.profile_csv_export(_all_detail(spark, data_dir, stores))
 
 
@@ -115,10 +119,11 @@ def scan_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_profile_json(spark, target)
 
 
-def publish_profile(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
-    """Publish the example request: NAME.json plus NAME.csv in two BI folders."""
+def publish_profile(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
+    """Publish NAME.json plus NAME.csv in two BI folders for the requested (by default every) store."""
     root = work_dir(spark, "publish_profile")
-    return publish.publish_profile(_sales(spark, data_dir), stores, json_dir=root,
+    sales = _sales(spark, data_dir)
+    return publish.publish_profile(sales, _every_store(sales) if stores is None else stores, json_dir=root,
                                    csv_dirs=[f"{root}/PowerBI", f"{root}/Tableau"])
 
 
@@ -408,8 +413,12 @@ def validate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.join(known, "store_id", "left").select("store_id", F.coalesce("is_known", F.lit(False)).alias("is_known"))
 
 
-def filter_stores(spark: SparkSession, data_dir: str, stores=EXAMPLE_STORES) -> DataFrame:
-    return _filter_stores(_sales(spark, data_dir), stores)
+def filter_stores(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
+    """Transactions of the requested stores; by default the stores the dashboards compare."""
+    sales = _sales(spark, data_dir)
+    if stores is None:
+        stores = read_table(spark, data_dir, "store_pairs").select(F.col("store_a").alias("store_id"))
+    return _filter_stores(sales, stores)
 
 
 def filter_valid_units(spark: SparkSession, data_dir: str) -> DataFrame:

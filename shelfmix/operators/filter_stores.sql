@@ -1,2 +1,2 @@
--- Transactions of the example request's stores (0, 1, 2, 3).
-SELECT * FROM unit_sales WHERE store_id IN (0, 1, 2, 3)
+-- Transactions of the stores the dashboards compare (the first store of each requested pair).
+SELECT * FROM unit_sales WHERE store_id IN (SELECT store_a FROM store_pairs)

@@ -1,7 +1,7 @@
--- The flat CSV text of the example request (stores 0, 1, 2, 3), header included.
+-- The flat CSV text with every store of the transactions requested, header included.
 WITH valid AS (
   SELECT store_id, product_id, units, regexp_replace(product_name, '[^a-zA-Z0-9 ]+', ' ', 'g') AS product_name
-  FROM unit_sales WHERE store_id IN (0, 1, 2, 3) AND units >= 0
+  FROM unit_sales WHERE store_id IS NOT NULL AND units >= 0
 ),
 lookup AS (SELECT DISTINCT store_id, product_id, product_name FROM valid),
 pp AS (SELECT store_id, product_id, sum(units) AS pu FROM valid GROUP BY 1, 2),
