@@ -27,11 +27,12 @@ def spelling_clusters(sales: DataFrame, max_iter: int = 100) -> DataFrame:
     for _ in range(max_iter):
         name_label = (edges.join(labels, "product_id").groupBy("name").agg(F.min("label").alias("label")))
         pulled = (edges.join(name_label, "name").groupBy("product_id").agg(F.min("label").alias("pulled")))
+        # A label only ever decreases, so "changed" is simply "pulled below the old label".
         new = (labels.join(pulled, "product_id", "left")
-               .select("product_id", F.least("label", F.coalesce("pulled", "label")).alias("label"))).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "product_id").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
+               .select("product_id", F.least("label", F.coalesce("pulled", "label")).alias("label"),
+                       F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("changed"))).checkpoint()
+        labels = new.select("product_id", "label")
+        if new.where("changed").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     names = (edges.join(labels, "product_id").groupBy("label")
