@@ -1,4 +1,6 @@
-"""Physical plan shape of the flagship job."""
+"""Physical plan shape: one pruned scan for the flagship, no Python in the core jobs."""
+
+import pytest
 
 from shelfmix.operators import profile
 from shelfmix.sources.tables import read_sales
@@ -28,3 +30,23 @@ def test_all_stores_profile_windows_share_one_exchange(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # One exchange per aggregation (raw spelling, cleaned name), one shared by both windows.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+CORE_JOBS = ["sales_profile_all_stores", "profile_by_name", "profile_sum_check", "compare_stores", "share_index",
+             "store_mix_distance", "top_products_per_store", "mix_concentration", "monthly_sales_profile",
+             "daypart_profile", "weekly_store_units", "invalid_units_report", "ambiguous_product_names",
+             "category_units_rollup", "request_audit", "sales_profile_run", "ingest_sales_drops"]
+
+
+@pytest.mark.parametrize("name", CORE_JOBS)
+def test_core_jobs_stay_in_the_jvm_and_prune_columns(spark, small_dir, name):
+    from shelfmix import jobs
+    df = getattr(jobs, name)(spark, small_dir)
+    plan = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "Python" not in plan and "MapInPandas" not in plan
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas
+    for schema in schemas:
+        if "store_id" in schema and "units" in schema:
+            assert "price" not in schema, schema
