@@ -28,14 +28,17 @@ def test_approx_distinct_products(spark, sales):
         assert abs(approx[store] - n) <= 0.05 * n
 
 
-def test_approx_sales_profile_with_small_sample(spark, sales):
+def test_approx_sales_profile_with_small_sample(spark, data_root):
+    sales = read_sales(spark, f"{data_root}/sf0.1")
     valid = sales.where("store_id IS NOT NULL AND units >= 0")
+    counts = {r.store_id: r.n for r in valid.groupBy("store_id").count().withColumnRenamed("count", "n").collect()}
+    budget = 40000
+    assert max(counts.values()) > budget  # the busiest stores are really sampled
     totals = {r.store_id: r.t for r in valid.groupBy("store_id").agg(F.sum("units").alias("t")).collect()}
     exact = {(r.store_id, r.product_id): (r.u / totals[r.store_id] if totals[r.store_id] else None)
              for r in valid.groupBy("store_id", "product_id").agg(F.sum("units").alias("u")).collect()}
-    # A small per-store budget forces real sampling in the larger stores.
     approx = {(r.store_id, r.product_id): r.share for r in
-              sketches.approx_sales_profile(sales, rows_per_store=20000).collect()}
+              sketches.approx_sales_profile(sales, rows_per_store=budget).collect()}
     for key, share in exact.items():
         if share is not None and share >= 0.02:
             assert key in approx
