@@ -204,3 +204,19 @@ def test_late_rows_against_a_sequential_scan(spark, small_dir):
             running = ts if running is None or ts > running else running
     got = {r.row_index: r.lag_seconds for r in late_rows_report(with_stored_position(spark, path), block_rows=500).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_heavy_hitters_with_one_product_holding_a_third(spark):
+    # Made-up transactions: product 7 carries a third of all units, the rest spread over 3000 ids.
+    n = 60000
+    rows = spark.range(n, numPartitions=12).select(
+        F.lit(1).cast("long").alias("store_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 3000 + 100).cast("long").alias("product_id"),
+        F.lit("x").alias("product_name"), F.lit(2).cast("long").alias("units"))
+    exact = {r.product_id: r.u for r in rows.groupBy("product_id").agg(F.sum("units").alias("u")).collect()}
+    total = sum(exact.values())
+    got = {r.product_id: r.approx_units for r in sketches.heavy_hitter_products(rows, counters=500).collect()}
+    assert 7 in got and abs(got[7] - exact[7]) <= total / 501
+    for pid, u in exact.items():
+        if u < 0.005 * total:
+            assert pid not in got
