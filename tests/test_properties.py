@@ -58,3 +58,18 @@ def test_flagship_equals_merge_by_name_when_ids_and_names_agree(spark, data):
     flagship = result(profile.sales_profile(df, [1, 2, 3], ordered=False))
     by_name = result(profile.profile_by_name(df).select("store_id", "product_name", "sales_profile"))
     assert flagship == by_name
+
+
+def test_profile_with_one_store_holding_a_third(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up transactions: store 1 holds a third of the rows; spellings vary.
+    data = []
+    for i in range(6000):
+        store = 1 if i % 3 == 0 else rng.randint(2, 40)
+        pid = rng.randint(1, 30)
+        name = rng.choice([f"item-{pid}", f"item_{pid}", f"ITEM {pid}", None])
+        data.append((store, pid, name, rng.randint(-1, 6)))
+    df = spark.createDataFrame(data, SCHEMA).repartition(16)
+    stores = set(range(1, 41))
+    assert result(profile.sales_profile(df, sorted(stores), ordered=False)) == brute_force(data, stores)
