@@ -147,3 +147,18 @@ def profile_pivot_rows(spark, edge):
     from shelfmix.operators.compare import profile_pivot
     df = profile_pivot(edge)
     return {"columns": df.columns, "rows": {r["store_id"]: r.asDict() for r in df.collect()}}
+
+
+def test_project_columns_checks_and_renames(edge):
+    from shelfmix.operators.selection import project_columns
+    out = project_columns(edge, {"store_id": "store", "units": "qty"})
+    assert out.columns == ["store", "qty"] and out.count() == edge.count()
+    with pytest.raises(ValueError):
+        project_columns(edge, {"missing": "x"})
+
+
+def test_profile_map_folds_reduced_rows_in_key_order(edge):
+    detail = profile.profile_detail(valid_sales(edge, range(1, 11)))
+    maps = {r.store_id: r.profile for r in profile.profile_map(profile.last_share_by_name(detail)).collect()}
+    assert maps[7] == {"None": 0.75, "jam": 0.25} and list(maps[4]) == ["Cola", "cola", "gum"]
+    assert maps[3] == {"ice tea": 0.25}
