@@ -159,6 +159,8 @@ def test_project_columns_checks_and_renames(edge):
 
 def test_profile_map_folds_reduced_rows_in_key_order(edge):
     detail = profile.profile_detail(valid_sales(edge, range(1, 11)))
-    maps = {r.store_id: r.profile for r in profile.profile_map(profile.last_share_by_name(detail)).collect()}
-    assert maps[7] == {"None": 0.75, "jam": 0.25} and list(maps[4]) == ["Cola", "cola", "gum"]
-    assert maps[3] == {"ice tea": 0.25}
+    folded = profile.profile_map(profile.last_share_by_name(detail)).withColumn("keys", F.map_keys("profile"))
+    rows = {r.store_id: r for r in folded.collect()}
+    assert rows[7].profile == {"None": 0.75, "jam": 0.25} and rows[3].profile == {"ice tea": 0.25}
+    # Key order is checked on the Spark side; Python dicts need not keep a map's order.
+    assert rows[4]["keys"] == ["Cola", "cola", "gum"] and rows[10]["keys"] == ["a   b", "caf "]
