@@ -49,6 +49,15 @@ def key_ranges(keys: np.ndarray, n: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.uint16 if n <= 1 << 16 else np.uint32)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: small numbers leave long runs of zeros, which a shuffle compresses."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def look_up(docs: DataFrame, n: int, send: Callable, answer: Callable, apply: Callable, sent: str, answered: str, schema: str) -> DataFrame:
     """Send keys from blocks to ranges, answer them there, apply the answers in the blocks.
 

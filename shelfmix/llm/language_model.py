@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmix.llm.blocks import BLOCK_BYTES, deal_out, in_order, key_ranges, look_up
+from shelfmix.llm.blocks import BLOCK_BYTES, deal_out, in_order, key_ranges, look_up, pack, unpack
 from shelfmix.llm.text import find_words, hash_words, mix, slices
 
 START, END = np.uint64(0x5B1F2C9D3E7A6481), np.uint64(0x27D4EB2F165667C5)
 PAIR = np.uint64(0x9FB21C651E98DF25)
+#: Tokens of the texts whose arcs are in memory together.
+ARCS = 250_000
 
 
 def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +50,16 @@ def _pack(keys: np.ndarray, counts: np.ndarray, n: int, order: int) -> list[tupl
     ranges = key_ranges(keys, n)
     present = np.unique(ranges)
     at = np.searchsorted(ranges, present)
-    return [(int(r), order, keys[a:b].tobytes(), counts[a:b].astype("<i4").tobytes()) for r, a, b in zip(present, at, np.r_[at[1:], len(keys)])]
+    steps = np.diff(keys, prepend=keys[:1])  # the first key of a range is sent in full
+    steps[at] = keys[at]
+    return [(int(r), order, pack(steps[a:b]), pack(counts[a:b].astype("<i4"))) for r, a, b in zip(present, at, np.r_[at[1:], len(keys)])]
 
 
 def _total(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The corpus count of every key that was sent, and each distinct key's."""
-    packed = [np.frombuffer(x, "<u8") for x in rows["keys"].to_pylist()]
+    packed = [np.cumsum(unpack(x, "<u8"), dtype=np.uint64) for x in rows["keys"].to_pylist()]
     keys = np.concatenate(packed)
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i4").astype(np.int64)
+    counts = np.concatenate([unpack(x, "<i4") for x in rows["counts"].to_pylist()]).astype(np.int64)
     order = np.argsort(keys)
     keys = keys[order]
     group = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -98,10 +102,16 @@ class Backoff:
         self.start = len(words)
         self.free = np.log10(lower).tolist()
         self.fail = np.log10(prior / (history + prior)).tolist()
-        seen = np.flatnonzero(pairs)
-        left, right = left[seen], right[seen]
-        weight = np.log10((pairs[seen] + prior * lower[right]) / (history[left] + prior))
-        self.arcs = dict(zip((left << 32 | right).tolist(), weight.tolist()))
+        self.seen = pairs > 0
+        self.weight = np.log10((pairs + prior * lower[right]) / (history[left] + prior))
+        self.ends = left << 32 | right
+        self.arcs: dict[int, float] = {}
+
+    def load(self, pairs: np.ndarray) -> None:
+        """Build the arcs that texts with these pairs can take."""
+        pairs = np.unique(pairs)
+        pairs = pairs[self.seen[pairs]]
+        self.arcs = dict(zip(self.ends[pairs].tolist(), self.weight[pairs].tolist()))
 
     def score(self, tokens: list[int]) -> float:
         state, total, arcs, free, fail = self.start, 0.0, self.arcs.get, self.free, self.fail
@@ -145,14 +155,14 @@ def score_texts(docs: DataFrame, train: Column, prior: float = 2_000.0) -> DataF
         packed, each, _ = _total(rows)
         ends = np.cumsum([len(p) for p in packed])
         return pa.table({"block": rows["block"], "range": rows["range"], "order": rows["order"],
-                         "counts": pa.array([each[e - len(p) : e].astype("<i8").tobytes() for e, p in zip(ends, packed)], pa.binary())})
+                         "counts": pa.array([pack(each[e - len(p) : e]) for e, p in zip(ends, packed)], pa.binary())})
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         block, _ = in_order(block)
         keys, begin = _tokens(block)
         (_, word), (_, pair) = _grams(keys, begin)
         answers = answers.sort_by([("order", "ascending"), ("range", "ascending")])
-        counts = [np.frombuffer(b"".join(c for c, o in zip(answers["counts"].to_pylist(), answers["order"].to_pylist()) if o == order), "<i8") for order in (1, 2)]
+        counts = [np.concatenate([unpack(c, "<i8") for c, o in zip(answers["counts"].to_pylist(), answers["order"].to_pylist()) if o == order]) for order in (1, 2)]
         before = np.r_[0, word[:-1]]
         before[begin[:-1]] = len(counts[0])
         left, right = np.zeros(len(counts[1]), np.int64), np.zeros(len(counts[1]), np.int64)
@@ -160,7 +170,12 @@ def score_texts(docs: DataFrame, train: Column, prior: float = 2_000.0) -> DataF
         model = Backoff(counts[0], counts[1], left, right, starts, tokens, distinct, prior)
         known = counts[0][word]
         base = np.log10((known + 1) / (tokens + distinct + 1))
-        scores = [model.score(word[a:b].tolist()) for a, b in zip(begin[:-1], begin[1:])]
+        scores, loaded = [], 0
+        for a, b in zip(begin[:-1], begin[1:]):
+            if b > loaded:
+                loaded = max(b, begin[np.searchsorted(begin, a + ARCS, "right") - 1])
+                model.load(pair[a:loaded])
+            scores.append(model.score(word[a:b].tolist()))
         return pa.table({"doc_id": block["doc_id"], "train": block["train"], "n_tokens": pa.array(np.diff(begin)),
                          "n_known": pa.array(np.add.reduceat((known > 0).astype(np.int64), begin[:-1])), "train_tokens": pa.array(np.full(len(scores), tokens)),
                          "base_score": pa.array(np.add.reduceat(base, begin[:-1])), "score": pa.array(scores, pa.float64())})
