@@ -45,7 +45,9 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that one with a smaller id has."""
-    return _with_text(docs, remove_repeated_passages(docs, length=13).where("n_removed > 0"))
+    cut = remove_repeated_passages(docs, length=13, keep=["lang", "source", "n_chars"])
+    size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("kept.n_chars"))
+    return cut.select("doc_id", "text", "kept.lang", "kept.source", size.alias("n_chars"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

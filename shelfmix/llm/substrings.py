@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmix.llm.blocks import deal_out, in_order, key_ranges, look_up
 from shelfmix.llm.text import Words, find_words, hash_words, mix
@@ -35,7 +38,7 @@ def _by_range(words: Words, length: int, n: int) -> tuple[np.ndarray, np.ndarray
     return keys[order], first[order], ranges[order]
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[str] = ()) -> DataFrame:
     """Remove words covered by a window that also starts in a document with a smaller id.
 
     Windows are ``length`` consecutive words (runs of anything but ASCII white
@@ -47,9 +50,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     removed (intervals of word numbers, end exclusive) and n_removed, one row
     per input row. A text that loses nothing stays as it was, null included;
     a null text has no words. A null doc_id counts as the largest, and rows
-    that share an id as one document. Other columns are not read.
+    that share an id as one document. Columns named in ``keep`` come along in
+    a struct ``kept``; others are not read.
     """
-    dealt, n = deal_out(docs)
+    dealt, n = deal_out(docs, **({"kept": F.struct(*keep)} if keep else {}))
 
     def send(block: pa.Table) -> pa.Table:
         block, ids = in_order(block)
@@ -114,7 +118,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
                 at = words.bounds[i + 1] if last else words.starts[words.offsets[i] + b]
             texts[i] = (b"".join(kept) + raw[at : words.bounds[i + 1]].tobytes()).decode()
         spans = pa.array([[{"start": a, "end": b} for a, b in x] for x in removed], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-        return pa.table({"doc_id": block["doc_id"], "text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(words.offsets)), "removed": spans, "n_removed": pa.array(counts)})
+        out = {"doc_id": block["doc_id"], "text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(words.offsets)), "removed": spans, "n_removed": pa.array(counts)}
+        return pa.table(out | ({"kept": block["kept"]} if keep else {}))
 
     out = "doc_id long, text string, n_words long, removed array<struct<start:int,end:int>>, n_removed long"
+    if keep:
+        out += f", kept {dealt.schema['kept'].dataType.simpleString()}"
     return look_up(dealt, n, send, answer, apply, "keys binary, ids binary, sizes binary", "repeated binary", out)
