@@ -25,14 +25,10 @@ from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import read_profile_csv, read_profile_json, write_json_document
 from shelfmix.sources.positions import with_stored_position
-from shelfmix.sources.tables import read_sales, read_table, spread_small_input, table_path
+from shelfmix.sources.tables import read_sales, read_sales_tsv, read_table, table_path, write_sales_tsv
 from shelfmix.streaming import jobs as streams
 from shelfmix.streaming.sources import stream_parquet
-
-
-def _every_store(sales: DataFrame) -> DataFrame:
-    """A request naming every store of the transactions, as a request table."""
-    return _distinct_stores(sales)
+from shelfmix.streaming.windowed_units import windowed_store_units_stream as windowed_store_units_stream
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +43,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_profile(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     """The profile of the requested stores (a list or a request table); by default every store is requested."""
-    sales = _sales(spark, data_dir)
-    return profile.sales_profile(sales, _every_store(sales) if stores is None else stores)
+    return profile.sales_profile(_sales(spark, data_dir), stores)
 
 
 def sales_profile_all_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,14 +88,6 @@ def _all_detail(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     return profile.profile_detail(valid_sales(_sales(spark, data_dir), stores))
 
 
-def profile_json_document(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
-    return render.profile_json_document(_all_detail(spark, data_dir, stores))
-
-
-def profile_csv_export(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
-    return render.profile_csv_export(_all_detail(spark, data_dir, stores))
-
-
 def profile_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return render.profile_json_lines(_all_detail(spark, data_dir))
 
@@ -122,8 +109,7 @@ def scan_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_profile(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     """Publish NAME.json plus NAME.csv in two BI folders for the requested (by default every) store."""
     root = work_dir(spark, "publish_profile")
-    sales = _sales(spark, data_dir)
-    return publish.publish_profile(sales, _every_store(sales) if stores is None else stores, json_dir=root,
+    return publish.publish_profile(_sales(spark, data_dir), stores, json_dir=root,
                                    csv_dirs=[f"{root}/PowerBI", f"{root}/Tableau"])
 
 
@@ -193,6 +179,11 @@ def compare_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.compare_stores(pairs, profile.profile_by_name(sales, wanted))
 
 
+def store_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the comparison dashboards show: where compared stores differ, largest difference first."""
+    return compare.store_pair_report(compare_stores(spark, data_dir))
+
+
 def share_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.share_index(_sales(spark, data_dir))
 
@@ -217,10 +208,6 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.profile_drift(_sales(spark, data_dir))
 
 
-def profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare.profile_pivot(_sales(spark, data_dir))
-
-
 # --- time ----------------------------------------------------------------------
 
 def daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,12 +241,12 @@ def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landed drop files -------------------------------------------------------
 
 def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Parsing text lines is row-wise work; a one-file landing table is spread first.
-    return spread_small_input(read_table(spark, data_dir, "sales_drops"))
+    return read_table(spark, data_dir, "sales_drops")
 
 
-def ingest_sales_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_files.ingest_sales_drops(_drops(spark, data_dir))
+def ingest_sales_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load good lines into a transactions table and bad ones into a quarantine; returns the loaded rows."""
+    return loading.ingest_drops(_drops(spark, data_dir), out_dir or work_dir(spark, "ingest_sales_drops"))
 
 
 def quarantine_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +365,7 @@ def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "dedup_sales_stream")
     source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
     streams.dedup_sales_stream(source, f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    return streams.read_distinct_sales(spark, f"{root}/table")
 
 
 def streaming_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,11 +400,23 @@ def validate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.join(known, "store_id", "left").select("store_id", F.coalesce("is_known", F.lit(False)).alias("is_known"))
 
 
+def _compared_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store on either side of a requested comparison."""
+    return read_table(spark, data_dir, "store_pairs").select(F.explode(F.array("store_a", "store_b")).alias("store_id")).where("store_id IS NOT NULL").distinct()
+
+
+def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions as tab-separated text, then read them back by header name."""
+    path = f"{work_dir(spark, 'scan_tsv')}/sales"
+    write_sales_tsv(_sales(spark, data_dir), path)
+    return read_sales_tsv(spark, path)
+
+
 def filter_stores(spark: SparkSession, data_dir: str, stores=None) -> DataFrame:
     """Transactions of the requested stores; by default the stores the dashboards compare."""
     sales = _sales(spark, data_dir)
     if stores is None:
-        stores = read_table(spark, data_dir, "store_pairs").select(F.col("store_a").alias("store_id"))
+        stores = _compared_stores(spark, data_dir)
     return _filter_stores(sales, stores)
 
 
@@ -452,7 +451,7 @@ def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the dashboard-compared stores and of all other stores, computed apart and concatenated."""
     sales = _sales(spark, data_dir)
-    compared = read_table(spark, data_dir, "store_pairs").select(F.col("store_a").alias("store_id"))
+    compared = _compared_stores(spark, data_dir)
     inside = profile.sales_profile(sales.join(compared, "store_id", "left_semi"), ordered=False)
     outside = profile.sales_profile(sales.join(compared, "store_id", "left_anti"), ordered=False)
     return profile.union_profiles(inside, outside)

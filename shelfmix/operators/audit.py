@@ -42,8 +42,11 @@ def invalid_units_report(sales: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(columns) -> F.Column:
-    """128 bits over all columns (nulls included): two differently salted 64-bit hashes."""
-    cols = [F.col(c) for c in columns]
+    """128 bits over all columns: two differently salted 64-bit hashes.
+
+    The hash functions skip nulls, so whether a column is null is hashed too.
+    """
+    cols = [c for name in columns for c in (F.col(name).isNull(), F.col(name))]
     return F.struct(F.xxhash64(F.lit(1), *cols).alias("h1"), F.xxhash64(F.lit(2), *cols).alias("h2"))
 
 
@@ -109,15 +112,18 @@ def unknown_catalog_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def store_assortment_size(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct products per store, how many are in the catalog, and catalog coverage."""
+    """Distinct products per store, how many are in the catalog, and catalog coverage.
+
+    A store whose valid rows all lack a product id has none.
+    """
     current = catalog.where(F.col("superseded_by").isNull()).select("product_id").distinct()
     n_current = current.agg(F.count(F.lit(1))).scalar()
     in_catalog = catalog.select("product_id").distinct().withColumn("in_catalog", F.lit(1))
-    products = (valid_sales(sales).where(F.col("product_id").isNotNull())
+    products = (valid_sales(sales)
                 .select("store_id", "product_id").distinct()
                 .join(in_catalog, "product_id", "left"))
     per_store = products.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n_products"), F.count("in_catalog").alias("n_catalog"))
+        F.count("product_id").alias("n_products"), F.count("in_catalog").alias("n_catalog"))
     return per_store.select(
         "store_id", "n_products", "n_catalog",
         F.try_divide(F.col("n_catalog").cast("double"), n_current.cast("double")).alias("coverage"))

@@ -6,16 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import profile_by_name, sum_by_clean_name
-from shelfmix.operators.selection import valid_sales
-
-
-def grand_total(df: DataFrame, column: str):
-    """A scalar subquery: the sum of ``column`` over ``df`` (partially aggregated per task)."""
-    return df.agg(F.sum(column)).scalar()
+from shelfmix.operators.selection import grand_total, valid_sales
 
 
 def positive_store_shares(sales: DataFrame) -> DataFrame:
@@ -26,26 +20,41 @@ def positive_store_shares(sales: DataFrame) -> DataFrame:
 def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
     """For each requested pair, both stores' rounded shares of every name either sells.
 
-    Instead of a full outer join, each side contributes its own rows with a 0
-    for the other side and one aggregation on (pair, name) merges them, which
-    keeps null names together and makes self-pairs come out equal.
+    A name that one store lacks has share 0 there; where a store has the name
+    but no units at all, its share is null, as in its profile. Instead of a
+    full outer join, each side contributes its own rows and one aggregation on
+    (pair, name) merges them, which keeps null names together.
     """
     good = pairs.where(F.col("store_a").isNotNull() & F.col("store_b").isNotNull()).select(
         "pair_id", "store_a", "store_b")
     shares = by_name.select("store_id", "product_name", "sales_profile")
-    side_a = (good.join(shares, good.store_a == shares.store_id)
-              .select("pair_id", "store_a", "store_b", "product_name",
-                      F.col("sales_profile").alias("share_a"), F.lit(None).cast("double").alias("share_b")))
-    side_b = (good.join(shares, good.store_b == shares.store_id)
-              .select("pair_id", "store_a", "store_b", "product_name",
-                      F.lit(None).cast("double").alias("share_a"), F.col("sales_profile").alias("share_b")))
-    merged = (side_a.unionByName(side_b)
+    sides = [good.join(shares, good[store] == shares.store_id)
+             .select("pair_id", "store_a", "store_b", "product_name", F.lit(store).alias("side"), "sales_profile")
+             for store in ("store_a", "store_b")]
+
+    def share(side: str) -> F.Column:
+        here = F.col("side") == side
+        return F.when(F.max(here), F.max(F.when(here, F.col("sales_profile")))).otherwise(0.0)
+
+    merged = (sides[0].unionByName(sides[1])
               .groupBy("pair_id", "store_a", "store_b", "product_name")
-              .agg(F.coalesce(F.max("share_a"), F.lit(0.0)).alias("share_a"),
-                   F.coalesce(F.max("share_b"), F.lit(0.0)).alias("share_b")))
+              .agg(share("store_a").alias("share_a"), share("store_b").alias("share_b")))
     return merged.withColumn("diff", round_share(F.col("share_a") - F.col("share_b")))
 
 
+def store_pair_report(compared: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """The names on which compared stores differ by more than ``threshold``, largest difference first.
+
+    Differences of exactly the threshold can come from rounding alone. The
+    rank is within the pair, ties by name with a null name last.
+    """
+    size = F.rint(F.abs("diff") * 100)
+    order = Window.partitionBy("pair_id").orderBy(size.desc(), F.col("product_name").asc_nulls_last())
+    return (compared.where(size > F.rint(F.lit(threshold * 100)))
+            .select("pair_id", F.row_number().over(order).alias("rank"), "store_a", "store_b", "product_name", "share_a", "share_b", "diff",
+                    F.when(F.col("diff") > 0, F.col("store_a")).otherwise(F.col("store_b")).alias("higher_store")))
+
+
 def chain_name_shares(sales: DataFrame) -> DataFrame:
     """Chain-wide share of each cleaned name (null name as one group)."""
     per_name = sum_by_clean_name(valid_sales(sales), [], out="chain_units")
@@ -141,29 +150,3 @@ def profile_drift(sales: DataFrame, period_a=DEFAULT_PERIOD_A, period_b=DEFAULT_
         F.coalesce(F.max(F.when(F.col("period") == "a", F.col("share"))), F.lit(0.0)).alias("share_a"),
         F.coalesce(F.max(F.when(F.col("period") == "b", F.col("share"))), F.lit(0.0)).alias("share_b"))
     return out.withColumn("drift", F.col("share_b") - F.col("share_a"))
-
-
-NO_NAME_COLUMN = "(no name)"
-
-
-def profile_pivot(sales: DataFrame, max_columns: int = 10000) -> DataFrame:
-    """Wide store x cleaned-name matrix of rounded shares (0.0 where a store lacks a name).
-
-    One row per store and one column per cleaned name, in code-point order;
-    units under a null name go to the column '(no name)', which no cleaned
-    name can equal. The column list must be known up front, so the distinct
-    names are computed by Spark and checked against ``max_columns`` rather
-    than silently truncated. Each store's shares are folded into one JSON
-    object and read back with a schema of all name columns; that keeps the
-    plan small where a pivot would carry one aggregate per column.
-    """
-    shares = (profile_by_name(sales)
-              .select("store_id", F.coalesce("product_name", F.lit(NO_NAME_COLUMN)).alias("name"), "sales_profile"))
-    names = [r[0] for r in shares.select("name").distinct().orderBy("name").limit(max_columns + 1).collect()]
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct names; a wide table is not practical")
-    per_store = shares.groupBy("store_id").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("name", "sales_profile")))).alias("shares"))
-    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-    wide = per_store.select("store_id", F.from_json("shares", schema).alias("w")).select("store_id", "w.*")
-    return wide.na.fill(0.0).orderBy("store_id")

@@ -1,4 +1,4 @@
--- Rounded name shares of both stores of each requested pair, 0.0 where absent.
+-- Rounded name shares of both stores of each requested pair, 0.0 where the store lacks the name.
 WITH g AS (
   SELECT store_id, regexp_replace(product_name, '[^a-zA-Z0-9 ]+', ' ', 'g') AS product_name, sum(units) AS u
   FROM unit_sales WHERE store_id IS NOT NULL AND units >= 0 GROUP BY 1, 2
@@ -10,15 +10,16 @@ s AS (
 ),
 p AS (SELECT pair_id, store_a, store_b FROM store_pairs WHERE store_a IS NOT NULL AND store_b IS NOT NULL),
 sides AS (
-  SELECT p.pair_id, p.store_a, p.store_b, s.product_name, s.share AS share_a, NULL::DOUBLE AS share_b
+  SELECT p.pair_id, p.store_a, p.store_b, s.product_name, s.share AS share_a, NULL::DOUBLE AS share_b, 'a' AS side
   FROM p JOIN s ON s.store_id = p.store_a
   UNION ALL
-  SELECT p.pair_id, p.store_a, p.store_b, s.product_name, NULL::DOUBLE, s.share
+  SELECT p.pair_id, p.store_a, p.store_b, s.product_name, NULL::DOUBLE, s.share, 'b'
   FROM p JOIN s ON s.store_id = p.store_b
 ),
 m AS (
   SELECT pair_id, store_a, store_b, product_name,
-         coalesce(max(share_a), 0.0) AS share_a, coalesce(max(share_b), 0.0) AS share_b
+         CASE WHEN bool_or(side = 'a') THEN max(share_a) ELSE 0.0 END AS share_a,
+         CASE WHEN bool_or(side = 'b') THEN max(share_b) ELSE 0.0 END AS share_b
   FROM sides GROUP BY 1, 2, 3, 4
 )
 SELECT pair_id, store_a, store_b, product_name, share_a, share_b,

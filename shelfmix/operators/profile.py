@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmix.functions import clean_name, round_share, share_of, utc_month_start
-from shelfmix.operators.selection import valid_sales
+from shelfmix.operators.selection import grand_total, valid_sales
 
 PROFILE_COLUMNS = ("store_id", "product_name", "sales_profile")
 
@@ -43,10 +43,6 @@ def sum_by_clean_name(rows: DataFrame, keys: list[str], value: str = "units",
         F.sum("_part").alias(out))
 
 
-def with_clean_name(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("product_name", clean_name(F.col("product_name")))
-
-
 def product_lookup(valid: DataFrame) -> DataFrame:
     """Distinct (store_id, product_id, cleaned product_name) of the valid rows."""
     spellings = valid.select("store_id", "product_id", "product_name").distinct()
@@ -189,8 +185,7 @@ def profile_by_name(sales: DataFrame, stores: Iterable[int] | DataFrame | None =
 def chain_profile(sales: DataFrame) -> DataFrame:
     """All stores pooled: each cleaned name's share of the chain's valid units."""
     grouped = sum_by_clean_name(valid_sales(sales), [], out="units")
-    total = F.sum("units").over(Window.partitionBy())
-    # The unpartitioned window runs over one row per distinct cleaned name.
+    total = grand_total(grouped, "units")
     return grouped.select("product_name", "units",
                           round_share(share_of(F.col("units"), total)).alias("sales_profile"))
 

@@ -6,7 +6,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmix.functions import share_of
 from shelfmix.operators.compare import positive_store_shares
 from shelfmix.operators.selection import valid_sales
 
@@ -17,28 +16,52 @@ def approx_distinct_products(sales: DataFrame, lg_config_k: int = 14) -> DataFra
     With lgConfigK = 14 the relative standard error is about 0.8%; below a few
     thousand items the sketch keeps exact coupons, so small counts come out exact.
     """
-    valid = valid_sales(sales).where(F.col("product_id").isNotNull())
+    valid = valid_sales(sales)  # the sketch skips null ids; a store with nothing else counts 0
     return valid.groupBy("store_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).cast("double").alias("approx_products"))
 
 
-def approx_sales_profile(sales: DataFrame, rows_per_store: int = 1_000_000, seed: int = 17) -> DataFrame:
-    """Unrounded (store, product id) shares from a per-store Bernoulli sample.
+def _store_summaries(counters: int):
+    """Per-task weighted Misra-Gries summary of each store's products, and the store's exact total."""
 
-    Each store is sampled at rate min(1, rows_per_store / its valid rows), so
-    small stores are exact and a hot store contributes about rows_per_store
-    rows to the aggregation. The share is a ratio of sampled units within one
-    store, so the rate cancels; with a million rows per store the standard
-    error of a share is below 0.001, an order of magnitude inside the 0.01
-    target. Row counts per store come from a pass over two pruned columns.
+    def summarize(batches):
+        keys = ["store_id", "has_id", "product_id"]
+        counts, totals = pd.Series(dtype="float64"), pd.Series(dtype="float64")
+        for pdf in batches:
+            totals = totals.add(pdf.groupby("store_id")["units"].sum(), fill_value=0.0)
+            added = pdf.groupby(keys)["units"].sum()
+            counts = pd.concat([counts, added]).groupby(level=[0, 1, 2]).sum() if len(counts) else added
+            # Taking each store's (k+1)-th largest counter off all of its counters
+            # keeps the summary mergeable with an error of total / (k + 1) at most.
+            ranked = counts.sort_values(ascending=False).groupby(level=0)
+            cut = ranked.nth(counters).droplevel([1, 2])
+            if len(cut):
+                counts = counts - cut.reindex(counts.index.get_level_values(0)).fillna(0.0).to_numpy()
+                counts = counts[counts > 0]
+        if len(totals):
+            found = counts.rename_axis(keys).rename("units").reset_index().assign(is_total=False)
+            yield pd.concat([found, totals.rename_axis("store_id").rename("units").reset_index().assign(has_id=False, product_id=0, is_total=True)])[[*keys, "units", "is_total"]]
+
+    return summarize
+
+
+def approx_sales_profile(sales: DataFrame, counters: int = 400) -> DataFrame:
+    """Unrounded (store, product id) shares in one pass with bounded memory per store.
+
+    Each task keeps at most ``counters`` weighted counters a store, however
+    many rows and products the store has. Summed over the tasks they miss at
+    most 1 / (counters + 1) of the store's units, so with 400 counters every
+    share is within 0.0025 and every product of at least that share appears.
+    Units are weighed, not rows: one row with a quarter of a store's units
+    counts as a quarter. A null product id is one product.
     """
-    valid = valid_sales(sales)
-    rates = valid.groupBy("store_id").agg(
-        F.least(F.lit(1.0), F.lit(float(rows_per_store)) / F.count(F.lit(1))).alias("rate"))
-    sampled = valid.join(rates, "store_id").where(F.rand(seed) < F.col("rate"))
-    grouped = sampled.groupBy("store_id", "product_id").agg(F.sum("units").alias("units"))
-    total = F.sum("units").over(Window.partitionBy("store_id"))
-    return grouped.select("store_id", "product_id", share_of(F.col("units"), total).alias("share"))
+    rows = valid_sales(sales).select("store_id", F.col("product_id").isNotNull().alias("has_id"), F.coalesce("product_id", F.lit(0)).alias("product_id"),
+                                     F.col("units").cast("double").alias("units"))
+    summaries = rows.mapInPandas(_store_summaries(counters), "store_id long, has_id boolean, product_id long, units double, is_total boolean")
+    summed = summaries.groupBy("store_id", "has_id", "product_id", "is_total").agg(F.sum("units").alias("units"))
+    total = F.sum(F.when(F.col("is_total"), F.col("units"))).over(Window.partitionBy("store_id"))
+    return (summed.withColumn("total", total).where(~F.col("is_total") & (F.col("total") > 0))
+            .select("store_id", F.when(F.col("has_id"), F.col("product_id")).alias("product_id"), (F.col("units") / F.col("total")).alias("share")))
 
 
 def _misra_gries(counters: int):

@@ -1,4 +1,4 @@
--- Store-days with a volume z-score beyond 3 or a name-mix L1 distance above 0.6 from the store's mix.
+-- Store-days beyond 3 standard deviations in volume, or in mix distance among days of similar volume.
 WITH v AS (
   SELECT store_id, CAST(timezone('UTC', sold_at) AS DATE) AS day,
          regexp_replace(product_name, '[^a-zA-Z0-9 ]+', ' ', 'g') AS product_name, units
@@ -23,9 +23,11 @@ mix AS (
   FROM grid GROUP BY 1, 2
 ),
 scored AS (
-  SELECT *, (units - avg(units) OVER (PARTITION BY store_id)) / nullif(stddev_samp(units) OVER (PARTITION BY store_id), 0) AS z_units
+  SELECT *, (units - avg(units) OVER (PARTITION BY store_id)) / nullif(stddev_samp(units) OVER (PARTITION BY store_id), 0) AS z_units,
+         (mix_l1 - avg(mix_l1) OVER (PARTITION BY store_id, length(bin(CAST(units AS BIGINT)))))
+           / nullif(stddev_samp(mix_l1) OVER (PARTITION BY store_id, length(bin(CAST(units AS BIGINT)))), 0) AS z_mix
   FROM mix
 )
-SELECT store_id, day, CAST(units AS BIGINT) AS units, z_units, mix_l1,
-       coalesce(abs(z_units) > 3.0, false) OR coalesce(mix_l1 > 0.6, false) AS is_anomaly
+SELECT store_id, day, CAST(units AS BIGINT) AS units, z_units, mix_l1, z_mix,
+       coalesce(abs(z_units) > 3.0, false) OR coalesce(z_mix > 3.0, false) AS is_anomaly
 FROM scored

@@ -72,30 +72,42 @@ def category_units_rollup(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "store_id", "category", "units")
 
 
-def units_forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
-    """Next week's valid units per (store, product id): mean of the latest ``weeks`` weeks.
+def units_forecast(sales: DataFrame, half_life: float = 4.0) -> DataFrame:
+    """Next week's valid units per (store, product id), from all finished weeks.
 
-    The latest week is the last week with any valid sale in the data; weeks
-    without sales count as zero, so a product that stopped selling decays.
+    A week's weight halves every ``half_life`` weeks, and weeks without sales
+    since the pair's first one count as zero, so a product that stopped
+    selling decays. A last week that the data does not cover to its end is
+    left out; pairs that sold in that week only are projected to a whole week.
     """
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
+    last_day = F.lit(valid.agg(F.max(utc_date(F.col("sold_at")))).scalar())
+    unfinished = F.date_sub(F.next_day(F.date_add(last_day, 1), "Mon"), 7)
     weekly = (valid.groupBy("store_id", "product_id", iso_week_start(F.col("sold_at")).alias("week"))
-              .agg(F.sum("units").alias("units")))
-    last_week = weekly.agg(F.max("week")).scalar()
-    recent = weekly.where(F.col("week") > F.date_sub(last_week, 7 * weeks))
-    return recent.groupBy("store_id", "product_id").agg(
-        F.date_add(F.max(F.lit(last_week)), 7).alias("forecast_week"),
-        (F.sum("units") / F.lit(float(weeks))).alias("forecast_units"),
+              .agg(F.sum("units").alias("units"))
+              .withColumn("unfinished", unfinished).withColumn("last_day", last_day)
+              .withColumn("age", F.datediff("unfinished", "week") / 7 - 1))
+    rate = 0.5 ** (1 / half_life)
+    done = F.col("age") >= 0
+    weighted = F.sum(F.when(done, F.col("units") * F.pow(F.lit(rate), F.col("age"))))
+    weights = (1 - F.pow(F.lit(rate), F.max(F.when(done, F.col("age"))) + 1)) / (1 - rate)
+    partial = F.max(F.when(~done, F.col("units") * 7.0 / (F.datediff("last_day", "unfinished") + 1)))
+    return weekly.groupBy("store_id", "product_id").agg(
+        F.next_day(F.max("last_day"), "Mon").alias("forecast_week"),
+        F.coalesce(weighted / weights, partial).alias("forecast_units"),
         F.count(F.lit(1)).cast("int").alias("weeks_with_sales"))
 
 
-def store_day_anomalies(sales: DataFrame, z_threshold: float = 3.0, mix_threshold: float = 0.6) -> DataFrame:
+def store_day_anomalies(sales: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Store-days whose volume or product mix departs strongly from the store's usual pattern.
 
-    Volume: z-score of the day's valid units against the store's daily mean
-    and standard deviation. Mix: L1 distance between the day's name shares and
-    the store's overall name shares (names absent from the day count their
-    store share, computed without enumerating them).
+    Volume: the day's valid units, in standard deviations from the store's
+    daily mean (z_units). Mix: the L1 distance between the day's name shares
+    and the store's overall ones (mix_l1). Few sales can't mirror the usual
+    mix, so that distance is judged against the store's days of similar
+    volume, those whose units have as many binary digits (z_mix). A day is
+    flagged when either lies beyond ``threshold``; a mix closer to the usual
+    one than expected is no anomaly.
     """
     valid = valid_sales(sales).where(F.col("sold_at").isNotNull())
     day_name = sum_by_clean_name(valid.withColumn("day", utc_date(F.col("sold_at"))), ["store_id", "day"], out="units")
@@ -108,16 +120,19 @@ def store_day_anomalies(sales: DataFrame, z_threshold: float = 3.0, mix_threshol
     cond = (F.col("d.store_id") == F.col("s.store_id")) & F.col("d.product_name").eqNullSafe(F.col("s.product_name"))
     joined = d.join(s, cond, "inner").select(
         F.col("d.store_id").alias("store_id"), "day", "day_units", "d_share", "s_share")
+    # Names absent from the day count their store share, without listing them.
     term = F.abs(F.col("d_share") - F.col("s_share")) - F.col("s_share")
     days = joined.groupBy("store_id", "day").agg(F.first("day_units").alias("units"),
                                                  F.sum(term).alias("partial"))
     store_sum = store_name.groupBy("store_id").agg(F.sum("s_share").alias("s_total"))
-    stats = Window.partitionBy("store_id")
     scored = (days.join(store_sum, "store_id")
               .withColumn("mix_l1", F.col("s_total") + F.col("partial"))
-              .withColumn("mean_units", F.avg("units").over(stats))
-              .withColumn("sd_units", F.stddev_samp("units").over(stats))
-              .withColumn("z_units", F.try_divide(F.col("units") - F.col("mean_units"), F.col("sd_units"))))
-    flag = (F.coalesce(F.abs(F.col("z_units")) > z_threshold, F.lit(False))
-            | F.coalesce(F.col("mix_l1") > mix_threshold, F.lit(False)))
-    return scored.select("store_id", "day", "units", "z_units", "mix_l1", flag.alias("is_anomaly"))
+              .withColumn("volume", F.length(F.bin("units"))))
+
+    def deviation(column: str, *group: str) -> F.Column:
+        among = Window.partitionBy(*group)
+        return F.try_divide(F.col(column) - F.avg(column).over(among), F.stddev_samp(column).over(among))
+
+    scored = scored.withColumn("z_units", deviation("units", "store_id")).withColumn("z_mix", deviation("mix_l1", "store_id", "volume"))
+    flag = F.coalesce(F.abs("z_units") > threshold, F.lit(False)) | F.coalesce(F.col("z_mix") > threshold, F.lit(False))
+    return scored.select("store_id", "day", "units", "z_units", "mix_l1", "z_mix", flag.alias("is_anomaly"))

@@ -91,6 +91,22 @@ def append_drops(drops: DataFrame, table_path: str, ledger_path: str,
     return todo
 
 
+def ingest_drops(drops: DataFrame, out_dir: str) -> DataFrame:
+    """Parse landed lines into ``transactions`` and ``quarantine`` tables under ``out_dir``; returns the loaded rows.
+
+    Both tables are partitioned by file name and a run replaces the partitions
+    of the files it sees. A file's first delivery never changes, so a second
+    run leaves both as they are.
+    """
+    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
+    lines = drop_files.classify_lines(drops).where("loaded").persist()
+    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS)
+    _write_partitions(rows.withColumn("file", F.col("drop_file")), good, "file")
+    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason").withColumn("file", F.col("drop_file")), bad, "file")
+    lines.unpersist()
+    return drops.sparkSession.read.schema(rows.schema).parquet(good).select(*rows.columns)
+
+
 def _profile_from_state(state: DataFrame, stores: list[int]) -> DataFrame:
     """Profile rows of ``stores`` from their aggregate state, stamped with the state's sequence number.
 

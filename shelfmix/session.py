@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,8 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Only when neither is set (a local session, as in tests) a fresh local
-    folder is created and registered.
+    Only a local session may go without: it gets a fresh local folder. On a
+    cluster that folder would differ between machines, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="shelfmix-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

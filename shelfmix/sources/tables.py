@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SALES_COLUMNS = ("store_id", "product_id", "product_name", "units", "price", "sold_at")
@@ -33,27 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's default parallelism.
-
-    A small table stored as one file with one row group is read by a single
-    task, so row-wise parsing would run on one core. Such input is spread
-    round-robin over the default parallelism; any input that already has at
-    least that many partitions (every large table) is returned unchanged, so
-    no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def require_columns(df: DataFrame, columns=REQUIRED_SALES_COLUMNS) -> DataFrame:
+def require_columns(df: DataFrame, columns=REQUIRED_SALES_COLUMNS, numeric: bool = True) -> DataFrame:
     """Fail early, with the missing names, instead of deep inside a plan."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
-    if "units" in columns and not isinstance(df.schema["units"].dataType, T.NumericType):
+    if numeric and "units" in columns and not isinstance(df.schema["units"].dataType, T.NumericType):
         raise ValueError("column 'units' must be numeric")
     return df
 
@@ -77,3 +63,45 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     else:
         reader = reader.schema(schema).option("enforceSchema", False)
     return require_columns(reader.csv(path))
+
+
+NULL_FIELD = "\\N"
+_TSV = {"sep": "\t", "header": True, "quote": "", "escape": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _escaped(text: Column) -> Column:
+    r"""Text in one line and field: backslash, tab, line feed and carriage return as \\, \t, \n and \r."""
+    for raw, letter in (("\\", "\\"), ("\t", "t"), ("\n", "n"), ("\r", "r")):
+        text = F.replace(text, F.lit(raw), F.lit("\\" + letter))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    """The text before ``_escaped``; pairs of backslashes are taken out first, so that the rest can't be misread."""
+    def plain(part: Column) -> Column:
+        for raw, letter in (("\t", "t"), ("\n", "n"), ("\r", "r")):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(raw))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), plain), "\\")
+
+
+def write_sales_tsv(sales: DataFrame, path: str) -> None:
+    """Transactions as tab-separated text, a header in each file and one line per row.
+
+    A null is written as \\N, so an empty name stays apart from it; times carry
+    their offset. Line breaks in names are escaped, so files can be split.
+    """
+    text = {"product_name": _escaped(F.col("product_name")), "sold_at": F.date_format("sold_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")}
+    fields = [F.coalesce(text.get(c, F.col(c)).cast("string"), F.lit(NULL_FIELD)).alias(c) for c in SALES_COLUMNS]
+    sales.select(*fields).write.options(**_TSV).csv(path)
+
+
+def read_sales_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions from ``write_sales_tsv``, with columns bound by the header's names."""
+    raw = require_columns(spark.read.options(**_TSV).csv(path), SALES_COLUMNS, numeric=False)
+    columns = []
+    for field in SALES_SCHEMA.fields:
+        value = F.when(F.coalesce(F.col(field.name), F.lit("")) != NULL_FIELD, F.coalesce(field.name, F.lit("")))
+        columns.append((_unescaped(value) if field.name == "product_name" else value.cast(field.dataType)).alias(field.name))
+    return raw.select(*columns)
