@@ -18,7 +18,7 @@ def sales(spark, data_root):
 
 
 def test_approx_distinct_products(spark, sales):
-    exact = {r.store_id: r.n for r in sales.where("store_id IS NOT NULL AND units >= 0 AND product_id IS NOT NULL")
+    exact = {r.store_id: r.n for r in sales.where("store_id IS NOT NULL AND units >= 0")
              .groupBy("store_id").agg(F.countDistinct("product_id").alias("n")).collect()}
     approx = {r.store_id: r.approx_products for r in sketches.approx_distinct_products(sales).collect()}
     assert set(approx) == set(exact)
@@ -28,23 +28,24 @@ def test_approx_distinct_products(spark, sales):
         assert abs(approx[store] - n) <= 0.05 * n
 
 
-def test_approx_sales_profile_with_small_sample(spark, data_root):
+def test_approx_sales_profile_with_few_counters(spark, data_root):
     sales = read_sales(spark, f"{data_root}/sf0.1")
     valid = sales.where("store_id IS NOT NULL AND units >= 0")
-    counts = {r.store_id: r.n for r in valid.groupBy("store_id").count().withColumnRenamed("count", "n").collect()}
-    budget = 40000
-    assert max(counts.values()) > budget  # the busiest stores are really sampled
     totals = {r.store_id: r.t for r in valid.groupBy("store_id").agg(F.sum("units").alias("t")).collect()}
-    exact = {(r.store_id, r.product_id): (r.u / totals[r.store_id] if totals[r.store_id] else None)
-             for r in valid.groupBy("store_id", "product_id").agg(F.sum("units").alias("u")).collect()}
-    approx = {(r.store_id, r.product_id): r.share for r in
-              sketches.approx_sales_profile(sales, rows_per_store=budget).collect()}
-    for key, share in exact.items():
-        if share is not None and share >= 0.02:
-            assert key in approx
-    for key, share in approx.items():
-        if share is not None:
-            assert abs(share - exact[key]) <= 0.01
+    exact = {(r.store_id, r.product_id): r.u / totals[r.store_id]
+             for r in valid.groupBy("store_id", "product_id").agg(F.sum("units").alias("u")).collect() if totals[r.store_id]}
+    approx = {(r.store_id, r.product_id): r.share for r in sketches.approx_sales_profile(sales, counters=120).collect()}
+    assert len(approx) < len(exact)  # some stores sell more products than there are counters
+    assert {key for key, share in exact.items() if share >= 0.02} <= set(approx)
+    assert all(abs(share - exact[key]) <= 0.01 for key, share in approx.items())
+
+
+def test_approx_sales_profile_weighs_units_not_rows(spark):
+    # Made up: one row holds a quarter of the store's units, among 30,000 rows of other products.
+    rows = spark.range(30_000).selectExpr("1L AS store_id", "id % 3000 AS product_id", "3L AS units").union(
+        spark.sql("SELECT 1L, CAST(NULL AS bigint), 30000L"))
+    got = {r.product_id: r.share for r in sketches.approx_sales_profile(rows).collect()}
+    assert abs(got[None] - 0.25) <= 0.01
 
 
 def test_heavy_hitters(spark, sales):

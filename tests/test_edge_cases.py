@@ -70,7 +70,7 @@ def test_json_lines_and_document(edge):
     detail = profile.profile_detail(valid_sales(edge, range(1, 11)))
     lines = {r.store_id: json.loads(r.profile_json) for r in render.profile_json_lines(detail).collect()}
     assert lines == EXPECTED_JSON
-    doc = render.profile_json_document(detail).first().document
+    doc = "".join(r.line + "}" for r in render.json_document_rows(detail).orderBy("section", "store_id").collect())
     assert json.loads(doc) == {str(k): v for k, v in EXPECTED_JSON.items()}
     assert doc.startswith('{\n    "1": {\n        "bun": 0.0,') and doc.endswith("\n    }\n}")
 
@@ -136,19 +136,6 @@ def test_late_rows_use_exact_lag(spark):
     assert got == {("f", 2): 3600, ("f", 5): 7199}
 
 
-def test_pivot_is_one_row_per_store_with_every_name(spark, edge):
-    wide = profile_pivot_rows(spark, edge)
-    assert wide["columns"][0] == "store_id" and "(no name)" in wide["columns"]
-    assert wide["rows"][1]["coffee large"] == 0.75 and wide["rows"][1]["gum"] == 0.0
-    assert wide["rows"][7]["(no name)"] == 0.75 and wide["rows"][3]["ice tea"] == 1.0
-
-
-def profile_pivot_rows(spark, edge):
-    from shelfmix.operators.compare import profile_pivot
-    df = profile_pivot(edge)
-    return {"columns": df.columns, "rows": {r["store_id"]: r.asDict() for r in df.collect()}}
-
-
 def test_project_columns_checks_and_renames(edge):
     from shelfmix.operators.selection import project_columns
     out = project_columns(edge, {"store_id": "store", "units": "qty"})

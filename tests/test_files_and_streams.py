@@ -114,14 +114,16 @@ def test_streaming_drop_ingest_split_batches_and_restart(spark, small_dir, folde
     assert bad == sorted(map(tuple, drop_files.quarantine_drop_lines(drops).collect()), key=str)
 
 
-def test_dedup_stream_equals_distinct_rows(spark, small_dir, folder):
-    sales = read_sales(spark, small_dir)
+def test_dedup_stream_equals_distinct_rows(spark, odd_dir, folder):
+    """In stored order, where some rows come weeks late, over several batches and a restart."""
+    sales = read_sales(spark, odd_dir)
+    placed = sales.withColumn("part", F.floor(F.monotonically_increasing_id() / F.lit(sales.count() // 3 + 1))).persist()
     land = f"{folder}/land"
-    _split_into_files(sales, land, 3, ["sold_at"])
-    for _ in range(2):
-        streams.dedup_sales_stream(stream_parquet(spark, land, sales.schema, max_files_per_trigger=1),
-                                   f"{folder}/out", f"{folder}/ck")
-    got = spark.read.parquet(f"{folder}/out")
+    for part in range(3):
+        placed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(land)
+        if part != 1:  # the first run sees one file, the next run two more
+            streams.dedup_sales_stream(stream_parquet(spark, land, sales.schema, max_files_per_trigger=1), f"{folder}/out", f"{folder}/ck")
+    got = streams.read_distinct_sales(spark, f"{folder}/out")
     assert got.count() == sales.distinct().count()
     assert got.subtract(sales.distinct()).count() == 0
 

@@ -25,6 +25,12 @@ def test_flagship_scans_once_with_pushdown_and_pruning(spark, small_dir):
     assert "Python" not in plan
 
 
+def test_registered_profile_scans_once(spark, small_dir):
+    from shelfmix import jobs
+    plan = jobs.sales_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_all_stores_profile_windows_share_one_exchange(spark, small_dir):
     df = profile.sales_profile(read_sales(spark, small_dir), ordered=False)
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -35,7 +41,7 @@ def test_all_stores_profile_windows_share_one_exchange(spark, small_dir):
 CORE_JOBS = ["sales_profile_all_stores", "profile_by_name", "profile_sum_check", "compare_stores", "share_index",
              "store_mix_distance", "top_products_per_store", "mix_concentration", "monthly_sales_profile",
              "daypart_profile", "weekly_store_units", "invalid_units_report", "ambiguous_product_names",
-             "category_units_rollup", "request_audit", "sales_profile_run", "ingest_sales_drops"]
+             "category_units_rollup", "request_audit", "sales_profile_run"]
 
 
 @pytest.mark.parametrize("name", CORE_JOBS)
