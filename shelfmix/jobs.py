@@ -28,7 +28,7 @@ from shelfmix.sources.positions import with_stored_position
 from shelfmix.sources.tables import read_sales, read_sales_tsv, read_table, table_path, write_sales_tsv
 from shelfmix.streaming import jobs as streams
 from shelfmix.streaming.sources import stream_parquet
-from shelfmix.streaming.windowed_units import windowed_store_units_stream as windowed_store_units_stream
+from shelfmix.streaming.windowed_units import windowed_store_units_stream
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
