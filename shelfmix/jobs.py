@@ -334,22 +334,18 @@ def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transactions table from unit_sales, then load every drop file exactly once."""
-    root = work_dir(spark, "append_drops_idempotent")
-    table, ledger = f"{root}/transactions", f"{root}/loaded_files"
+    table = work_dir(spark, "append_drops_idempotent")
     loading.create_transactions_table(_sales(spark, data_dir), table)
-    loading.append_drops(_drops(spark, data_dir), table, ledger)
+    loading.append_drops(_drops(spark, data_dir), table)
     return loading.read_transactions(spark, table)
 
 
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the all-stores profile, then apply deliveries one at a time by arrival."""
-    root = work_dir(spark, "incremental_profile_refresh")
-    table, ledger, prof = f"{root}/transactions", f"{root}/loaded_files", f"{root}/profile"
-    state, plan = f"{root}/profile_state", f"{root}/delivery_plan"
-    loading.create_transactions_table(_sales(spark, data_dir), table)
-    loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
-    loading.refresh_profile(_drops(spark, data_dir), table, ledger, prof, state, plan)
-    return loading.read_profile_table(spark, prof)
+    """Start from the all-stores profile, then add a version of each store that a delivery touches."""
+    table = work_dir(spark, "incremental_profile_refresh")
+    loading.create_profile_table(_sales(spark, data_dir), table)
+    loading.refresh_profile(_drops(spark, data_dir), table)
+    return loading.read_profile_table(spark, table)
 
 
 # --- streaming -----------------------------------------------------------------------

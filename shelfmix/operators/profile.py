@@ -101,21 +101,24 @@ def union_profiles(*profiles: DataFrame) -> DataFrame:
 
 # --- the flagship plan -------------------------------------------------------
 
+def with_shares(grouped: DataFrame, *keys: str) -> DataFrame:
+    """Add both totals and the share to valid units per ``keys``, product id and cleaned name."""
+    # The store window first: its hash partitioning on the keys also satisfies
+    # the window with product_id, so both share one exchange.
+    detail = (grouped
+              .withColumn("store_units", F.sum("name_units").over(Window.partitionBy(*keys)))
+              .withColumn("product_units", F.sum("name_units").over(Window.partitionBy(*keys, "product_id"))))
+    share = share_of("product_units", "store_units")
+    return detail.withColumn("share", share).withColumn("sales_profile", round_share(share))
+
+
 def profile_detail(valid: DataFrame) -> DataFrame:
     """One row per (store_id, product_id, cleaned name) with both totals and the share.
 
     Columns: store_id, product_id, product_name, name_units, product_units,
     store_units, share (unrounded), sales_profile (rounded).
     """
-    grouped = sum_by_clean_name(valid, ["store_id", "product_id"])
-    # The store window first: its hash partitioning on store_id also satisfies
-    # the (store_id, product_id) window, so both share one exchange.
-    detail = (grouped
-              .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id")))
-              .withColumn("product_units",
-                          F.sum("name_units").over(Window.partitionBy("store_id", "product_id"))))
-    share = share_of("product_units", "store_units")
-    return detail.withColumn("share", share).withColumn("sales_profile", round_share(share))
+    return with_shares(sum_by_clean_name(valid, ["store_id", "product_id"]), "store_id")
 
 
 def sales_profile(sales: DataFrame, stores: Iterable[int] | DataFrame | None = None,

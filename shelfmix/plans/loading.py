@@ -1,274 +1,168 @@
-"""Loading landed drop files into the transactions table, exactly once.
-
-Transactions table layout (Parquet): the six transaction columns plus a
-``source`` partition column: 'base' for the initial load and one partition per
-loaded drop file. A ledger (drop_file, received_at, n_rows) records each file
-name after its rows are committed.
-
-Idempotence: a file's rows are written with dynamic partition overwrite into
-the file's own partition, so re-writing a file after a stop between the data
-commit and the ledger append replaces rather than doubles it; files already in
-the ledger are skipped by an anti-join, so reruns add nothing.
-
-Keeping a profile current: a state table holds valid units per (store,
-product id, cleaned name), partitioned by store, with one marker row per
-store carrying the sequence number of the last step merged into it. A step
-(a delivery, or a micro-batch of a stream) reads only its touched stores'
-state partitions, merges its aggregated rows, writes them back with its
-number and rewrites those stores' profile partitions, which carry the same
-number. Numbers make replays harmless: a store already at a step's number is
-not merged again, and a profile older than its state is rebuilt.
+"""Loading landed drop files into the transactions table and the profile table, each file exactly once.
+
+Both tables are folders with one subfolder of rows per load and a ledger
+(step, drop_file, received_at, load) of the deliveries they hold; step 0 is the
+initial load. A load writes its rows first and then its ledger entries, as one
+file. Readers take only loads that the ledger names, so a load that was stopped
+half-way is invisible and the next one applies its deliveries again: nothing is
+lost or doubled, and no written file is changed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmix.functions import round_share, share_of
-from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sum_by_clean_name
+from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sort_profile, sum_by_clean_name, with_shares
 from shelfmix.operators.selection import valid_sales
 from shelfmix.session import checkpoint_root
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import path_exists
 from shelfmix.sources.tables import SALES_COLUMNS
 
-LEDGER_SCHEMA = "drop_file string, received_at timestamp, n_rows bigint"
-
-
-def _write_partitions(df: DataFrame, path: str, column: str, one_file_each: bool = False) -> None:
-    """Replace the partitions of ``column`` present in ``df``; leave the others alone.
-
-    ``one_file_each`` first clusters rows by the partition value so each
-    partition gets one file; it is meant for per-store tables of aggregated
-    rows, never for raw transactions (one value would land in one task).
-    """
-    if one_file_each:
-        df = df.repartition(column)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+LEDGER_SCHEMA = "step int, drop_file string, received_at timestamp, load string"
+VERSION_COLUMNS = ("store_id", "step", "product_id", "product_name", "name_units", "sales_profile", "is_row")
 
 
-def create_transactions_table(sales: DataFrame, table_path: str) -> None:
-    """Initial load: every row as it is (repeats kept) into the 'base' partition."""
-    _write_partitions(sales.select(*SALES_COLUMNS).withColumn("source", F.lit("base")), table_path, "source")
+def read_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The deliveries that ``table`` holds, in the order of their steps."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{table}/ledger")
 
 
-def read_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*SALES_COLUMNS)
+def _read_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(f"{table}/rows").join(read_ledger(spark, table), "load", "left_semi")
 
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    if path_exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path)
-    return spark.createDataFrame([], LEDGER_SCHEMA)
+def _write_load(rows: DataFrame, deliveries: DataFrame, table: str) -> None:
+    """Write ``rows``, then make them visible by adding ``deliveries`` to the ledger."""
+    load = f"id-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table}/rows/load={load}")
+    # A row per delivered file; one output file, so that all entries appear at once.
+    (deliveries.select("step", "drop_file", "received_at", F.lit(load).alias("load"))
+     .coalesce(1).write.mode("append").parquet(f"{table}/ledger"))
 
 
-def pending_deliveries(drops: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Counted deliveries whose file name is not in the ledger yet."""
-    counted = drop_files.deliveries(drops).where("loaded").select("drop_file", "received_at")
-    return counted.join(ledger.select("drop_file"), "drop_file", "left_anti")
+def _create(rows: DataFrame, table: str) -> None:
+    """The initial load; a table that already has one stays as it is."""
+    spark = rows.sparkSession
+    if not path_exists(spark, f"{table}/ledger/_SUCCESS"):
+        start = spark.range(1).selectExpr("0 AS step", "CAST(NULL AS string) AS drop_file", "CAST(NULL AS timestamp) AS received_at")
+        _write_load(rows, start, table)
 
 
-def append_drops(drops: DataFrame, table_path: str, ledger_path: str,
-                 deliveries: DataFrame | None = None) -> DataFrame:
-    """Load the good rows of pending (or the given) deliveries; returns the deliveries loaded."""
+def pending_deliveries(drops: DataFrame, table: str) -> DataFrame:
+    """Counted deliveries whose file name ``table`` lacks, with the steps that follow its last one."""
     spark = drops.sparkSession
-    todo = deliveries if deliveries is not None else pending_deliveries(drops, read_ledger(spark, ledger_path))
-    todo = todo.select("drop_file", "received_at").persist()
-    if todo.isEmpty():
-        todo.unpersist()
-        return todo
-    rows = (drop_files.ingest_sales_drops(drops.join(todo, ["drop_file", "received_at"], "left_semi"))
-            .persist())
-    _write_partitions(rows.select(*SALES_COLUMNS, F.concat(F.lit("drop:"), F.col("drop_file")).alias("source")),
-                      table_path, "source")
-    counts = rows.groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    entries = (todo.join(counts, "drop_file", "left")
-               .select("drop_file", "received_at", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-    entries.write.mode("append").parquet(ledger_path)
-    rows.unpersist()
-    return todo
+    ledger = read_ledger(spark, table)
+    last = ledger.agg(F.max("step")).first()[0]
+    by_arrival = Window.orderBy("received_at", "drop_file")  # one row per new file
+    return (drop_files.deliveries(drops).where("loaded").join(ledger, "drop_file", "left_anti")
+            .select((F.row_number().over(by_arrival) + last).alias("step"), "drop_file", "received_at"))
 
 
-def ingest_drops(drops: DataFrame, out_dir: str) -> DataFrame:
-    """Parse landed lines into ``transactions`` and ``quarantine`` tables under ``out_dir``; returns the loaded rows.
+def _pending_rows(drops: DataFrame, pending: DataFrame) -> DataFrame:
+    """Good rows of the pending deliveries, with their step."""
+    lines = drops.join(pending, ["drop_file", "received_at"], "left_semi")
+    return drop_files.ingest_sales_drops(lines).join(pending.select("drop_file", "step"), "drop_file")
 
-    Both tables are partitioned by file name and a run replaces the partitions
-    of the files it sees. A file's first delivery never changes, so a second
-    run leaves both as they are.
-    """
-    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
-    lines = drop_files.classify_lines(drops).where("loaded").persist()
-    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS)
-    _write_partitions(rows.withColumn("file", F.col("drop_file")), good, "file")
-    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason").withColumn("file", F.col("drop_file")), bad, "file")
-    lines.unpersist()
-    return drops.sparkSession.read.schema(rows.schema).parquet(good).select(*rows.columns)
 
+# --- transactions ------------------------------------------------------------
 
-def _profile_from_state(state: DataFrame, stores: list[int]) -> DataFrame:
-    """Profile rows of ``stores`` from their aggregate state, stamped with the state's sequence number.
+def create_transactions_table(sales: DataFrame, table: str) -> None:
+    """Initial load: every row as it is, repeats kept."""
+    _create(sales.select(*SALES_COLUMNS, F.lit(None).cast("string").alias("drop_file")), table)
 
-    A store without valid rows gets one marker row, so its partition is
-    replaced by "no rows" instead of keeping stale ones.
-    """
-    groups = state.where(F.col("is_row"))
-    markers = state.where(~F.col("is_row")).select("store_id", "seq").where(F.col("store_id").isin(stores))
-    detail = (groups
-              .withColumn("store_units", F.sum("name_units").over(Window.partitionBy("store_id")))
-              .withColumn("product_units", F.sum("name_units").over(Window.partitionBy("store_id", "product_id"))))
-    rows = (detail.select("store_id", "product_id", "product_name",
-                          round_share(share_of("product_units", "store_units")).alias("sales_profile"),
-                          F.lit(True).alias("is_row"))
-            .join(markers, "store_id"))
-    emptied = (markers.join(groups.select("store_id").distinct(), "store_id", "left_anti")
-               .select("store_id", F.lit(None).cast("long").alias("product_id"),
-                       F.lit(None).cast("string").alias("product_name"),
-                       F.lit(None).cast("double").alias("sales_profile"), F.lit(False).alias("is_row"), "seq"))
-    return rows.unionByName(emptied)
-
-
-def _aggregate(valid: DataFrame) -> DataFrame:
-    return sum_by_clean_name(valid, ["store_id", "product_id"])
-
-
-def create_profile_table(transactions: DataFrame, profile_path: str, state_path: str) -> None:
-    """The all-stores profile and its aggregate state, both partitioned by store.
-
-    The state holds valid units per (store, product id, cleaned name) plus one
-    marker row per store carrying ``seq``, the last delivery applied to it.
-    """
-    groups = _aggregate(valid_sales(transactions)).select(
-        "store_id", "product_id", "product_name", "name_units", F.lit(True).alias("is_row"), F.lit(0).alias("seq"))
-    markers = transactions.select("store_id").where("store_id IS NOT NULL").distinct().select(
-        "store_id", F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
-        F.lit(None).cast("long").alias("name_units"), F.lit(False).alias("is_row"), F.lit(0).alias("seq"))
-    _write_partitions(groups.unionByName(markers), state_path, "store_id", one_file_each=True)
-    _write_partitions(_profile_rows(transactions, None), profile_path, "store_id", one_file_each=True)
 
+def read_transactions(spark: SparkSession, table: str) -> DataFrame:
+    return _read_rows(spark, table).select(*SALES_COLUMNS)
 
-def _profile_rows(transactions: DataFrame, stores: DataFrame | None) -> DataFrame:
-    detail = profile_detail(valid_sales(transactions, stores))
-    return detail.select("store_id", "product_id", "product_name", "sales_profile", F.lit(True).alias("is_row"),
-                         F.lit(0).alias("seq"))
 
+def append_drops(drops: DataFrame, table: str) -> int:
+    """Add the good rows of every delivery that the table lacks; returns the number of deliveries."""
+    checkpoint_root(drops.sparkSession)
+    pending = pending_deliveries(drops, table).checkpoint()
+    n_pending = pending.count()
+    if n_pending:
+        _write_load(_pending_rows(drops, pending).select(*SALES_COLUMNS, "drop_file"), pending, table)
+    return n_pending
 
-def read_profile_table(spark: SparkSession, profile_path: str) -> DataFrame:
-    table = spark.read.parquet(profile_path).where("is_row").withColumn("store_id", F.col("store_id").cast("long"))
-    return (table.orderBy("store_id", F.col("product_name").asc_nulls_last(), F.col("product_id").asc_nulls_first())
-            .select(*PROFILE_COLUMNS))
 
+# --- profiles ----------------------------------------------------------------
 
-def _read_state(spark: SparkSession, state_path: str, stores: list[int]) -> DataFrame:
-    # The IN list on the partition column prunes the read to the touched stores.
-    return (spark.read.parquet(state_path).where(F.col("store_id").isin(stores))
-            .withColumn("store_id", F.col("store_id").cast("long")))
+def create_profile_table(sales: DataFrame, table: str) -> None:
+    """Initial load: the profile of every store."""
+    rows = profile_detail(valid_sales(sales)).withColumns({"step": F.lit(0), "is_row": F.lit(True)})
+    _create(rows.select(*VERSION_COLUMNS), table)
 
 
-def applied_sequences(spark: SparkSession, state_path: str, stores: list[int]) -> dict[int, int]:
-    """Last step applied to each of ``stores`` (stores never seen are absent)."""
-    if not stores or not path_exists(spark, state_path):
-        return {}
-    return {r.store_id: r.seq for r in _read_state(spark, state_path, stores)
-            .where(~F.col("is_row")).select("store_id", "seq").collect()}
+def _current_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of each store's latest version."""
+    versions = _read_rows(spark, table)
+    latest = versions.groupBy("store_id").agg(F.max("step").alias("step"))
+    return versions.join(latest, ["store_id", "step"], "left_semi").where("is_row")
 
 
-def apply_step(spark: SparkSession, delta: DataFrame, stores: list[int], seq: int, state_path: str,
-               profile_path: str, applied_seq: dict[int, int]) -> None:
-    """Merge one step's aggregated valid units into the touched stores' state and profile.
+def store_versions(good: DataFrame, current: DataFrame) -> DataFrame:
+    """The whole profile of each store after each step that has a row for it.
 
-    ``delta`` holds (store_id, product_id, product_name, name_units) for this
-    step. Stores whose state already carries ``seq`` are not merged again, so
-    replaying a step after a stop changes nothing; their profile partitions
-    are recomputed from the state either way.
+    ``good`` holds new transactions with their step, ``current`` the stores'
+    latest versions. Units of each (store, product id, name) are summed up in
+    the order of steps; each sum holds until the next change. A store without
+    valid rows gets one row with ``is_row`` false, which ends its old version.
     """
-    if not stores:
-        return
-    todo = [s for s in stores if applied_seq.get(s, -1) < seq]
-    new_state = None
-    if todo:
-        parts = [delta.where(F.col("store_id").isin(todo)).select(
-            "store_id", "product_id", "product_name", "name_units")]
-        if path_exists(spark, state_path):
-            parts.append(_read_state(spark, state_path, todo).where(F.col("is_row")).select(
-                "store_id", "product_id", "product_name", "name_units"))
-        merged = (parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0]))
-        merged = (merged.groupBy("store_id", "product_id", "product_name")
-                  .agg(F.sum("name_units").alias("name_units"))
-                  .select("*", F.lit(True).alias("is_row"), F.lit(seq).alias("seq")))
-        markers = spark.createDataFrame([(s,) for s in todo], "store_id bigint").select(
-            "store_id", F.lit(None).cast("long").alias("product_id"),
-            F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("long").alias("name_units"),
-            F.lit(False).alias("is_row"), F.lit(seq).alias("seq"))
-        # Checkpointed (to the shared checkpoint folder) so that writing these
-        # partitions never depends on reading them.
-        new_state = merged.unionByName(markers).checkpoint()
-        _write_partitions(new_state, state_path, "store_id", one_file_each=True)
-        for s in todo:
-            applied_seq[s] = seq
-    current = new_state if todo == stores else _read_state(spark, state_path, stores)
-    _write_partitions(_profile_from_state(current, stores), profile_path, "store_id", one_file_each=True)
-
-
-PLAN_SCHEMA = "drop_file string, received_at timestamp, seq int"
-
-
-def refresh_profile(drops: DataFrame, table_path: str, ledger_path: str, profile_path: str,
-                    state_path: str, plan_path: str) -> int:
-    """Apply counted deliveries one by one in (received_at, drop_file) order.
-
-    The deliveries are first appended to the transactions table (exactly once,
-    see ``append_drops``). Deliveries not yet planned get consecutive sequence
-    numbers, recorded in one write to ``plan_path`` before any is applied.
-    Then, per delivery, only the stores with a good row in it are touched:
-    their aggregate state partitions are read (partition pruning), merged with
-    the delivery's aggregated valid rows and written back with the delivery's
-    sequence number, and their profile partitions are recomputed from that
-    state. No step scans the transactions table. A store whose state already
-    carries a delivery's number is not merged again, so resuming after a stop
-    at any point, or re-running, changes nothing. Returns the number of
-    deliveries newly planned.
+    touched = good.select("store_id", "step").distinct()
+    units = ["store_id", "product_id", "product_name", "step", "name_units"]
+    changes = (current.join(touched, "store_id", "left_semi").select(*units)
+               .unionByName(sum_by_clean_name(good.where("units >= 0"), ["store_id", "product_id", "step"]).select(*units)))
+    in_order = Window.partitionBy("store_id", "product_id", "product_name").orderBy("step")
+    sums = changes.select("store_id", "product_id", "product_name", F.col("step").alias("since"),
+                          F.lead("step").over(in_order).alias("until"), F.sum("name_units").over(in_order).alias("name_units"))
+    holds = (F.col("t.store_id") == F.col("s.store_id")) & (F.col("since") <= F.col("step")) & (
+        F.col("until").isNull() | (F.col("step") < F.col("until")))
+    rows = (touched.alias("t").join(sums.alias("s"), holds, "left")
+            .select("t.store_id", "step", "product_id", "product_name", "name_units", F.col("since").isNotNull().alias("is_row")))
+    return with_shares(rows, "store_id", "step").select(*VERSION_COLUMNS)
+
+
+def refresh_profile(drops: DataFrame, table: str) -> int:
+    """Bring the profile table up to date with every delivery that it lacks; returns their number.
+
+    Each delivery adds a new version of the stores that it has good rows for;
+    other stores are not written. One plan writes the versions of all deliveries.
     """
     spark = drops.sparkSession
     checkpoint_root(spark)
-    append_drops(drops, table_path, ledger_path)
-    counted = drop_files.deliveries(drops).where("loaded").select("drop_file", "received_at")
-    planned = (spark.read.parquet(plan_path) if path_exists(spark, plan_path)
-               else spark.createDataFrame([], PLAN_SCHEMA))
-    last = planned.agg(F.max("seq")).first()[0] or 0
-    new = (counted.join(planned.select("drop_file"), "drop_file", "left_anti")
-           .orderBy("received_at", "drop_file").collect())
-    if new:
-        spark.createDataFrame([(r.drop_file, r.received_at, last + i + 1) for i, r in enumerate(new)],
-                              PLAN_SCHEMA).write.mode("append").parquet(plan_path)
-    keys = spark.read.parquet(plan_path).persist()
-    good = (drop_files.ingest_sales_drops(drops.join(keys.drop("seq"), ["drop_file", "received_at"], "left_semi"))
-            .join(keys.select("drop_file", "seq"), "drop_file"))
-    touched_by: dict[int, list[int]] = {}
-    for r in good.select("seq", "store_id").distinct().collect():
-        touched_by.setdefault(r.seq, []).append(r.store_id)
-    all_touched = sorted({s for stores in touched_by.values() for s in stores})
-    applied_seq = applied_sequences(spark, state_path, all_touched)
-    # Steps every touched store has already absorbed are complete; skip them whole.
-    open_steps = sorted(seq for seq, stores in touched_by.items()
-                        if any(applied_seq.get(s, -1) < seq for s in stores))
-    if open_steps:
-        deltas = sum_by_clean_name(good.where((F.col("units") >= 0) & F.col("seq").isin(open_steps)),
-                                   ["seq", "store_id", "product_id"]).persist()
-        for seq in open_steps:
-            apply_step(spark, deltas.where(F.col("seq") == seq).drop("seq"), sorted(touched_by[seq]), seq,
-                       state_path, profile_path, applied_seq)
-        deltas.unpersist()
-    # A stop between a state write and its profile write leaves a profile
-    # older than its state; rebuild those stores' profiles from the state.
-    if all_touched:
-        built = {r.store_id: r.seq for r in spark.read.parquet(profile_path)
-                 .where(F.col("store_id").isin(all_touched)).groupBy("store_id").agg(F.max("seq").alias("seq"))
-                 .collect()}
-        stale = [s for s in all_touched if built.get(s, -1) < applied_seq.get(s, -1)]
-        if stale:
-            _write_partitions(_profile_from_state(_read_state(spark, state_path, stale), stale),
-                              profile_path, "store_id", one_file_each=True)
-    keys.unpersist()
-    return len(new)
+    pending = pending_deliveries(drops, table).checkpoint()
+    n_pending = pending.count()
+    if n_pending:
+        _write_load(store_versions(_pending_rows(drops, pending), _current_versions(spark, table)), pending, table)
+    return n_pending
+
+
+def read_profile_table(spark: SparkSession, table: str) -> DataFrame:
+    return sort_profile(_current_versions(spark, table)).select(*PROFILE_COLUMNS)
+
+
+# --- parsed lines ------------------------------------------------------------
+
+def _write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` present in ``df``; leave the others alone."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def ingest_drops(drops: DataFrame, out_dir: str) -> DataFrame:
+    """Parse landed lines into ``transactions`` and ``quarantine`` tables under ``out_dir``; returns the loaded rows.
+
+    Both tables are partitioned by file name and a run replaces the partitions
+    of the files it sees. A file's first delivery never changes, so a second
+    run leaves both as they are.
+    """
+    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
+    lines = drop_files.classify_lines(drops).where("loaded").persist()
+    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS)
+    _write_partitions(rows.withColumn("file", F.col("drop_file")), good, "file")
+    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason").withColumn("file", F.col("drop_file")), bad, "file")
+    lines.unpersist()
+    return drops.sparkSession.read.schema(rows.schema).parquet(good).select(*rows.columns)

@@ -129,78 +129,62 @@ def test_dedup_stream_equals_distinct_rows(spark, odd_dir, folder):
     assert got.subtract(sales.distinct()).count() == 0
 
 
+def _in_order(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def test_append_is_idempotent(spark, small_dir, folder):
     sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
-    table, ledger = f"{folder}/tx", f"{folder}/ledger"
-    loading.create_transactions_table(sales, table)
-    loading.append_drops(drops, table, ledger)
-    first = loading.read_transactions(spark, table).count()
-    loading.append_drops(drops, table, ledger)
-    assert loading.read_transactions(spark, table).count() == first
-    assert first == sales.count() + drop_files.ingest_sales_drops(drops).count()
+    loading.create_transactions_table(sales, folder)
+    assert loading.append_drops(drops, folder) > 0
+    expected = _in_order(sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS)))
+    assert _in_order(loading.read_transactions(spark, folder)) == expected
+    loading.create_transactions_table(sales, folder)
+    assert loading.append_drops(drops, folder) == 0
+    assert _in_order(loading.read_transactions(spark, folder)) == expected
 
 
-def test_append_completes_a_partly_loaded_delivery(spark, small_dir, folder):
-    sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
-    table, ledger = f"{folder}/tx", f"{folder}/ledger"
-    loading.create_transactions_table(sales, table)
-    # A stop after the data of some files was committed but before the ledger was written.
-    pending = loading.pending_deliveries(drops, loading.read_ledger(spark, ledger))
-    one = pending.orderBy("received_at").limit(1)
-    rows = drop_files.ingest_sales_drops(drops.join(one, ["drop_file", "received_at"], "left_semi"))
-    (rows.select(*SALES_COLUMNS, F.concat(F.lit("drop:"), F.col("drop_file")).alias("source"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(table))
-    loading.append_drops(drops, table, ledger)
-    assert loading.read_transactions(spark, table).count() == sales.count() + drop_files.ingest_sales_drops(drops).count()
-
-
-def test_incremental_refresh_equals_full_recompute(spark, small_dir, folder):
+def test_append_after_a_stop(spark, small_dir, folder):
+    """Rows of a load that never reached the ledger are not seen, and their files load again."""
     sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
-    table, ledger, prof = f"{folder}/tx", f"{folder}/ledger", f"{folder}/profile"
-    state, plan = f"{folder}/state", f"{folder}/plan"
-    loading.create_transactions_table(sales, table)
-    loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
-    assert loading.refresh_profile(drops, table, ledger, prof, state, plan) > 0
-    combined = sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS))
-    expected = sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
-    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
-    before = {f: os.path.getmtime(os.path.join(prof, f)) for f in os.listdir(prof)}
-    # Re-running plans nothing new and rewrites no store.
-    assert loading.refresh_profile(drops, table, ledger, prof, state, plan) == 0
-    assert {f: os.path.getmtime(os.path.join(prof, f)) for f in os.listdir(prof)} == before
-    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
-
-
-def test_incremental_refresh_resumes_after_a_stop(spark, small_dir, folder):
+    loading.create_transactions_table(sales, folder)
+    before = loading.read_transactions(spark, folder).count()
+    (drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS, "drop_file").limit(500)
+     .write.parquet(f"{folder}/rows/load=id-stopped"))
+    assert loading.read_transactions(spark, folder).count() == before == sales.count()
+    loading.append_drops(drops, folder)
+    assert loading.read_transactions(spark, folder).count() == sales.count() + drop_files.ingest_sales_drops(drops).count()
+
+
+def test_refreshed_profile_equals_a_full_one_after_every_delivery(spark, small_dir, folder):
     sales, drops = read_sales(spark, small_dir), read_table(spark, small_dir, "sales_drops")
-    table, ledger, prof = f"{folder}/tx", f"{folder}/ledger", f"{folder}/profile"
-    state, plan = f"{folder}/state", f"{folder}/plan"
-    loading.create_transactions_table(sales, table)
-    loading.create_profile_table(loading.read_transactions(spark, table), prof, state)
-    # A stop after the first delivery's state was merged, before its profile was written.
-    counted = drop_files.deliveries(drops).where("loaded").orderBy("received_at", "drop_file").first()
-    spark.createDataFrame([(counted.drop_file, counted.received_at, 1)], loading.PLAN_SCHEMA).write.parquet(plan)
-    first = drop_files.ingest_sales_drops(drops.where(F.col("drop_file") == counted.drop_file)
-                                          .where(F.col("received_at") == counted.received_at))
-    stores = sorted(r.store_id for r in first.select("store_id").distinct().collect())
-    delta = (first.where("units >= 0").groupBy("store_id", "product_id",
-                                                F.regexp_replace("product_name", "[^a-zA-Z0-9 ]+", " ").alias("product_name"))
-             .agg(F.sum("units").alias("name_units")))
-    applied = loading.applied_sequences(spark, state, stores)
-    todo_state = loading._read_state(spark, state, stores)
-    merged = (todo_state.where("is_row").select("store_id", "product_id", "product_name", "name_units")
-              .unionByName(delta).groupBy("store_id", "product_id", "product_name").agg(F.sum("name_units").alias("name_units"))
-              .select("*", F.lit(True).alias("is_row"), F.lit(1).alias("seq")))
-    markers = spark.createDataFrame([(s,) for s in stores], "store_id bigint").select(
-        "store_id", F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
-        F.lit(None).cast("long").alias("name_units"), F.lit(False).alias("is_row"), F.lit(1).alias("seq"))
-    loading._write_partitions(merged.unionByName(markers).checkpoint(), state, "store_id", one_file_each=True)
-    assert applied == {s: 0 for s in applied}
-    # Resuming completes the plan without merging the first delivery twice.
-    loading.refresh_profile(drops, table, ledger, prof, state, plan)
-    combined = sales.select(*SALES_COLUMNS).unionByName(drop_files.ingest_sales_drops(drops).select(*SALES_COLUMNS))
-    expected = sorted(map(tuple, profile.sales_profile(combined).collect()), key=str)
-    assert sorted(map(tuple, loading.read_profile_table(spark, prof).collect()), key=str) == expected
+    loading.create_profile_table(sales, folder)
+    files = [r.drop_file for r in drop_files.deliveries(drops).where("loaded").orderBy("received_at", "drop_file").collect()]
+    # Two loads: the first file, then everything; the second run skips what the first one applied.
+    assert loading.refresh_profile(drops.where(F.col("drop_file") == files[0]), folder) == 1
+    assert loading.refresh_profile(drops, folder) == len(files) - 1 > 1
+    good = drop_files.ingest_sales_drops(drops)
+    versions = spark.read.parquet(f"{folder}/rows")
+    for step in range(1, len(files) + 1):
+        so_far = sales.select(*SALES_COLUMNS).unionByName(good.where(F.col("drop_file").isin(files[:step])).select(*SALES_COLUMNS))
+        touched = good.where(F.col("drop_file") == files[step - 1]).select("store_id").distinct()
+        written = versions.where(F.col("step") == step)
+        assert _in_order(written.select("store_id").distinct()) == _in_order(touched)
+        assert _in_order(written.where("is_row").select("store_id", "product_name", "sales_profile")) == _in_order(profile.sales_profile(so_far, touched))
+    expected = _in_order(profile.sales_profile(so_far))
+    assert _in_order(loading.read_profile_table(spark, folder)) == expected
+    n_files = len(glob.glob(f"{folder}/rows/*/*"))
+    assert loading.refresh_profile(drops, folder) == 0
+    assert len(glob.glob(f"{folder}/rows/*/*")) == n_files
+
+
+def test_a_store_without_valid_rows_gets_an_empty_version(spark):
+    current = spark.createDataFrame([(1, 0, 5, "tea", 4), (9, 0, 5, "tea", 1)], "store_id long, step int, product_id long, product_name string, name_units long")
+    good = spark.createDataFrame([(1, 5, "tea", 4, 2), (1, None, None, 8, 3), (2, 7, "jam", -1, 2), (2, 7, "jam", 0, 3)],
+                                 "store_id long, product_id long, product_name string, units long, step int")
+    got = _in_order(loading.store_versions(good, current).drop("name_units"))
+    assert got == sorted([(1, 2, 5, "tea", 1.0, True), (1, 3, 5, "tea", 0.5, True), (1, 3, None, None, 0.5, True),
+                          (2, 2, None, None, None, False), (2, 3, 7, "jam", None, True)], key=str)
 
 
 def test_request_stream_answers_each_request_once(spark, small_dir, folder):
