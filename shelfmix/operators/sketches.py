@@ -141,22 +141,20 @@ def approx_store_similarity(sales: DataFrame, threshold: float = 0.8, bands: int
     """Store pairs with cosine similarity >= ``threshold`` via SimHash banding.
 
     Each store gets ``bands * rows_per_band`` sign bits from random +/-1
-    hyperplanes (the sign of a name's coordinate comes from a hash of the name
-    and the plane, so no random matrix is stored). Stores that agree on all
+    hyperplanes (the sign of a name's coordinate is a bit of the name's hash, so
+    no random matrix is stored), all summed in one aggregation. Stores that agree on all
     bits of some band become candidates; only candidates get an exact cosine.
     For similarity 0.9 a bit agrees with probability 0.86, so a pair is found
     with probability 1 - (1 - 0.86^8)^16 > 0.99; unrelated stores rarely meet.
     """
     vectors = store_vectors(sales).persist()
     n_bits = bands * rows_per_band
-    signs = F.transform(F.sequence(F.lit(0), F.lit(n_bits - 1)),
-                        lambda j: F.when(F.xxhash64(F.col("product_name"), j) % 2 == 0, F.col("share"))
-                        .otherwise(-F.col("share")))
-    projections = (vectors.select("store_id", F.posexplode(signs).alias("bit", "v"))
-                   .groupBy("store_id", "bit").agg(F.sum("v").alias("p")))
-    weight = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(bit % {rows_per_band} AS INT))")
-    signatures = (projections.groupBy("store_id", (F.col("bit") / rows_per_band).cast("int").alias("band"))
-                  .agg(F.sum(F.when(F.col("p") >= 0, weight).otherwise(F.lit(0).cast("long"))).alias("sig")))
+    hashes = [F.xxhash64("product_name", F.lit(i)).alias(f"h{i}") for i in range(-(-n_bits // 64))]
+    side = [F.shiftright(f"h{bit // 64}", bit % 64).bitwiseAND(F.lit(1)) == 0 for bit in range(n_bits)]
+    sums = [F.sum(F.when(positive, F.col("share")).otherwise(-F.col("share"))) >= 0 for positive in side]
+    signs = vectors.select("store_id", "share", *hashes).groupBy("store_id").agg(F.array(*sums).alias("signs"))
+    by_band = F.array(*[F.slice("signs", band * rows_per_band + 1, rows_per_band) for band in range(bands)])
+    signatures = signs.select("store_id", F.posexplode(by_band).alias("band", "sig"))
     a = signatures.alias("a")
     b = signatures.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig"))
