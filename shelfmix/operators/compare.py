@@ -55,17 +55,21 @@ def store_pair_report(compared: DataFrame, threshold: float = 0.01) -> DataFrame
                     F.when(F.col("diff") > 0, F.col("store_a")).otherwise(F.col("store_b")).alias("higher_store")))
 
 
-def chain_name_shares(sales: DataFrame) -> DataFrame:
-    """Chain-wide share of each cleaned name (null name as one group)."""
-    per_name = sum_by_clean_name(valid_sales(sales), [], out="chain_units")
+def chain_name_shares(by_name: DataFrame) -> DataFrame:
+    """Chain-wide share of each cleaned name (null name as one group), from every store's units by name.
+
+    Summing the stores' sums lets Spark reuse their shuffle instead of scanning
+    the transactions again.
+    """
+    per_name = by_name.groupBy("product_name").agg(F.sum("name_units").alias("chain_units"))
     return per_name.withColumn("chain_share", share_of(F.col("chain_units"), grand_total(per_name, "chain_units")))
 
 
 def share_index(sales: DataFrame) -> DataFrame:
     """Store share against chain share: 100 = sells like the chain."""
-    store = positive_store_shares(sales)
-    chain = chain_name_shares(sales)
-    joined = store.join(chain, store.product_name.eqNullSafe(chain.product_name)).select(
+    by_name = profile_by_name(sales)
+    store, chain = by_name.where("store_units > 0"), chain_name_shares(by_name).withColumnRenamed("product_name", "name")
+    joined = store.join(chain, store.product_name.eqNullSafe(chain.name)).select(
         store.store_id, store.product_name, store.share.alias("store_share"), chain.chain_share)
     return joined.withColumn(
         "share_index", F.try_divide(100 * F.col("store_share"), F.col("chain_share")))
@@ -78,10 +82,10 @@ def store_mix_distance(sales: DataFrame) -> DataFrame:
     L1 = sum(all chain shares) + sum over the store's names of (|s - c| - c);
     this avoids materialising every (store, name) pair.
     """
-    store = positive_store_shares(sales)
-    chain = chain_name_shares(sales)
+    by_name = profile_by_name(sales)
+    store, chain = by_name.where("store_units > 0"), chain_name_shares(by_name).withColumnRenamed("product_name", "name")
     all_chain = grand_total(chain, "chain_share")
-    joined = store.join(chain, store.product_name.eqNullSafe(chain.product_name)).select(
+    joined = store.join(chain, store.product_name.eqNullSafe(chain.name)).select(
         store.store_id, store.share, chain.chain_share)
     term = F.abs(F.col("share") - F.col("chain_share")) - F.col("chain_share")
     return (joined.groupBy("store_id").agg(F.sum(term).alias("partial"), F.count(F.lit(1)).alias("n_names"))

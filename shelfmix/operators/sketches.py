@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmix.operators.compare import positive_store_shares
 from shelfmix.operators.selection import valid_sales
+from shelfmix.session import checkpoint_root
 
 
 def approx_distinct_products(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -97,7 +98,9 @@ def heavy_hitter_products(sales: DataFrame, counters: int = 2000, support: float
     """
     rows = (sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("units") >= 0))
             .select("product_id", F.col("units").cast("double").alias("units")))
-    summaries = rows.mapInPandas(_misra_gries(counters), "product_id long, units double, is_total boolean")
+    checkpoint_root(sales.sparkSession)
+    # Stored once, as both the total and the estimates are taken from them.
+    summaries = rows.mapInPandas(_misra_gries(counters), "product_id long, units double, is_total boolean").checkpoint()
     total = summaries.where("is_total").agg(F.sum("units")).scalar()
     estimates = summaries.where(~F.col("is_total")).groupBy("product_id").agg(F.sum("units").alias("approx_units"))
     threshold = total * F.lit(0.75 * support)

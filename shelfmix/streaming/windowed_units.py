@@ -2,8 +2,8 @@
 
 In append mode a window is emitted only once the watermark passes its end, so
 a finite input leaves its last 45 days of windows in state. To get the final
-answer from a table that has ended, the stream is fed the table's file and
-then one end-of-input row derived from it: no store, no units, sold_at just
+answer from a table that has ended, the stream reads the table and then, from
+a folder of its own, one end-of-input row derived from it: no store, no units, sold_at just
 past the table's latest sale plus the watermark delay. That row counts
 nowhere (it fails the validity filter) but moves the watermark past every
 window, which the job then emits.
@@ -24,17 +24,18 @@ from shelfmix.streaming.sources import stream_parquet
 
 def windowed_store_units_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "windowed_store_units_stream")
-    landing = f"{root}/landing"
-    sales = spark.read.parquet(table_path(data_dir, "unit_sales")).select(*SALES_COLUMNS)
-    sales.write.parquet(f"{landing}/part=0")
+    path, end, out, checkpoint = table_path(data_dir, "unit_sales"), f"{root}/end", f"{root}/hourly", f"{root}/checkpoint"
+    sales = spark.read.parquet(path).select(*SALES_COLUMNS)
     last = sales.agg(F.max("sold_at")).first()[0] or dt.datetime(1970, 1, 1)
     marker = spark.createDataFrame([(last + dt.timedelta(days=46, hours=2),)], "sold_at timestamp").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "sold_at" else F.col("sold_at")
           for f in sales.schema.fields])
-    source = stream_parquet(spark, f"{landing}/part=0", schema=sales.schema)
-    checkpoint = f"{root}/checkpoint"
-    out = f"{root}/hourly"
-    streams.windowed_store_units(source, out, checkpoint)
-    marker.write.mode("append").parquet(f"{landing}/part=0")
-    streams.windowed_store_units(stream_parquet(spark, f"{landing}/part=0", schema=sales.schema), out, checkpoint)
+
+    def source() -> DataFrame:
+        return stream_parquet(spark, path, sales.schema).unionByName(stream_parquet(spark, end, sales.schema))
+
+    marker.limit(0).write.parquet(end)  # a stream needs its folder to exist
+    streams.windowed_store_units(source(), out, checkpoint)
+    marker.write.mode("append").parquet(end)
+    streams.windowed_store_units(source(), out, checkpoint)
     return spark.read.parquet(out)

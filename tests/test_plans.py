@@ -31,6 +31,15 @@ def test_registered_profile_scans_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["share_index", "store_mix_distance"])
+def test_chain_sums_reuse_the_store_sums(spark, small_dir, name):
+    from shelfmix import jobs
+    df = getattr(jobs, name)(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") <= 1  # none where a subquery ran first and its shuffle is reused
+
+
 def test_all_stores_profile_windows_share_one_exchange(spark, small_dir):
     df = profile.sales_profile(read_sales(spark, small_dir), ordered=False)
     plan = df._jdf.queryExecution().executedPlan().toString()
