@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfmix.functions import round_share as rounded_share
 from shelfmix.functions import store_token_value
-from shelfmix.operators import audit, classify, compare, graph, profile, render, similarity, sketches, timeseries
+from shelfmix.operators import audit, classify, compare, graph, profile, range_changes, render, similarity, sketches, timeseries
 from shelfmix.operators.selection import distinct_stores as _distinct_stores
 from shelfmix.operators.selection import filter_stores as _filter_stores
 from shelfmix.operators.selection import filter_valid_units as _filter_valid_units
 from shelfmix.operators.selection import valid_sales
 from shelfmix.operators.selection import validate_id_tokens as _validate_id_tokens
-from shelfmix.plans import loading, publish, requests
+from shelfmix.plans import curation, loading, publish, requests
 from shelfmix.plans.catalog import final_successors
 from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
@@ -135,6 +135,14 @@ def published_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.published_profile_state(reqs, run)
 
 
+def profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each channel showed at any time, written as a table; the same requests give the same table."""
+    out = out_dir or work_dir(spark, "profile_history")
+    reqs = _requests(spark, data_dir)
+    requests.profile_history(reqs, requests.sales_profile_run(reqs, _sales(spark, data_dir))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- audits ------------------------------------------------------------------
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +216,19 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.profile_drift(_sales(spark, data_dir))
 
 
+def share_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a product's chain share changed within stores or because stores grew and shrank."""
+    catalog = _catalog(spark, data_dir)
+    return range_changes.share_change_drivers(_sales(spark, data_dir), final_successors(catalog), catalog)
+
+
+def assortment_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Products that a store's k most similar stores sell and the store does not."""
+    catalog = _catalog(spark, data_dir)
+    peers = store_similarity_top_k(spark, data_dir, k)
+    return range_changes.assortment_gaps(_sales(spark, data_dir), final_successors(catalog), catalog, peers)
+
+
 # --- time ----------------------------------------------------------------------
 
 def daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +278,16 @@ def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_files.drop_file_audit(_drops(spark, data_dir))
 
 
+def repair_quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected lines with faults that have one sensible reading, mended and loaded."""
+    return loading.repair_quarantined(_drops(spark, data_dir), out_dir or work_dir(spark, "repair_quarantined_lines"))
+
+
+def drop_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published shares that would change if the landed files were loaded; nothing is written."""
+    return range_changes.drop_load_impact(_sales(spark, data_dir), drop_files.ingest_sales_drops(_drops(spark, data_dir)))
+
+
 # --- operator-level views -------------------------------------------------------
 
 def distinct_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +361,12 @@ def name_to_catalog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.name_to_catalog_classifier(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
+def curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions without repeats and invalid rows, with one id and one name per product."""
+    catalog = _catalog(spark, data_dir)
+    return curation.curate_transactions(_sales(spark, data_dir), final_successors(catalog), catalog, work_dir(spark, "curated_transactions"))
+
+
 # --- loading and refreshing tables ---------------------------------------------------
 
 def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:

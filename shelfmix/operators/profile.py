@@ -241,6 +241,12 @@ def profile_by_category(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return grouped.select("store_id", "category", "units", share_of(F.col("units"), total).alias("share"))
 
 
+def link_products(rows: DataFrame, final_ids: DataFrame) -> DataFrame:
+    """``rows`` with each product_id replaced by its final successor; ids without one, and null, stay."""
+    final = F.coalesce("final_id", "product_id")
+    return rows.join(final_ids, "product_id", "left").withColumn("product_id", final).drop("final_id")
+
+
 def catalog_linked_profile(sales: DataFrame, final_ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """Profile by final catalog product: relaunched ids roll into their successor.
 
@@ -250,9 +256,7 @@ def catalog_linked_profile(sales: DataFrame, final_ids: DataFrame, catalog: Data
     """
     per_product = (valid_sales(sales).groupBy("store_id", "product_id")
                    .agg(F.sum("units").alias("units"), F.min("product_name").alias("raw_name")))
-    linked = (per_product.join(final_ids, "product_id", "left")
-              .withColumn("final_id", F.when(F.col("product_id").isNull(), F.lit(None).cast("long"))
-                          .otherwise(F.coalesce("final_id", "product_id"))))
+    linked = link_products(per_product, final_ids).withColumnRenamed("product_id", "final_id")
     grouped = (linked.groupBy("store_id", "final_id")
                .agg(F.sum("units").alias("units"), F.min("raw_name").alias("raw_name")))
     names = catalog.select(F.col("product_id").alias("final_id"), F.col("product_name").alias("catalog_name"))

@@ -166,3 +166,17 @@ def ingest_drops(drops: DataFrame, out_dir: str) -> DataFrame:
     _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason").withColumn("file", F.col("drop_file")), bad, "file")
     lines.unpersist()
     return drops.sparkSession.read.schema(rows.schema).parquet(good).select(*rows.columns)
+
+
+def repair_quarantined(drops: DataFrame, out_dir: str) -> DataFrame:
+    """Load rejected lines that could be mended; the others stay in ``quarantine``. Returns the loaded rows.
+
+    Tables and reruns are as in ``ingest_drops``.
+    """
+    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
+    lines = drop_files.repair_lines(drops).withColumn("file", F.col("drop_file")).persist()
+    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS, "repaired_columns", "file")
+    _write_partitions(rows, good, "file")
+    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason", "file"), bad, "file")
+    lines.unpersist()
+    return drops.sparkSession.read.schema(rows.schema).parquet(good).drop("file")

@@ -58,6 +58,38 @@ def _timestamp(text: Column) -> Column:
                                      F.lit("yyyy-MM-dd'T'HH:mm:ss Z"))))
 
 
+def _split_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame:
+    """Data lines with their fields and their delivery's header."""
+    if meta is None:
+        meta = deliveries(drops)
+    meta = meta.select("drop_file", "received_at", "header", "loaded")
+    lines = (drops.withColumn("text", _text(F.col("line"), F.col("line_no")))
+             .where((F.col("line_no") > 1) & (F.col("text") != "") & ~F.col("text").startswith("#")))
+    return (lines.join(meta, ["drop_file", "received_at"])
+            .withColumn("fields", F.split(F.col("text"), "\t", -1)))
+
+
+def _first_fault(texts: dict[str, Column]) -> Column:
+    """The first check that the field texts fail, null when they are good."""
+    store, product, _, units, price, sold_at = (texts[name] for name in LOADED_COLUMNS)
+    ok = {
+        "field_count": F.size("fields") == F.size("header"),
+        "store_id": store.rlike(DIGITS) & store.try_cast("long").isNotNull(),
+        "product_id": product.rlike(DIGITS) & product.try_cast("long").isNotNull(),
+        "units": (units == "") | (units.rlike(SIGNED_DIGITS) & units.try_cast("long").isNotNull()),
+        "price": price.isNull() | (price == "") | price.rlike(DECIMAL),
+        "sold_at": (sold_at == "") | _timestamp(sold_at).isNotNull(),
+    }
+    return F.coalesce(*[F.when(~F.coalesce(ok[check], F.lit(False)), F.lit(check)) for check in CHECK_ORDER])
+
+
+def _typed(texts: dict[str, Column]) -> list[Column]:
+    """The transaction columns read from the field texts; an empty text is null."""
+    kinds = {"store_id": "long", "product_id": "long", "units": "long", "price": "double"}
+    values = texts | {name: texts[name].try_cast(kind) for name, kind in kinds.items()} | {"sold_at": _timestamp(texts["sold_at"])}
+    return [F.when(texts[name] != "", values[name]).alias(name) for name in LOADED_COLUMNS]
+
+
 def classify_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Every data line of every delivery, parsed, with ``reason`` (null when good).
 
@@ -67,37 +99,9 @@ def classify_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame
     it has registered so far. Columns: drop_file, received_at, line_no, line,
     loaded, the six typed transaction columns and reason.
     """
-    if meta is None:
-        meta = deliveries(drops)
-    meta = meta.select("drop_file", "received_at", "header", "loaded")
-    lines = (drops.withColumn("text", _text(F.col("line"), F.col("line_no")))
-             .where((F.col("line_no") > 1) & (F.col("text") != "") & ~F.col("text").startswith("#")))
-    parsed = (lines.join(meta, ["drop_file", "received_at"])
-              .withColumn("fields", F.split(F.col("text"), "\t", -1)))
-    store, product, name, units, price, sold_at = (
-        _field("store_id"), _field("product_id"), _field("product_name"),
-        _field("units"), _field("price"), _field("sold_at"))
-    ok = {
-        "field_count": F.coalesce(F.size("fields") == F.size("header"), F.lit(False)),
-        "store_id": F.coalesce(store.rlike(DIGITS) & store.try_cast("long").isNotNull(), F.lit(False)),
-        "product_id": F.coalesce(product.rlike(DIGITS) & product.try_cast("long").isNotNull(), F.lit(False)),
-        "units": F.coalesce((units == "") | (units.rlike(SIGNED_DIGITS) & units.try_cast("long").isNotNull()),
-                            F.lit(False)),
-        "price": F.coalesce(price.isNull() | (price == "") | price.rlike(DECIMAL), F.lit(False)),
-        "sold_at": F.coalesce((sold_at == "") | _timestamp(sold_at).isNotNull(), F.lit(False)),
-    }
-    reason = F.lit(None).cast("string")
-    for check in reversed(CHECK_ORDER):
-        reason = F.when(~ok[check], F.lit(check)).otherwise(reason)
-    return parsed.select(
-        "drop_file", "received_at", "line_no", "line", "loaded",
-        store.try_cast("long").alias("store_id"),
-        product.try_cast("long").alias("product_id"),
-        F.when(name != "", name).alias("product_name"),
-        F.when(units != "", units.try_cast("long")).alias("units"),
-        F.when(price != "", price.try_cast("double")).alias("price"),
-        F.when(sold_at != "", _timestamp(sold_at)).alias("sold_at"),
-        reason.alias("reason"))
+    texts = {name: _field(name) for name in LOADED_COLUMNS}
+    return _split_lines(drops, meta).select(
+        "drop_file", "received_at", "line_no", "line", "loaded", *_typed(texts), _first_fault(texts).alias("reason"))
 
 
 def ingest_sales_drops(drops: DataFrame) -> DataFrame:
@@ -114,6 +118,33 @@ def quarantine_drop_lines(drops: DataFrame) -> DataFrame:
             .select("drop_file", "received_at", "line_no", "line", "reason"))
 
 
+def _repaired_texts() -> dict[str, Column]:
+    """Field texts with the faults mended that have only one sensible reading."""
+    texts = {name: F.trim(_field(name)) for name in LOADED_COLUMNS} | {"product_name": _field("product_name")}
+    mends = {
+        "store_id": (r"\AS([0-9]+)\z", "$1"),  # S1042
+        "units": (r"\A(-?[0-9]+)\.0+\z", "$1"),  # 3.0
+        "price": (r"\A([0-9]+),([0-9]{2})\z", "$1.$2"),  # 2,89
+        "sold_at": (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$2-$1 $4:00"),  # 31/12/2026 18:05
+    }
+    return texts | {name: F.regexp_replace(texts[name], *mend) for name, mend in mends.items()}
+
+
+def repair_lines(drops: DataFrame) -> DataFrame:
+    """Every rejected line of a counted delivery, read again after mending its fields.
+
+    ``reason`` is null where the line is good now, else the first check that
+    the line fails as stored. Lines with a wrong number of fields are not mended.
+    """
+    stored, mended = {name: _field(name) for name in LOADED_COLUMNS}, _repaired_texts()
+    changed = [F.when(~mended[name].eqNullSafe(stored[name]), F.lit(name)) for name in LOADED_COLUMNS]
+    fault = _first_fault(stored)
+    is_good = (fault != "field_count") & _first_fault(mended).isNull()
+    return (_split_lines(drops).where(F.col("loaded") & fault.isNotNull())
+            .select("drop_file", "received_at", "line_no", "line", *_typed(mended), F.array_compact(F.array(*changed)).alias("repaired_columns"),
+                    F.when(~is_good, fault).alias("reason")))
+
+
 def drop_file_audit(drops: DataFrame) -> DataFrame:
     """One row per delivery: header, loaded or skipped, and line counts."""
     counts = classify_lines(drops).groupBy("drop_file", "received_at").agg(
