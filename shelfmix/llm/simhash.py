@@ -18,6 +18,8 @@ from shelfmix.operators.graph import connected_components
 BITS = 64
 #: Fingerprints in one subtree of the trie, about; more of them make more subtrees.
 SUBTREE = 50_000
+#: A pair of subtrees with more fingerprints than this is joined in parts.
+CROWDED = 4 * SUBTREE
 #: Pairs of trie nodes that are followed at once.
 FRONTIER = 1_000_000
 
@@ -114,14 +116,32 @@ def _roots(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray
     return root
 
 
+def _in_parts(sides: DataFrame) -> DataFrame:
+    """Deal the fingerprints of crowded subtree pairs into parts, and send each to all pairs of parts that it is in.
+
+    Within one subtree (no ``flip``) a pair of parts meets once; between two,
+    the left part comes from the lower subtree. Other pairs have one part.
+    """
+    size = F.col("count")
+    crowded = sides.groupBy("low", "flip").count().where(size > CROWDED).select("low", "flip", F.ceil(2 * size / CROWDED).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    is_left = F.when(F.col("flip") == 0, F.col("part") <= F.col("other")).otherwise(~F.col("upper"))
+    return (sides.join(crowded, ["low", "flip"], "left")
+            .select("*", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+            .select("fingerprint", "low", "flip", is_left.alias("is_left"), F.when(is_left, F.col("part")).otherwise(F.col("other")).alias("left_part"),
+                    F.when(is_left, F.col("other")).otherwise(F.col("part")).alias("right_part")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Groups of documents whose fingerprints are linked by at most ``max_bits`` differing bits.
 
     Words are runs of anything but ASCII white space, A-Z in lower case.
     Distinct fingerprints form a binary trie that is joined with itself. Its
     subtrees below the first few bits are joined apart: each pair of subtrees
-    whose prefixes are near enough is one group, of bounded mean size. A
-    group yields a spanning forest, not all its pairs.
+    whose prefixes are near enough is one group. Many copies of one text can
+    crowd a subtree, however long its prefix is; its fingerprints are dealt
+    into parts, and each pair of parts is a group of its own. A group yields a
+    spanning forest, not all its pairs.
 
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the
     smallest doc_id in the group, one row per input row. A text without words,
@@ -137,23 +157,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     prefix = F.shiftrightunsigned("fingerprint", BITS - depth) if depth else F.lit(0).cast("long")
     near = F.explode(F.array(*[F.lit(x).cast("long") for x in flips]))
     sides = distinct.select("fingerprint", prefix.alias("own"), near.alias("flip")).select(
-        "fingerprint", F.least("own", F.col("own").bitwiseXOR(F.col("flip"))).alias("low"), "flip")
+        "fingerprint", F.least("own", F.col("own").bitwiseXOR(F.col("flip"))).alias("low"), "flip", (F.col("own").bitwiseXOR(F.col("flip")) < F.col("own")).alias("upper"))
 
     def join(group: pa.Table) -> pa.Table:
-        values = np.sort(group["fingerprint"].to_numpy().view(np.uint64))
-        flip = group["flip"][0].as_py()
-        if flip:
-            top = values >> np.uint64(BITS - depth)
-            cut = int(np.searchsorted(top, top[-1])) if top[0] != top[-1] else len(values)
-            left, right = values[:cut], values[cut:]
-            pairs = ((a, b + cut) for a, b in trie_links(left, right, max_bits, depth, bin(flip).count("1"))) if len(right) else iter(())
-        else:
+        fingerprint, is_left = group["fingerprint"].to_numpy().view(np.uint64), group["is_left"].to_numpy()
+        left, right = np.sort(fingerprint[is_left]), np.sort(fingerprint[~is_left])
+        flip, a, b = (group[c][0].as_py() for c in ("flip", "left_part", "right_part"))
+        values, pairs = np.r_[left, right], iter(())
+        if not flip and a == b:
             pairs = trie_links(values, values, max_bits, depth)
+        elif len(left) and len(right):
+            pairs = ((a, b + len(left)) for a, b in trie_links(left, right, max_bits, depth, flip.bit_count()))
         root = _roots(len(values), pairs)
         linked = np.flatnonzero(root != np.arange(len(values)))
         return pa.table({"a": pa.array(values[linked].view(np.int64)), "b": pa.array(values[root[linked]].view(np.int64))})
 
-    links = sides.groupBy("low", "flip").applyInArrow(join, "a long, b long")
+    links = _in_parts(sides).groupBy("low", "flip", "left_part", "right_part").applyInArrow(join, "a long, b long")
     component = connected_components(links).toDF("fingerprint", "component")
     smallest = (distinct.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint())
     named = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -32,9 +32,10 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("subtree", [50_000, 20])
-def test_near_duplicates(docs, subtree, monkeypatch):
+@pytest.mark.parametrize("subtree, crowded", [(50_000, 200_000), (20, 80), (200, 30)])
+def test_near_duplicates(docs, subtree, crowded, monkeypatch):
     monkeypatch.setattr(simhash, "SUBTREE", subtree)
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     given = rows(docs)
     prints = [slow_fingerprint(t) for _, t in given]
     group = list(range(len(given)))
