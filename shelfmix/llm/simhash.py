@@ -120,16 +120,18 @@ def _in_parts(sides: DataFrame) -> DataFrame:
     """Deal the fingerprints of crowded subtree pairs into parts, and send each to all pairs of parts that it is in.
 
     Within one subtree (no ``flip``) a pair of parts meets once; between two,
-    the left part comes from the lower subtree. Other pairs have one part.
+    the left part comes from the lower subtree. Other pairs stay whole.
     """
-    size = F.col("count")
+    size, zero = F.col("count"), F.lit(0).cast("long")
     crowded = sides.groupBy("low", "flip").count().where(size > CROWDED).select("low", "flip", F.ceil(2 * size / CROWDED).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    whole = (sides.join(crowded, ["low", "flip"], "left_anti")
+             .select("fingerprint", "low", "flip", (~F.col("upper")).alias("is_left"), zero.alias("left_part"), zero.alias("right_part")))
     is_left = F.when(F.col("flip") == 0, F.col("part") <= F.col("other")).otherwise(~F.col("upper"))
-    return (sides.join(crowded, ["low", "flip"], "left")
-            .select("*", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-            .select("fingerprint", "low", "flip", is_left.alias("is_left"), F.when(is_left, F.col("part")).otherwise(F.col("other")).alias("left_part"),
-                    F.when(is_left, F.col("other")).otherwise(F.col("part")).alias("right_part")))
+    dealt = (sides.join(crowded, ["low", "flip"])
+             .select("*", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"), F.explode(F.sequence(zero, F.col("parts") - 1)).alias("other"))
+             .select("fingerprint", "low", "flip", is_left.alias("is_left"), F.when(is_left, F.col("part")).otherwise(F.col("other")).alias("left_part"),
+                     F.when(is_left, F.col("other")).otherwise(F.col("part")).alias("right_part")))
+    return whole.union(dealt)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
