@@ -14,6 +14,7 @@ from shelfmix.sources.files import read_profile_csv, read_profile_json
 from shelfmix.sources.tables import SALES_COLUMNS, read_sales, read_table
 from shelfmix.streaming import jobs as streams
 from shelfmix.streaming.sources import stream_parquet
+from shelfmix.streaming.windowed_units import windowed_store_units_stream
 
 PRODUCTS = ["bread 700g", "coffee large", "doughnut cold", "milk 2L", "snickers 37g"]
 UNITS = {0: [23, 25, 22, 21, 9], 1: [15, 32, 18, 18, 17], 2: [12, 17, 13, 45, 13], 3: [188, 168, 368, 148, 128]}
@@ -115,6 +116,32 @@ def test_streaming_drop_ingest_split_batches_and_restart(spark, small_dir, folde
     assert bad == sorted(map(tuple, drop_files.quarantine_drop_lines(drops).collect()), key=str)
 
 
+def test_drop_ingest_in_any_order(spark, small_dir, folder):
+    """The last lines come first: headers after their data, later copies before the first delivery, one header never."""
+    drops = read_table(spark, small_dir, "sales_drops")
+    lost = drops.agg(F.min("drop_file")).first()[0]
+    drops = drops.where((F.col("drop_file") != lost) | (F.col("line_no") > 1))
+    land = f"{folder}/land"
+    _split_into_files(drops, land, 6, [F.desc("received_at"), F.desc("drop_file"), F.desc("line_no")])
+    streams.streaming_drop_ingest(stream_parquet(spark, land, drops.schema, max_files_per_trigger=1), f"{folder}/out", f"{folder}/ck")
+    assert _in_order(streams.read_ingested(spark, f"{folder}/out")) == _in_order(drop_files.ingest_sales_drops(drops))
+    assert _in_order(streams.read_quarantine(spark, f"{folder}/out")) == _in_order(drop_files.quarantine_drop_lines(drops))
+
+
+def test_hourly_units_follow_the_stored_order(spark, small_dir, folder):
+    """Files whose modification times run against their names, weeks apart: no row is late in stored order."""
+    sales = read_sales(spark, small_dir).where("units >= 0 AND store_id IS NOT NULL AND sold_at IS NOT NULL")
+    table = f"{folder}/unit_sales.parquet"
+    sales.repartitionByRange(5, "sold_at").write.parquet(table)
+    files = sorted(glob.glob(f"{table}/part-*"))
+    for i, file in enumerate(files):
+        os.utime(file, (1.7e9 - i * 3e6,) * 2)
+    got = windowed_store_units_stream(spark, folder, files_per_step=2)
+    expected = sales.groupBy("store_id", F.date_trunc("hour", "sold_at").alias("window_start")).agg(F.sum("units").alias("units"), F.count("*").alias("n_rows"))
+    assert len(files) == 5
+    assert _in_order(got.select(expected.columns)) == _in_order(expected)
+
+
 def test_dedup_stream_equals_distinct_rows(spark, odd_dir, folder):
     """In stored order, where some rows come weeks late, over several batches and a restart."""
     sales = read_sales(spark, odd_dir)
