@@ -30,12 +30,21 @@ def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolled[first]), first
 
 
-def _by_range(words: Words, length: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window hashes and first words, ordered by key range and then as in the texts, and the range of each."""
-    keys, first = window_hashes(words, length)
-    ranges = key_ranges(keys, n)
-    order = np.argsort(ranges, kind="stable")
-    return keys[order], first[order], ranges[order]
+class Windows:
+    """The windows of a block whose texts are in order of their ids.
+
+    ``first`` has the first word of each, and ``leader`` the place of the
+    first window equal to it, which the smallest id has. ``distinct`` has the
+    leaders, ordered by key range and then as in the texts; ``ranges`` theirs.
+    """
+
+    def __init__(self, words: Words, length: int, n: int):
+        self.keys, self.first = window_hashes(words, length)
+        _, places, which = np.unique(self.keys, return_index=True, return_inverse=True)
+        self.leader = places[which]
+        ranges = key_ranges(self.keys[places], n)
+        order = np.lexsort((places, ranges))
+        self.distinct, self.ranges = places[order], ranges[order]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +54,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     space) of one document, compared by 64-bit hashes and judged on the input,
     not on what is left. Overlapping windows merge into maximal intervals. The
     document with the smallest id keeps the passage, also where it repeats it.
+    A block of documents looks each distinct window up once, so a passage that
+    is everywhere takes no more room than one for each block.
 
     Returns doc_id, text (what is kept, with its own white space), n_words,
     removed (intervals of word numbers, end exclusive) and n_removed, one row
@@ -58,8 +69,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     def send(block: pa.Table) -> pa.Table:
         block, ids = in_order(block)
         words = find_words(block["text"])
-        keys, first, ranges = _by_range(words, length, n)
-        owner = words.owners()[first]
+        windows = Windows(words, length, n)
+        keys, ranges = windows.keys[windows.distinct], windows.ranges
+        owner = words.owners()[windows.first[windows.distinct]]
         # Windows of one document and range follow each other: its id is sent once, with their number.
         run = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (ranges[1:] != ranges[:-1])]) if len(keys) else np.zeros(0, np.int64)
         sizes, whose = np.diff(np.r_[run, len(keys)]).astype("<i4"), ids[owner[run]]
@@ -87,16 +99,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
         return pa.table({"block": pa.array([x[0] for x in found], pa.int32()), "range": pa.array([x[1] for x in found], pa.int32()), "repeated": pa.array([x[2] for x in found], pa.binary())})
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block, _ = in_order(block)
+        block, ids = in_order(block)
         words = find_words(block["text"])
         gone = np.zeros(len(words.starts) + 1, np.int32)
-        if answers.num_rows:
-            _, first, ranges = _by_range(words, length, n)
-            for number, bits in zip(answers["range"].to_pylist(), answers["repeated"].to_pylist()):
-                a, b = np.searchsorted(ranges, [number, number + 1])
-                hit = first[a:b][np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a).astype(bool)]
-                np.add.at(gone, hit, 1)
-                np.add.at(gone, hit + length, -1)
+        windows = Windows(words, length, n)
+        elsewhere = np.zeros(len(windows.keys), bool)  # at leaders: a smaller id in another block has the window
+        for number, bits in zip(answers["range"].to_pylist(), answers["repeated"].to_pylist()):
+            a, b = np.searchsorted(windows.ranges, [number, number + 1])
+            elsewhere[windows.distinct[a:b]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        whose = ids[words.owners()[windows.first]]
+        hit = windows.first[elsewhere[windows.leader] | (whose > whose[windows.leader])]
+        np.add.at(gone, hit, 1)
+        np.add.at(gone, hit + length, -1)
         covered = np.cumsum(gone[:-1]) > 0
         texts, removed, counts = block["text"].to_pylist(), [[] for _ in range(block.num_rows)], np.zeros(block.num_rows, np.int64)
         edge = np.diff(np.r_[0, covered.astype(np.int8), 0])

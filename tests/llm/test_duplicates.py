@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shelfmix.llm import decontamination, simhash
+from shelfmix.llm import decontamination, simhash, substrings
 from shelfmix.llm.decontamination import find_benchmark
 from shelfmix.llm.simhash import near_duplicates, trie_links
 from shelfmix.llm.substrings import remove_repeated_passages
@@ -82,6 +82,14 @@ def test_repeated_passages(docs):
         assert sum(s.end - s.start for s in row.removed) == row.n_removed
 
 
+def test_a_block_looks_up_each_window_once(spark, monkeypatch):
+    # Made-up texts of one word and of one passage.
+    texts = ["ab " * 500, "ab " * 400, *[" ".join(map(str, range(20)))] * 30]
+    monkeypatch.setattr(substrings, "look_up", lambda docs, n, send, *_: send(docs.toArrow()))
+    sent = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sum(len(keys) for keys in sent["keys"].to_pylist()) == 8 * (1 + 8)
+
+
 @pytest.mark.parametrize("phrase_bytes", [16 << 20, 300])
 def test_benchmark_passages(spark, docs, phrase_bytes, monkeypatch):
     monkeypatch.setattr(decontamination, "PHRASE_BYTES", phrase_bytes)
