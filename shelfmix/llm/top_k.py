@@ -25,8 +25,8 @@ def _matrix(batch: pa.RecordBatch | pa.Table, scale: float) -> tuple[np.ndarray,
     return ids, vectors
 
 
-def nearest(queries: np.ndarray, floor: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, places and scores of vectors that may be among its ``k`` best.
+def nearest(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query, places and scores of vectors that may be among its ``k`` best, those with its own id left out.
 
     Every dimension has a list of the vectors in order of their component. A
     query reads its lists from the end that suits the sign of its own
@@ -54,7 +54,7 @@ def nearest(queries: np.ndarray, floor: np.ndarray, vectors: np.ndarray, k: int)
             fresh[read] = True
             fresh &= ~seen
             seen |= fresh
-            new = np.flatnonzero(fresh)
+            new = np.flatnonzero(fresh & (ids != query_ids[q]))
             places.append(new)
             scores.append(vectors[new] @ query)
             found = np.concatenate(scores)
@@ -80,14 +80,13 @@ def _searcher(packed: Broadcast, k: int, scale: float) -> Callable:
                     asked = np.array([q for q in range(len(queries)) if len(queries[q]) == length], np.int64)
                     if not len(asked):
                         continue
-                    # One place more than k, for the query's own row.
-                    floor = np.array([best[q][k][0] if len(best[q]) > k else -np.inf for q in asked])
+                    floor = np.array([best[q][k - 1][0] if len(best[q]) >= k else -np.inf for q in asked])
                     block = np.stack([vectors[i] for i in among])
-                    for i, at, scores in nearest(np.stack([queries[q] for q in asked]), floor, block, k + 1):
+                    for i, at, scores in nearest(np.stack([queries[q] for q in asked]), np.array([query_ids[q] for q in asked]), floor, block, ids[among], k):
                         q = int(asked[i])
-                        found = [(s, v) for s, v in zip(scores.tolist(), ids[among[at]].tolist()) if v != query_ids[q]]
-                        best[q] = sorted([*best[q], *found], key=lambda x: (-x[0], x[1]))[: k + 1]
-        rows = [(int(query_ids[q]), v, int(s)) for q, found in best.items() for s, v in found[:k]]
+                        found = zip(scores.tolist(), ids[among[at]].tolist())
+                        best[q] = sorted([*best[q], *found], key=lambda x: (-x[0], x[1]))[:k]
+        rows = [(int(query_ids[q]), v, int(s)) for q, found in best.items() for s, v in found]
         yield pa.record_batch({"query_id": pa.array([r[0] for r in rows], pa.int64()), "vec_id": pa.array([r[1] for r in rows], pa.int64()), "score": pa.array([r[2] for r in rows], pa.int64())})
 
     return run

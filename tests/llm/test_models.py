@@ -70,6 +70,14 @@ def test_top_k(spark, odd_dir, block, monkeypatch):
     assert top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_with_a_repeated_query_id(spark):
+    """All rows with the query's id score highest, and none takes a neighbour's place."""
+    made = [(50, [9.0]), (50, [9.0]), (50, [8.0]), *[(i, [i / 8]) for i in range(1, 8)]]
+    df = spark.createDataFrame(made, "vec_id long, embedding array<double>").coalesce(1)
+    got = top_k(df, (F.col("vec_id") == 50) & (F.col("embedding")[0] == 9), k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [7, 6, 5, 4, 3]
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     result = identify_languages(docs, docs.where(~held_out(5, 0))).join(docs.where(held_out(5, 0)), "doc_id")
