@@ -29,30 +29,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+    """One document of each group of near duplicates: the smallest id, and among equal or missing ids one stored row.
 
+    Ids may repeat or be missing, so rows are told apart by their place in the files of ``docs``.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                     F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(*COLUMNS, place.alias("place"))
+    groups = near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("place"))
+    return placed.join(dropped, "place", "left_anti").select(*COLUMNS)
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the text, and its length, of the rows in ``changed``."""
-    new = changed.select("doc_id", F.col("text").alias("new_text"), F.lit(True).alias("is_new"))
-    text = F.when(F.col("is_new"), F.col("new_text")).otherwise(F.col("text"))
-    return (docs.select(*COLUMNS).join(new, "doc_id", "left")
-            .select("doc_id", text.alias("text"), "lang", "source", F.when(F.col("is_new"), F.length("new_text").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")))
+
+def _with_kept(cut: DataFrame, n_cut: str) -> DataFrame:
+    """Documents with the columns kept beside them, and the new length of those that lost words."""
+    size = F.when(F.col(n_cut) > 0, F.length("text").cast("long")).otherwise(F.col("kept.n_chars"))
+    return cut.select("doc_id", "text", "kept.lang", "kept.source", size.alias("n_chars"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that one with a smaller id has."""
-    cut = remove_repeated_passages(docs, length=13, keep=["lang", "source", "n_chars"])
-    size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("kept.n_chars"))
-    return cut.select("doc_id", "text", "kept.lang", "kept.source", size.alias("n_chars"))
+    return _with_kept(remove_repeated_passages(docs, length=13, keep=COLUMNS[2:]), "n_removed")
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return _with_text(docs, find_benchmark(docs, read_table(spark, data_dir, "benchmark"), length=10).where("n_hit > 0"))
+    return _with_kept(find_benchmark(docs, read_table(spark, data_dir, "benchmark"), length=10, keep=COLUMNS[2:]), "n_hit")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +155,7 @@ def _search(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     return source[index.locate(suffixes)], which
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Words of documents that lie inside a benchmark passage, and the passages' items.
 
     Words are runs of ASCII letters and digits and anything beyond ASCII, A-Z
@@ -168,11 +168,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
     word numbers, end exclusive), n_hit and items (ids as strings, each once),
     one row per input row. An untouched text stays as it was, null included; a
     null text or item has no words, and an item without an id counts as "null".
-    With an empty benchmark nothing is hit. Other columns are not read.
+    With an empty benchmark nothing is hit. Columns named in ``keep`` come
+    along in a struct ``kept``; others are not read.
     """
     passes = [docs.sparkSession.sparkContext.broadcast(items) for items in _passes(benchmark)]
     out = "doc_id long, text string, n_words long, spans array<struct<start:int,end:int>>, n_hit long, items array<string>"
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.array().cast("array<struct<start:int,end:int>>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.array().cast("array<struct<start:int,end:int>>").alias("spans"), F.array().cast("array<string>").alias("items"), *([F.struct(*keep).alias("kept")] if keep else []))
+    if keep:
+        out += f", kept {rows.schema['kept'].dataType.simpleString()}"
     for i, items in enumerate(passes):
         rows = rows.mapInArrow(_runner(items, length, i == len(passes) - 1), out)
     return rows
@@ -232,5 +235,6 @@ def _mark(batch: pa.RecordBatch, phrases: Phrases, last: bool) -> pa.RecordBatch
                 at = (words.starts[a + y] if a + y < b else words.bounds[i + 1]) - words.bounds[i]
             texts[i] = b"".join([*kept, raw[at:]]).decode()
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    kept = {"kept": batch.column("kept")} if "kept" in batch.schema.names else {}
     return pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(words.offsets)),
-                            "spans": pa.array(spans, kind), "n_hit": pa.array(n_hit), "items": pa.array(items, pa.list_(pa.string()))})
+                            "spans": pa.array(spans, kind), "n_hit": pa.array(n_hit), "items": pa.array(items, pa.list_(pa.string()))} | kept)

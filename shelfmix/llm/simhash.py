@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmix.llm.text import FOLD_CASE, slices
 from shelfmix.operators.graph import connected_components
@@ -49,7 +50,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             prints = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(prints.view(np.int64))})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    kind = docs.schema["doc_id"].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "bigint"
+    return docs.select(F.col("doc_id").cast(kind).alias("doc_id"), "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
 
 
 def trie_links(values: np.ndarray, other: np.ndarray, budget: int, depth: int = 0, spent: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,7 +152,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     smallest doc_id in the group, one row per input row. A text without words,
     null included, has fingerprint zero and is linked like any other. Rows
     without a doc_id belong to a group but never name it; a group of such rows
-    alone has a null component_id. Other columns are not read.
+    alone has a null component_id. Other columns are not read. An id is a
+    number, or a struct where numbers don't tell all rows apart.
     """
     prints = fingerprints(docs, shingle).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
