@@ -19,6 +19,7 @@ from shelfmix.llm.language_model import score_texts
 from shelfmix.llm.quality import fit_quality, score_quality
 from shelfmix.llm.simhash import near_duplicates
 from shelfmix.llm.substrings import remove_repeated_passages
+from shelfmix.llm.suffixes import remove_repeated_bytes
 from shelfmix.llm.token_counts import token_counts
 from shelfmix.llm.top_k import top_k
 from shelfmix.sources.tables import read_table
@@ -94,3 +95,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     scored = score_quality(docs.select("doc_id", "text"), fit_quality(docs, labels.where(~held_out(5, 0))))
     return scored.select("row.doc_id", "score").select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that stand earlier."""
+    kept = remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
