@@ -19,7 +19,7 @@ BUCKET = 250_000
 #: An anchor with more pieces than this is compared window by window.
 CROWDED = 50_000
 #: Windows whose anchors are found at a time, so that the work stays in the processor's cache.
-STRIDE = 1 << 17
+STRIDE = 1 << 15
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -37,13 +37,13 @@ SHIFTS = _cover_shifts()
 # --- anchors -------------------------------------------------------------------
 
 def _grams(data: np.ndarray, at: np.ndarray | slice, words: int) -> np.ndarray:
-    """Hashes of the ``8 * words`` bytes from each position on."""
+    """Numbers whose high bits spread the ``8 * words`` bytes from each position on."""
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    total = np.zeros(1, np.uint64)
-    for i in range(words):
+    total = eights[at] * _FACTORS[0]
+    for i in range(1, words):
         where = slice(at.start + 8 * i, at.stop + 8 * i) if isinstance(at, slice) else at + 8 * i
-        total = total + eights[where] * (_FACTORS[i % 4] + np.uint64(2 * i))
-    return mix(total)
+        total += eights[where] * (_FACTORS[i % 4] + np.uint64(2 * i))
+    return total
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +64,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     for a in range(0, n, STRIDE):
         b = min(n, a + STRIDE)
         best = _grams(data, slice(a, b + choices - 1), words)
-        best = best & ~places | np.arange(len(best), dtype=np.uint64)
+        best &= ~places
+        best |= np.arange(len(best), dtype=np.uint64)
         reach = 1
         while reach < choices:  # the smallest of ever more neighbours
             step = min(reach, choices - reach)
@@ -74,7 +75,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     changes = np.r_[True, anchor[1:] != anchor[:-1]] if n else np.zeros(0, bool)
     first = np.flatnonzero(whole & (changes | ~np.r_[False, whole[:-1]]))
     last = np.flatnonzero(whole & np.r_[changes[1:] | ~whole[1:], True]) if n else first
-    return first, last - first + 1, _grams(data, anchor[first], words)
+    return first, last - first + 1, mix(_grams(data, anchor[first], words))
 
 
 # --- suffix arrays -------------------------------------------------------------
@@ -177,18 +178,21 @@ def _earliest(code: np.ndarray, order: np.ndarray, place: np.ndarray) -> np.ndar
     return out
 
 
-def repeated_windows(texts: list[bytes], order: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(texts: list[bytes], anchor: np.ndarray, order: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Item and offset of every window in ``texts`` that also stands earlier, by ``order`` and then ``place``.
 
-    A text shorter than ``length`` stands for one window and is compared as a whole.
+    Only texts with the same ``anchor`` can share a window. A text shorter than
+    ``length`` stands for one window and is compared as a whole.
     """
     sizes = np.maximum(1, np.fromiter(map(len, texts), np.int64, len(texts)) - length + 1)
     number: dict[bytes, int] = {}
     first = _earliest(np.fromiter((number.setdefault(t, len(number)) for t in texts), np.int64, len(texts)), order, place)
     copies = np.flatnonzero(first != np.arange(len(texts)))
     found = [(np.repeat(copies, sizes[copies]), _counted(sizes[copies]))]
-    # Each distinct text once, as it stands first.
-    single = np.array([i for i in np.unique(first) if len(texts[i]) >= length], np.int64)
+    # Each distinct text once, as it stands first, if another one has its anchor.
+    single = np.unique(first)
+    _, which, count = np.unique(anchor[single], return_inverse=True, return_counts=True)
+    single = np.array([i for i in single[count[which] > 1] if len(texts[i]) >= length], np.int64)
     begin = np.cumsum([0, *(len(texts[i]) for i in single)])[:-1]
     data = np.frombuffer(b"".join([*(texts[i] for i in single), bytes(length + 8 * PERIOD)]), np.uint8)
     for at, same in equal_windows(data, np.repeat(begin, sizes[single]) + _counted(sizes[single]), length):
@@ -270,7 +274,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def send_pieces(block: pa.Table, answers: pa.Table) -> pa.Table:
         if not block.num_rows:
-            return _rows(np.zeros(0, np.int64), 0, texts=[], sizes=[], ids=[], places=[], known=[])
+            return _rows(np.zeros(0, np.int64), 0, texts=[], sizes=[], anchors=[], ids=[], places=[], known=[])
         number = block["block"][0].as_py()
         block, ids, raw, bounds = block_bytes(block)
         first, count, keys, which, _ = runs(raw, bounds)
@@ -280,8 +284,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         places = np.r_[first[again], alone]
         texts = [raw[a:b] for a, b in zip(first[again].tolist(), (first[again] + count[again] + length - 1).tolist())]
         texts += [blake2b(raw[a : a + length], digest_size=16).digest() for a in alone.tolist()]
-        spread = np.frombuffer(b"".join(texts[len(again) :]), "<u8")[::2]
-        ranges = key_ranges(np.r_[keys[which[again]], spread], n)
+        anchors = np.r_[keys[which[again]], np.frombuffer(b"".join(texts[len(again) :]), "<u8")[::2]]
+        ranges = key_ranges(anchors, n)
         seen: dict[bytes, int] = {}
         new = np.fromiter((seen.setdefault(t, i) == i for i, t in enumerate(texts)), bool, len(texts)) if len(texts) else np.zeros(0, bool)
         # Places ascend with ids except between the two kinds, which never have a text in common.
@@ -294,13 +298,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         owner = np.searchsorted(bounds, places, "right") - 1
         parts = [sent[a:b] for a, b in zip(at, np.r_[at[1:], len(sent)])]
         return _rows(present, number, texts=[b"".join([texts[i] for i in p]) for p in parts], sizes=[np.array([len(texts[i]) for i in p], "<i4").tobytes() for p in parts],
-                     ids=[ids[owner[p]].astype("<i8").tobytes() for p in parts], places=[places[p].astype("<i4").tobytes() for p in parts], known=[known.tobytes(), *[b""] * (len(parts) - 1)])
+                     anchors=[anchors[p].astype("<u4").tobytes() for p in parts], ids=[ids[owner[p]].astype("<i8").tobytes() for p in parts], places=[places[p].astype("<i4").tobytes() for p in parts], known=[known.tobytes(), *[b""] * (len(parts) - 1)])
 
     def find_repeats(rows: pa.Table) -> pa.Table:
-        sizes, ids, places = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("sizes", "<i4"), ("ids", "<i8"), ("places", "<i4")))
+        sizes, anchors, ids, places = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("sizes", "<i4"), ("anchors", "<u4"), ("ids", "<i8"), ("places", "<i4")))
         texts, whole, ends = [], b"".join(rows["texts"].to_pylist()), np.cumsum(sizes)
         texts = [whole[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-        item, offset = repeated_windows(texts, ids, places.astype(np.int64), length)
+        item, offset = repeated_windows(texts, anchors, ids, places.astype(np.int64), length)
         last = np.cumsum([len(x) // 4 for x in rows["places"].to_pylist()])
         row = np.searchsorted(last, item, "right")
         by = np.argsort(row, kind="stable")
@@ -332,7 +336,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     by_block = dealt.groupBy("block")
     anchors = by_block.applyInArrow(send_anchors, "range int, block int, keys binary, counts binary")
     kinds = anchors.groupBy("range").applyInArrow(count_anchors, "block int, range int, kinds binary")
-    pieces = by_block.cogroup(kinds.groupBy("block")).applyInArrow(send_pieces, "range int, block int, texts binary, sizes binary, ids binary, places binary, known binary")
+    pieces = by_block.cogroup(kinds.groupBy("block")).applyInArrow(send_pieces, "range int, block int, texts binary, sizes binary, anchors binary, ids binary, places binary, known binary")
     gone = pieces.groupBy("range").applyInArrow(find_repeats, "block int, gone binary")
     return by_block.cogroup(gone.groupBy("block")).applyInArrow(cut, "doc_id long, kept binary, n_bytes long, removed array<struct<start:long,end:long>>, n_removed long")
 
