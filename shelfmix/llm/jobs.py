@@ -16,6 +16,7 @@ from shelfmix.llm.chat import format_turns, read_conversations
 from shelfmix.llm.decontamination import find_benchmark
 from shelfmix.llm.language_id import identify_languages
 from shelfmix.llm.language_model import score_texts
+from shelfmix.llm.lexical_search import rank_documents
 from shelfmix.llm.quality import fit_quality, score_quality
 from shelfmix.llm.simhash import near_duplicates
 from shelfmix.llm.substrings import remove_repeated_passages
@@ -101,3 +102,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without strings of 100 bytes that stand earlier."""
     kept = remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
