@@ -19,6 +19,7 @@ from shelfmix.llm.language_model import score_texts
 from shelfmix.llm.lexical_search import rank_documents
 from shelfmix.llm.quality import fit_quality, score_quality
 from shelfmix.llm.simhash import near_duplicates
+from shelfmix.llm.spelling import count_words, spelling_variants
 from shelfmix.llm.substrings import remove_repeated_passages
 from shelfmix.llm.suffixes import remove_repeated_bytes
 from shelfmix.llm.token_counts import token_counts
@@ -107,3 +108,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match the words of each benchmark item."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """The usual spelling of every word of seven letters or more that occurs at least twice."""
+    return spelling_variants(count_words(docs, 7).where("n >= 2"))

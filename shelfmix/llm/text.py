@@ -7,7 +7,7 @@ and its words are pairs of byte positions in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,14 +52,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[memoryview | bytes, n
     return data, where - where[0]
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray = SPACED, fold_case: bool = False) -> Words:
-    """Every maximal run of ``letters`` in each text."""
+def find_words(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray | Callable[[np.ndarray], np.ndarray] = SPACED, fold_case: bool = False) -> Words:
+    """Every maximal run of ``letters`` in each text: a mark for each byte value, or a function from bytes to marks."""
     data, bounds = text_bytes(texts)
     raw = bytes(data)
     if fold_case:
         raw = raw.translate(FOLD_CASE)
     buffer = np.frombuffer(raw + bytes(8), np.uint8)
-    inside = letters[buffer]
+    inside = letters(buffer) if callable(letters) else letters[buffer]
     inside[len(raw) :] = False
     begins, last = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
