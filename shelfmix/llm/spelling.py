@@ -34,7 +34,7 @@ def latin_letters(data: np.ndarray) -> np.ndarray:
 
 def letter_counts(words: Words) -> np.ndarray:
     """The number of letters in each word, of which some take two bytes."""
-    leads = np.r_[0, np.cumsum(words.data == 0xC3)]
+    leads = np.r_[np.int32(0), np.cumsum(words.data == 0xC3, dtype=np.int32)]
     return words.ends - words.starts - leads[words.ends] + leads[words.starts]
 
 
@@ -49,8 +49,9 @@ def count_words(docs: DataFrame, least_letters: int) -> DataFrame:
         for batch in slices(batches, "text", BATCH_BYTES):
             words = find_words(batch.column("text"), latin_letters, fold_case=True)
             used = np.flatnonzero(letter_counts(words) >= least_letters)
-            keys, where, counts = np.unique(hash_words(words)[used], return_index=True, return_counts=True)
-            raw, at = words.data.tobytes(), used[where]
+            words = words._replace(starts=words.starts[used], ends=words.ends[used])
+            _, at, counts = np.unique(hash_words(words), return_index=True, return_counts=True)
+            raw = words.data.tobytes()
             texts = [raw[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
             yield pa.record_batch({"word": pa.array(texts, pa.binary()).cast(pa.string()), "n": pa.array(counts.astype(np.int64))})
 
