@@ -266,8 +266,11 @@ def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load good lines into a transactions table and bad ones into a quarantine; returns the loaded rows."""
-    return loading.ingest_drops(_drops(spark, data_dir), out_dir or work_dir(spark, "ingest_sales_drops"))
+    """Load good lines into a transactions table and bad ones into its quarantine; returns the loaded rows."""
+    table = out_dir or work_dir(spark, "ingest_sales_drops")
+    loading.create_transactions_table(spark, table)
+    loading.append_drops(_drops(spark, data_dir), table)
+    return loading.read_loaded_lines(spark, table)
 
 
 def quarantine_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +282,11 @@ def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rejected lines with faults that have one sensible reading, mended and loaded."""
-    return loading.repair_quarantined(_drops(spark, data_dir), out_dir or work_dir(spark, "repair_quarantined_lines"))
+    """Rejected lines with faults that have one sensible reading, mended and added to the transactions table."""
+    table = out_dir or work_dir(spark, "repair_quarantined_lines")
+    loading.create_transactions_table(spark, table)
+    loading.repair_quarantined(_drops(spark, data_dir), table)
+    return loading.read_repaired_lines(spark, table)
 
 
 def drop_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +383,21 @@ def append_drops_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.read_transactions(spark, table)
 
 
+def withdraw_drop_file(spark: SparkSession, data_dir: str, drop_file: str | None = None) -> DataFrame:
+    """Load every drop file, then take one back (by default the last to arrive); returns the transactions that remain."""
+    root, drops = work_dir(spark, "withdraw_drop_file"), _drops(spark, data_dir)
+    table, profiles = f"{root}/transactions", f"{root}/profiles"
+    loading.create_transactions_table(_sales(spark, data_dir), table)
+    loading.create_profile_table(_sales(spark, data_dir), profiles)
+    loading.append_drops(drops, table)
+    loading.refresh_profile(drops, profiles)
+    last = loading.read_ledger(spark, table).where("action = 'load'").orderBy(F.desc("received_at"), F.desc("drop_file")).first()
+    name = drop_file or (last and last["drop_file"])
+    if name is not None:
+        loading.withdraw_file(spark, name, table, profiles)
+    return loading.read_transactions(spark, table)
+
+
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the all-stores profile, then add a version of each store that a delivery touches."""
     table = work_dir(spark, "incremental_profile_refresh")

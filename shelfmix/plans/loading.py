@@ -1,11 +1,16 @@
 """Loading landed drop files into the transactions table and the profile table, each file exactly once.
 
 Both tables are folders with one subfolder of rows per load and a ledger
-(step, drop_file, received_at, load) of the deliveries they hold; step 0 is the
-initial load. A load writes its rows first and then its ledger entries, as one
-file. Readers take only loads that the ledger names, so a load that was stopped
-half-way is invisible and the next one applies its deliveries again: nothing is
-lost or doubled, and no written file is changed.
+(step, action, drop_file, received_at, load) of what was done with each
+delivery; step 0 is the initial load. A load writes its rows first and then its
+ledger entries, as one file. Readers take only loads that the ledger names, so
+a load that was stopped half-way is invisible and the next one applies its
+deliveries again: nothing is lost or doubled, and no written file is changed.
+
+A delivery's rejected lines are stored with its rows. Repaired lines are a load
+of their own, and leave the quarantine as soon as the ledger has it. A file that
+was withdrawn stays in the ledger, which hides its rows and keeps it from being
+loaded again.
 """
 
 from __future__ import annotations
@@ -20,9 +25,11 @@ from shelfmix.operators.selection import valid_sales
 from shelfmix.session import checkpoint_root
 from shelfmix.sources import drops as drop_files
 from shelfmix.sources.files import path_exists
-from shelfmix.sources.tables import SALES_COLUMNS
+from shelfmix.sources.tables import SALES_COLUMNS, SALES_SCHEMA
 
-LEDGER_SCHEMA = "step int, drop_file string, received_at timestamp, load string"
+LEDGER_SCHEMA = "step int, action string, drop_file string, received_at timestamp, load string"
+START, LOAD, REPAIR, WITHDRAWAL = "start", "load", "repair", "withdrawal"
+QUARANTINE_COLUMNS = ("drop_file", "received_at", "line_no", "line", "reason")
 VERSION_COLUMNS = ("store_id", "step", "product_id", "product_name", "name_units", "sales_profile", "is_row")
 
 
@@ -35,13 +42,18 @@ def _read_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/rows").join(read_ledger(spark, table), "load", "left_semi")
 
 
-def _write_load(rows: DataFrame, deliveries: DataFrame, table: str) -> None:
-    """Write ``rows``, then make them visible by adding ``deliveries`` to the ledger."""
+def _write_load(rows: DataFrame, deliveries: DataFrame, table: str, action: str = LOAD, rejects: DataFrame | None = None) -> None:
+    """Write ``rows`` (and ``rejects``), then make them visible by adding ``deliveries`` to the ledger."""
     load = f"id-{uuid.uuid4().hex}"
     rows.write.parquet(f"{table}/rows/load={load}")
-    # A row per delivered file; one output file, so that all entries appear at once.
-    (deliveries.select("step", "drop_file", "received_at", F.lit(load).alias("load"))
-     .coalesce(1).write.mode("append").parquet(f"{table}/ledger"))
+    if rejects is not None:
+        rejects.write.parquet(f"{table}/rejects/load={load}")
+    _add_to_ledger(deliveries.select("step", F.lit(action).alias("action"), "drop_file", "received_at", F.lit(load).alias("load")), table)
+
+
+def _add_to_ledger(entries: DataFrame, table: str) -> None:
+    """A row per delivered file; one output file, so that all entries appear at once."""
+    entries.coalesce(1).write.mode("append").parquet(f"{table}/ledger")
 
 
 def _create(rows: DataFrame, table: str) -> None:
@@ -49,16 +61,23 @@ def _create(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
     if not path_exists(spark, f"{table}/ledger/_SUCCESS"):
         start = spark.range(1).selectExpr("0 AS step", "CAST(NULL AS string) AS drop_file", "CAST(NULL AS timestamp) AS received_at")
-        _write_load(rows, start, table)
+        _write_load(rows, start, table, START)
+
 
+def _files(ledger: DataFrame, *actions: str) -> DataFrame:
+    return ledger.where(F.col("action").isin(*actions)).select("drop_file").distinct()
 
-def pending_deliveries(drops: DataFrame, table: str) -> DataFrame:
-    """Counted deliveries whose file name ``table`` lacks, with the steps that follow its last one."""
+
+def pending_deliveries(drops: DataFrame, table: str, action: str = LOAD) -> DataFrame:
+    """Counted deliveries that ``action`` is still due for, with the steps that follow the table's last one.
+
+    A file name is due once; nothing is due for a file that was withdrawn.
+    """
     spark = drops.sparkSession
     ledger = read_ledger(spark, table)
     last = ledger.agg(F.max("step")).first()[0]
     by_arrival = Window.orderBy("received_at", "drop_file")  # one row per new file
-    return (drop_files.deliveries(drops).where("loaded").join(ledger, "drop_file", "left_anti")
+    return (drop_files.deliveries(drops).where("loaded").join(_files(ledger, action, WITHDRAWAL), "drop_file", "left_anti")
             .select((F.row_number().over(by_arrival) + last).alias("step"), "drop_file", "received_at"))
 
 
@@ -70,25 +89,102 @@ def _pending_rows(drops: DataFrame, pending: DataFrame) -> DataFrame:
 
 # --- transactions ------------------------------------------------------------
 
-def create_transactions_table(sales: DataFrame, table: str) -> None:
-    """Initial load: every row as it is, repeats kept."""
-    _create(sales.select(*SALES_COLUMNS, F.lit(None).cast("string").alias("drop_file")), table)
+_STORED = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SALES_SCHEMA)}, drop_file string, line_no int, repaired_columns array<string>"
+
+
+def create_transactions_table(sales: DataFrame | SparkSession, table: str) -> None:
+    """Initial load: every row as it is, repeats kept; an empty table if given a session only."""
+    rows = sales.createDataFrame([], _STORED) if isinstance(sales, SparkSession) else sales.select(
+        *SALES_COLUMNS, F.lit(None).cast("string").alias("drop_file"), F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("array<string>").alias("repaired_columns"))
+    _create(rows, table)
+
+
+def _read_transactions(spark: SparkSession, table: str, *actions: str) -> DataFrame:
+    """Stored rows of loads with these actions (by default all), without those of withdrawn files."""
+    ledger = read_ledger(spark, table)
+    loads = ledger.where(F.col("action").isin(*actions)) if actions else ledger
+    rows = spark.read.schema(f"{_STORED}, load string").parquet(f"{table}/rows")
+    return rows.join(loads, "load", "left_semi").join(_files(ledger, WITHDRAWAL), "drop_file", "left_anti").drop("load")
 
 
 def read_transactions(spark: SparkSession, table: str) -> DataFrame:
-    return _read_rows(spark, table).select(*SALES_COLUMNS)
+    return _read_transactions(spark, table).select(*SALES_COLUMNS)
+
+
+def read_loaded_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The good lines of all loaded files."""
+    return _read_transactions(spark, table, LOAD).select("drop_file", "line_no", *SALES_COLUMNS)
+
+
+def read_repaired_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Lines that were loaded after mending, with the columns that were mended."""
+    return _read_transactions(spark, table, REPAIR).select("drop_file", "line_no", *SALES_COLUMNS, "repaired_columns")
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected lines as they were landed, with the reason, except those repaired since or of withdrawn files."""
+    if not path_exists(spark, f"{table}/rejects"):
+        return spark.createDataFrame([], "drop_file string, received_at timestamp, line_no int, line string, reason string")
+    ledger = read_ledger(spark, table)
+    return (spark.read.parquet(f"{table}/rejects").join(ledger, "load", "left_semi").join(_files(ledger, WITHDRAWAL), "drop_file", "left_anti")
+            .join(read_repaired_lines(spark, table), ["drop_file", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS))
 
 
 def append_drops(drops: DataFrame, table: str) -> int:
-    """Add the good rows of every delivery that the table lacks; returns the number of deliveries."""
+    """Add the good rows of every delivery that the table lacks, and put the others in quarantine; returns the number of deliveries."""
     checkpoint_root(drops.sparkSession)
     pending = pending_deliveries(drops, table).checkpoint()
     n_pending = pending.count()
     if n_pending:
-        _write_load(_pending_rows(drops, pending).select(*SALES_COLUMNS, "drop_file"), pending, table)
+        lines = drop_files.classify_lines(drops.join(pending, ["drop_file", "received_at"], "left_semi")).persist()
+        good = lines.where("reason IS NULL").select(*SALES_COLUMNS, "drop_file", "line_no", F.lit(None).cast("array<string>").alias("repaired_columns"))
+        _write_load(good, pending, table, rejects=lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+        lines.unpersist()
     return n_pending
 
 
+def repair_quarantined(drops: DataFrame, table: str) -> int:
+    """Add the lines in quarantine that can be mended; the others stay there. Returns the number of deliveries looked at.
+
+    Files that the table lacks are loaded first. Every file is mended once.
+    """
+    append_drops(drops, table)
+    pending = pending_deliveries(drops, table, REPAIR).checkpoint()
+    n_pending = pending.count()
+    if n_pending:
+        mended = drop_files.repair_lines(drops.join(pending, ["drop_file", "received_at"], "left_semi")).where("reason IS NULL")
+        _write_load(mended.select(*SALES_COLUMNS, "drop_file", "line_no", "repaired_columns"), pending, table, REPAIR)
+    return n_pending
+
+
+def withdraw_file(spark: SparkSession, drop_file: str, table: str, profiles: str | None = None) -> bool:
+    """Take a loaded file back out of the transactions, the quarantine and the stored profiles; says whether there was one.
+
+    ``profiles`` names the profile table kept from the same loads, if any. It
+    gets a new version of each store that the file has rows for.
+    """
+    ledger = read_ledger(spark, table)
+    of_file = F.col("drop_file") == drop_file
+    loaded = ledger.where(of_file & (F.col("action") == LOAD)).select("received_at").first()
+    if loaded is None:
+        return False
+    touched = spark.read.parquet(f"{table}/rows").join(ledger, "load", "left_semi").where(of_file).select("store_id").distinct()
+
+    def entry(name: str) -> DataFrame:
+        last = read_ledger(spark, name).agg(F.max("step")).first()[0]
+        return spark.createDataFrame([(last + 1, drop_file, loaded[0])], "step int, drop_file string, received_at timestamp")
+
+    if ledger.where(of_file & (F.col("action") == WITHDRAWAL)).isEmpty():
+        _add_to_ledger(entry(table).withColumns({"action": F.lit(WITHDRAWAL), "load": F.lit(None).cast("string")}).select("step", "action", "drop_file", "received_at", "load"), table)
+    # Last, so that a run that was stopped in between corrects them when it is repeated.
+    if profiles and read_ledger(spark, profiles).where(of_file & (F.col("action") == WITHDRAWAL)).isEmpty():
+        step = entry(profiles)
+        now = profile_detail(valid_sales(read_transactions(spark, table), touched)).withColumn("is_row", F.lit(True))
+        versions = touched.join(now, "store_id", "left").withColumns({"step": F.lit(step.first()["step"]), "is_row": F.coalesce("is_row", F.lit(False))})
+        _write_load(versions.select(*VERSION_COLUMNS), step, profiles, WITHDRAWAL)
+    return True
+
+
 # --- profiles ----------------------------------------------------------------
 
 def create_profile_table(sales: DataFrame, table: str) -> None:
@@ -143,40 +239,3 @@ def refresh_profile(drops: DataFrame, table: str) -> int:
 
 def read_profile_table(spark: SparkSession, table: str) -> DataFrame:
     return sort_profile(_current_versions(spark, table)).select(*PROFILE_COLUMNS)
-
-
-# --- parsed lines ------------------------------------------------------------
-
-def _write_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``df``; leave the others alone."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
-def ingest_drops(drops: DataFrame, out_dir: str) -> DataFrame:
-    """Parse landed lines into ``transactions`` and ``quarantine`` tables under ``out_dir``; returns the loaded rows.
-
-    Both tables are partitioned by file name and a run replaces the partitions
-    of the files it sees. A file's first delivery never changes, so a second
-    run leaves both as they are.
-    """
-    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
-    lines = drop_files.classify_lines(drops).where("loaded").persist()
-    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS)
-    _write_partitions(rows.withColumn("file", F.col("drop_file")), good, "file")
-    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason").withColumn("file", F.col("drop_file")), bad, "file")
-    lines.unpersist()
-    return drops.sparkSession.read.schema(rows.schema).parquet(good).select(*rows.columns)
-
-
-def repair_quarantined(drops: DataFrame, out_dir: str) -> DataFrame:
-    """Load rejected lines that could be mended; the others stay in ``quarantine``. Returns the loaded rows.
-
-    Tables and reruns are as in ``ingest_drops``.
-    """
-    good, bad = f"{out_dir}/transactions", f"{out_dir}/quarantine"
-    lines = drop_files.repair_lines(drops).withColumn("file", F.col("drop_file")).persist()
-    rows = lines.where("reason IS NULL").select("drop_file", "line_no", *SALES_COLUMNS, "repaired_columns", "file")
-    _write_partitions(rows, good, "file")
-    _write_partitions(lines.where("reason IS NOT NULL").select("drop_file", "received_at", "line_no", "line", "reason", "file"), bad, "file")
-    lines.unpersist()
-    return drops.sparkSession.read.schema(rows.schema).parquet(good).drop("file")

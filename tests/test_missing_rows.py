@@ -5,9 +5,9 @@ import types
 
 import pytest
 
-from shelfmix import session
+from shelfmix import jobs, session
 from shelfmix.operators import audit, compare, graph, profile, similarity, sketches, timeseries
-from shelfmix.plans.loading import ingest_drops
+from shelfmix.plans import loading
 from shelfmix.sources.tables import SALES_SCHEMA, read_sales_tsv, write_sales_tsv
 
 AT = dt.datetime(2026, 3, 2, 12, 0, 0, 5)
@@ -77,12 +77,12 @@ def test_tsv_keeps_every_character(spark, tmp_path):
 
 
 def test_loading_drops_twice_adds_nothing(spark, small_dir, tmp_path):
-    drops = spark.read.parquet(f"{small_dir}/sales_drops.parquet")
-    first = ingest_drops(drops, str(tmp_path)).count()
-    bad = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    table = f"{tmp_path}/table"
+    first = jobs.ingest_sales_drops(spark, small_dir, table).count()
+    bad = loading.read_quarantine(spark, table).count()
     assert first > 0 and bad > 0
-    assert ingest_drops(drops, str(tmp_path)).count() == first == spark.read.parquet(f"{tmp_path}/transactions").count()
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == bad
+    assert jobs.ingest_sales_drops(spark, small_dir, table).count() == first == loading.read_transactions(spark, table).count()
+    assert loading.read_quarantine(spark, table).count() == bad
 
 
 def test_a_cluster_needs_a_shared_folder():

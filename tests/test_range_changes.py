@@ -8,6 +8,7 @@ import pytest
 
 from shelfmix import jobs
 from shelfmix.operators.profile import profile_by_name
+from shelfmix.plans import loading
 from shelfmix.plans.catalog import final_successors
 from shelfmix.plans.requests import published_profile_state
 from shelfmix.sources import drops as drop_files
@@ -107,11 +108,12 @@ def test_curated_transactions(spark, folder):
 
 def test_repairs(spark, folder, tmp_path):
     drops = read_table(spark, folder, "sales_drops")
-    repaired = _rows(jobs.repair_quarantined_lines(spark, folder, str(tmp_path)))
-    left = _rows(spark.read.parquet(f"{tmp_path}/quarantine").select("drop_file", "line_no", "line", "reason"))
+    table = f"{tmp_path}/table"
+    repaired = _rows(jobs.repair_quarantined_lines(spark, folder, table))
+    left = _rows(loading.read_quarantine(spark, table).select("drop_file", "line_no", "line", "reason"))
     stored = _rows(drop_files.quarantine_drop_lines(drops).select("drop_file", "line_no", "line", "reason"))
     assert set(left) <= set(stored) and sorted([r[:2] for r in repaired] + [r[:2] for r in left]) == sorted(r[:2] for r in stored)
-    assert sorted(_rows(jobs.repair_quarantined_lines(spark, folder, str(tmp_path))), key=str) == sorted(repaired, key=str)
+    assert sorted(_rows(jobs.repair_quarantined_lines(spark, folder, table)), key=str) == sorted(repaired, key=str)
 
 
 def test_which_faults_are_mended(spark):
