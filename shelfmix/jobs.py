@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfmix.functions import round_share as rounded_share
 from shelfmix.functions import store_token_value
-from shelfmix.operators import audit, classify, compare, graph, profile, range_changes, render, similarity, sketches, timeseries
+from shelfmix.operators import audit, certainty, classify, compare, graph, mix_changes, prices, profile, range_changes, render, similarity, sketches, stockouts, timeseries
+from shelfmix.operators import expected_shares as expectations
 from shelfmix.operators.selection import distinct_stores as _distinct_stores
 from shelfmix.operators.selection import filter_stores as _filter_stores
 from shelfmix.operators.selection import filter_valid_units as _filter_valid_units
 from shelfmix.operators.selection import valid_sales
 from shelfmix.operators.selection import validate_id_tokens as _validate_id_tokens
-from shelfmix.plans import curation, loading, publish, requests
+from shelfmix.plans import curation, loading, nightly, publish, reach, requests
 from shelfmix.plans.catalog import final_successors
 from shelfmix.session import work_dir
 from shelfmix.sources import drops as drop_files
@@ -28,6 +29,8 @@ from shelfmix.sources.positions import with_stored_position
 from shelfmix.sources.tables import read_sales, read_sales_tsv, read_table, table_path, write_sales_tsv
 from shelfmix.streaming import jobs as streams
 from shelfmix.streaming.sources import stream_parquet
+from shelfmix.streaming.top_products import read_top_products
+from shelfmix.streaming.top_products import streaming_top_products as _stream_top_products
 from shelfmix.streaming.windowed_units import windowed_store_units_stream
 
 
@@ -192,6 +195,11 @@ def store_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.store_pair_report(compare_stores(spark, data_dir))
 
 
+def comparison_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share differences between compared stores are larger than chance from week to week explains."""
+    return certainty.comparison_certainty(read_table(spark, data_dir, "store_pairs"), _sales(spark, data_dir))
+
+
 def share_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.share_index(_sales(spark, data_dir))
 
@@ -229,6 +237,19 @@ def assortment_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return range_changes.assortment_gaps(_sales(spark, data_dir), final_successors(catalog), catalog, peers)
 
 
+def expected_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share each catalog product would have in the stores that don't sell it yet."""
+    return expectations.expected_shares(_sales(spark, data_dir), final_successors(_catalog(spark, data_dir)))
+
+
+def product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different products sold by each requested group of stores, by month and to date, counted from stored summaries."""
+    out = work_dir(spark, "product_reach")
+    sales = _sales(spark, data_dir)
+    reach.write_reach_summaries(sales, final_successors(_catalog(spark, data_dir)), out)
+    return reach.product_reach(requests.accepted_store_requests(_requests(spark, data_dir), sales), spark, out)
+
+
 # --- time ----------------------------------------------------------------------
 
 def daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +280,26 @@ def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.store_day_anomalies(_sales(spark, data_dir))
 
 
+def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which each product kept its price in a store."""
+    return prices.price_periods(_sales(spark, data_dir))
+
+
+def sales_against_chain_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale beside the price last paid for the same product in another store."""
+    return prices.sales_against_chain_price(_sales(spark, data_dir))
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that stopped selling in a store for far longer than usual."""
+    return stockouts.stockout_periods(_sales(spark, data_dir), final_successors(_catalog(spark, data_dir)))
+
+
+def mix_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of steady product mix in each store."""
+    return mix_changes.mix_change_points(_sales(spark, data_dir), final_successors(_catalog(spark, data_dir)))
+
+
 # --- landed drop files -------------------------------------------------------
 
 def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +447,12 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return loading.read_profile_table(spark, table)
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load and mend landed files, curate the transactions, and publish every store's profile."""
+    root, catalog = work_dir(spark, "nightly_refresh"), _catalog(spark, data_dir)
+    return nightly.nightly_refresh(_sales(spark, data_dir), _drops(spark, data_dir), final_successors(catalog), catalog, table or f"{root}/transactions", f"{root}/run")
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +462,13 @@ def streaming_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_profile(spark, f"{root}/out")
 
 
+def streaming_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's five best sellers of its last seven days, from a stream of sales."""
+    root = work_dir(spark, "streaming_top_products")
+    _stream_top_products(stream_parquet(spark, table_path(data_dir, "unit_sales")), f"{root}/out", f"{root}/checkpoint")
+    return read_top_products(spark, f"{root}/out")
+
+
 def dedup_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "dedup_sales_stream")
     source = stream_parquet(spark, table_path(data_dir, "unit_sales"))
