@@ -18,7 +18,7 @@ from shelfmix.operators import expected_shares as expectations
 from shelfmix.operators.selection import distinct_stores as _distinct_stores
 from shelfmix.operators.selection import filter_stores as _filter_stores
 from shelfmix.operators.selection import filter_valid_units as _filter_valid_units
-from shelfmix.operators.selection import valid_sales
+from shelfmix.operators.selection import project_columns, valid_sales
 from shelfmix.operators.selection import validate_id_tokens as _validate_id_tokens
 from shelfmix.plans import curation, loading, nightly, publish, reach, requests
 from shelfmix.plans.catalog import final_successors
@@ -358,7 +358,12 @@ def unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_share_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.last_share_by_name(_all_detail(spark, data_dir)).withColumnRenamed("name_key", "product_name")
+    return project_columns(profile.last_share_by_name(_all_detail(spark, data_dir)), {"store_id": "store_id", "name_key": "product_name", "sales_profile": "sales_profile"})
+
+
+def profile_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's shares as one map from product name to share, in the order of names."""
+    return profile.profile_map(profile.last_share_by_name(_all_detail(spark, data_dir)))
 
 
 def sales_profile_join_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def mix_change_points(sales: DataFrame, final_ids: DataFrame, least_weeks: int =
     pooled = weekly.join(phased, ["store_id", "week"]).groupBy("store_id", "phase", "product_id").agg(F.sum("units").alias("units"))
     share = share_of(F.col("units"), F.sum("units").over(Window.partitionBy("store_id", "phase")))
     # Each phase's shares count for it, and against the next one.
-    signed = pooled.select("store_id", "product_id", F.explode(F.array(F.struct("phase", share.alias("share")), F.struct((F.col("phase") + 1).alias("phase"), (-share).alias("share")))).alias("x"))
+    signed = pooled.withColumn("share", share).select("store_id", "product_id", F.explode(F.array(
+        F.struct("phase", "share"), F.struct((F.col("phase") + 1).alias("phase"), (-F.col("share")).alias("share")))).alias("x"))
     shift = (signed.groupBy("store_id", "x.phase", "product_id").agg(F.abs(F.sum("x.share")).alias("change"))
              .groupBy("store_id", "phase").agg(F.sum("change").alias("mix_shift")))
     phases = phased.groupBy("store_id", "phase").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"), F.count("week").cast("int").alias("n_weeks"))

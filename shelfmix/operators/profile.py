@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmix.functions import clean_name, round_share, share_of, utc_month_start
-from shelfmix.operators.selection import grand_total, valid_sales
+from shelfmix.operators.selection import grand_total, project_columns, valid_sales
 
 PROFILE_COLUMNS = ("store_id", "product_name", "sales_profile")
 
@@ -131,7 +131,7 @@ def sales_profile(sales: DataFrame, stores: Iterable[int] | DataFrame | None = N
     detail = profile_detail(valid_sales(sales, stores))
     if ordered:
         detail = sort_profile(detail)
-    return detail.select(*PROFILE_COLUMNS)
+    return project_columns(detail, dict(zip(PROFILE_COLUMNS, PROFILE_COLUMNS)))
 
 
 def sales_profile_join_route(sales: DataFrame, stores: Iterable[int] | DataFrame | None = None) -> DataFrame:

@@ -151,3 +151,12 @@ def test_profile_map_folds_reduced_rows_in_key_order(edge):
     assert rows[7].profile == {"None": 0.75, "jam": 0.25} and rows[3].profile == {"ice tea": 0.25}
     # Key order is checked on the Spark side; Python dicts need not keep a map's order.
     assert rows[4]["keys"] == ["Cola", "cola", "gum"] and rows[10]["keys"] == ["a   b", "caf "]
+
+
+def test_profile_maps_hold_the_last_shares(spark, small_dir):
+    from shelfmix import jobs
+
+    rows = {(r.store_id, r.product_name): r.sales_profile for r in jobs.last_share_by_name(spark, small_dir).collect()}
+    maps = jobs.profile_map(spark, small_dir).collect()
+    assert {(r.store_id, name): share for r in maps for name, share in r.profile.items()} == rows
+    assert all(list(r.profile) == sorted(r.profile) for r in maps)
