@@ -157,6 +157,6 @@ def test_profile_maps_hold_the_last_shares(spark, small_dir):
     from shelfmix import jobs
 
     rows = {(r.store_id, r.product_name): r.sales_profile for r in jobs.last_share_by_name(spark, small_dir).collect()}
-    maps = jobs.profile_map(spark, small_dir).collect()
+    maps = jobs.profile_map(spark, small_dir).withColumn("keys", F.map_keys("profile")).collect()
     assert {(r.store_id, name): share for r in maps for name, share in r.profile.items()} == rows
-    assert all(list(r.profile) == sorted(r.profile) for r in maps)
+    assert all(r["keys"] == sorted(r["keys"]) for r in maps)

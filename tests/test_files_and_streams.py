@@ -226,7 +226,7 @@ def test_request_stream_answers_each_request_once(spark, small_dir, folder):
     got = sorted(map(tuple, streams.read_answers(spark, f"{folder}/out").collect()), key=str)
     expected = sorted(map(tuple, request_plans.sales_profile_run(reqs, sales).collect()), key=str)
     assert got == expected
-    files = glob.glob(f"{folder}/out/published/batch-*/requests/json/*/*/part-*")
+    files = glob.glob(f"{folder}/out/published/batch-*/requests/json/*/*.json")
     assert sorted(int(f.split("request_id=")[1].split("/")[0]) for f in files) == sorted({r[0] for r in got})
 
 
