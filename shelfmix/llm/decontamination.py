@@ -10,37 +10,52 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmix.llm.text import ALPHANUMERIC, Words, find_words, hash_words, slices
+from shelfmix.llm.text import ALPHANUMERIC, Words, find_words, hash_words, mix, slices
 
 #: Text in one index.
 SHARD_BYTES = 8 << 20
 #: Benchmark text that is searched for in one pass over the documents.
-PHRASE_BYTES = 16 << 20
+PHRASE_BYTES = 8 << 20
 #: Every so many positions of a shard keep their place in the text.
 SAMPLE = 8
 
 
 class Phrases:
-    """The windows of benchmark items, as numbers of their distinct words from 1."""
+    """The windows of benchmark items, as numbers of their distinct words from 1.
+
+    All windows are rows of one array of 32-bit numbers, and the items that
+    have them lie in another, so that a pass takes little more room than that.
+    """
 
     def __init__(self, items: list[tuple[object, str | None]], length: int):
         words = find_words(pa.array([t for _, t in items], pa.large_string()), ALPHANUMERIC, fold_case=True)
         self.words, symbols = np.unique(hash_words(words), return_inverse=True)
-        symbols = symbols + 1
-        windows: dict[tuple[int, ...], set[int]] = {}
-        for i, (a, b) in enumerate(zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())):
-            for at in range(a, max(a, b - length) + 1 if b > a else a):
-                windows.setdefault(tuple(symbols[at : min(at + length, b)].tolist()), set()).add(i)
+        symbols = np.r_[symbols + 1, np.zeros(length, np.int64)].astype(np.int32)
+        owner, n_words = words.owners(), np.diff(words.offsets)
+        # A window starts at every word that enough others follow, and at the first word of a short item.
+        nth = np.arange(len(owner)) - words.offsets[owner]
+        starts = np.flatnonzero((nth == 0) | (nth + length <= n_words[owner]))
+        holder = owner[starts]
+        sizes = np.minimum(length, n_words[holder])
+        keys = np.zeros(len(starts), np.uint64)
+        for k in range(length):
+            keys = mix(keys + np.where(k < sizes, symbols[starts + k], 0).astype(np.uint64))
+        _, distinct, which = np.unique(keys, return_index=True, return_inverse=True)
+        starts, self.sizes = starts[distinct], sizes[distinct]
+        self.rows = np.zeros((len(starts), length), np.int32)
+        for k in range(length):
+            self.rows[:, k] = np.where(k < self.sizes, symbols[starts + k], 0)
+        holders = np.unique(which * len(items) + holder)
         self.ids = [str(i) for i, _ in items]
-        self.items = [sorted(x) for x in windows.values()]
-        self.sizes = np.array([len(w) for w in windows], np.int64)
-        self.rows = np.zeros((len(windows), length), np.int64)
-        for i, window in enumerate(windows):
-            self.rows[i, : len(window)] = window
-        inner = self.rows[:, 1:] > 0
-        self.pairs = np.unique((self.rows[:, :-1] << 32 | self.rows[:, 1:])[inner])
+        self.holders, self.held = holders % max(1, len(items)), np.searchsorted(holders, np.arange(len(starts) + 1) * len(items))
+        together = np.flatnonzero(owner[1:] == owner[:-1])
+        self.pairs = np.unique(symbols[together].astype(np.int64) << 32 | symbols[together + 1])
         self.alone = np.unique(self.rows[self.sizes == 1, 0])
 
+    def items(self, window: int) -> list[int]:
+        """The items that have a window."""
+        return self.holders[self.held[window] : self.held[window + 1]].tolist()
+
     def symbols(self, words: Words) -> np.ndarray:
         """Each word's number, or 0 where no benchmark item has it."""
         keys = hash_words(words)
@@ -215,7 +230,7 @@ def _mark(batch: pa.RecordBatch, phrases: Phrases, last: bool) -> pa.RecordBatch
     texts, n_hit = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
     found: dict[int, set[int]] = {}
     for i, w in set(zip(owner.tolist(), which.tolist())):
-        found.setdefault(i, set()).update(phrases.items[w])
+        found.setdefault(i, set()).update(phrases.items(w))
     covered = np.cumsum(hit[:-1]) > 0
     for i in range(batch.num_rows):
         if i not in found and not spans[i]:

@@ -11,9 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmix.llm.text import slices
+
 #: Texts longer than this are cut at safe boundaries into pieces of about this size.
 PIECE_CHARS = 4_000
-BATCH_CHARS = 400_000
+#: Text that is encoded in one call.
+BATCH_BYTES = 400_000
+#: Text that is held as Python strings at once.
+SLICE_BYTES = 8 << 20
 
 
 def _cut(text: str, keep_space: bool) -> Iterator[str]:
@@ -73,8 +78,8 @@ def _count(texts: list[str | None], path: str) -> np.ndarray:
         for piece in [text or ""] if keep_space is None else _cut(text or "", keep_space):
             owners.append(i)
             pieces.append(piece)
-            size += len(piece)
-            if size >= BATCH_CHARS:
+            size += len(piece) if piece.isascii() else len(piece.encode())
+            if size >= BATCH_BYTES:
                 flush()
                 size = 0
     if pieces:
@@ -96,7 +101,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 4096) -> Dat
     path = str(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             counts = _count(batch.column("text").to_pylist(), path)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries in one pass over the candidates.
+#: Queries in one block.
 QUERIES = 4_096
-#: Candidates that are listed and searched together.
+#: Candidates in one block, which are listed and searched together.
 CANDIDATES = 4_096
 #: List entries read in each dimension before the bound is tested again.
 STRIDE = 32
@@ -67,37 +66,31 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, vecto
             yield q, at[keep], found[keep]
 
 
-def _searcher(packed: Broadcast, k: int, scale: float) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = packed.value
-        best: dict[int, list[tuple[float, int]]] = {q: [] for q in range(len(query_ids))}
-        for batch in batches:
-            for start in range(0, batch.num_rows, CANDIDATES):
-                ids, vectors = _matrix(batch.slice(start, CANDIDATES), scale)
-                lengths = np.array([len(v) for v in vectors])
-                for length in np.unique(lengths):
-                    among = np.flatnonzero(lengths == length)
-                    asked = np.array([q for q in range(len(queries)) if len(queries[q]) == length], np.int64)
-                    if not len(asked):
-                        continue
-                    floor = np.array([best[q][k - 1][0] if len(best[q]) >= k else -np.inf for q in asked])
-                    block = np.stack([vectors[i] for i in among])
-                    for i, at, scores in nearest(np.stack([queries[q] for q in asked]), np.array([query_ids[q] for q in asked]), floor, block, ids[among], k):
-                        q = int(asked[i])
-                        found = zip(scores.tolist(), ids[among[at]].tolist())
-                        best[q] = sorted([*best[q], *found], key=lambda x: (-x[0], x[1]))[:k]
-        rows = [(int(query_ids[q]), v, int(s)) for q, found in best.items() for s, v in found]
-        yield pa.record_batch({"query_id": pa.array([r[0] for r in rows], pa.int64()), "vec_id": pa.array([r[1] for r in rows], pa.int64()), "score": pa.array([r[2] for r in rows], pa.int64())})
-
-    return run
+def _search(queries: pa.Table, candidates: pa.Table, k: int, scale: float) -> pa.Table:
+    """The ``k`` best rows of one block of candidates for each query of one block."""
+    query_ids, asked = _matrix(queries, scale)
+    ids, vectors = _matrix(candidates, scale)
+    lengths, wanted = np.array([len(v) for v in vectors]), np.array([len(v) for v in asked])
+    rows: list[tuple[int, int, int]] = []
+    for length in np.unique(wanted):
+        among, own = np.flatnonzero(lengths == length), np.flatnonzero(wanted == length)
+        if not len(among):
+            continue
+        block, floor = np.stack([vectors[i] for i in among]), np.full(len(own), -np.inf)
+        for q, at, scores in nearest(np.stack([asked[q] for q in own]), query_ids[own], floor, block, ids[among], k):
+            best = np.lexsort((ids[among[at]], -scores))[:k]
+            rows += zip([int(query_ids[own[q]])] * len(best), ids[among[at[best]]].tolist(), scores[best].astype(np.int64).tolist())
+    return pa.table({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(("query_id", "vec_id", "score"))})
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query row.
 
     ``vectors`` has vec_id and embedding; components are scaled and rounded
-    down to integers, so scores are exact. Queries go to the tasks in passes
-    of QUERIES; a task keeps ``k`` results a query, however many rows it reads.
+    down to integers, so scores are exact. Queries and candidates are dealt
+    into blocks, and every pair of blocks is searched apart: the plan and a
+    task's memory stay the same however many there are of either. A pair
+    leaves ``k`` results a query.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id, and a query with fewer than ``k`` other rows gets all of them. Rows
@@ -109,26 +102,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
     """
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(sound & F.col("vec_id").isNotNull())
-    asked = rows.where(is_query).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).dropDuplicates()
-    listed = rows.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-    context, found = vectors.sparkSession.sparkContext, None
-    for queries in _passes(asked, scale):
-        part = listed.mapInArrow(_searcher(context.broadcast(queries), k, scale), "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    listed = vectors.where(sound & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    n, asked = listed.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
+    n_candidates, n_queries = max(1, -(-n // CANDIDATES)), max(1, -(-asked // QUERIES))
+    # Rows are dealt out by their place, so that repeated ones don't meet in one block.
+    candidates = listed.select("id", "vector", F.pmod(F.monotonically_increasing_id(), F.lit(n_candidates)).alias("block"), _all(n_queries).alias("query_block"))
+    queries = listed.where("is_query").select("id", "vector").dropDuplicates().select("id", "vector", _all(n_candidates).alias("block"), F.pmod(F.xxhash64("id"), F.lit(n_queries)).alias("query_block"))
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _search(queries, candidates, k, scale)
+
+    pair = ["block", "query_block"]
+    found = queries.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _passes(asked: DataFrame, scale: float) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    ids, queries = [], []
-    for row in asked.toLocalIterator():
-        ids.append(row[0])
-        queries.append(np.floor(np.asarray(row[1], np.float64) * scale))
-        if len(ids) == QUERIES:
-            yield ids, queries
-            ids, queries = [], []
-    if ids:
-        yield ids, queries
+def _all(n: int) -> Column:
+    """Every block's number."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
