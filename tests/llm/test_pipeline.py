@@ -29,6 +29,9 @@ def test_missing_and_repeated_ids(spark, small_dir, tmp_path):
     spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in made], "doc_id long, text string, lang string, source string, n_chars long").repartition(3).write.parquet(f"{tmp_path}/docs")
     docs = spark.read.parquet(f"{tmp_path}/docs")
     distinct = corpus_pipeline.keep_distinct(spark, docs, small_dir).collect()
+    grouped = docs.groupBy(docs.columns).count().selectExpr("explode(array_repeat(struct(doc_id, text, lang, source, n_chars), CAST(count AS int))) AS row").select("row.*")
+    assert corpus_pipeline.keep_distinct(spark, grouped, small_dir).count() == len(distinct)
+    assert corpus_pipeline.keep_distinct(spark, docs.limit(0), small_dir).count() == 0
     assert sorted((r.doc_id or 0, r.text) for r in distinct) == sorted([(0, first), (0, second), (7, leak), (8, "other words")])
     cut = corpus_pipeline.cut_benchmark(spark, docs, small_dir).collect()
     assert len(cut) == len(made)
