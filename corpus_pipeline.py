@@ -7,6 +7,7 @@ their token ids. ``run`` applies all of them to the documents table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return score_quality(docs.select(*COLUMNS), model).where(F.col("score") >= GOOD).select("row.*")
 
 
+def _is_stored(docs: DataFrame) -> bool:
+    """Whether each row's place in a file is known."""
+    try:
+        return bool(docs.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the smallest id, and among equal or missing ids one stored row.
 
     Ids may repeat or be missing, so rows are told apart by their place in the files of ``docs``.
+    Rows that don't come straight from files are written to some first.
     """
+    if not _is_stored(docs):
+        path = work_dir(spark, "documents")
+        docs.select(*COLUMNS).write.parquet(path)
+        docs = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                      F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     placed = docs.select(*COLUMNS, place.alias("place"))
