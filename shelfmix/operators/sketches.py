@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,30 +141,40 @@ def exact_cosine(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
                     F.coalesce(F.try_divide(F.col("dot"), F.col("na") * F.col("nb")), F.lit(0.0)).alias("similarity")))
 
 
-def approx_store_similarity(sales: DataFrame, threshold: float = 0.8, bands: int = 16,
-                            rows_per_band: int = 8) -> DataFrame:
+def _signatures(bands: int):
+    """The sign bits of one store's vector, 16 of them to a band."""
+
+    def run(names: pa.Table) -> pa.Table:
+        share, bits = names["share"].to_numpy(), []
+        for i in range(bands // 4):  # a hash of each name has 64 bits, the sides of as many hyperplanes
+            sides = np.unpackbits(names[f"h{i}"].to_numpy().view(np.uint8).reshape(-1, 8), axis=1)
+            bits.append(2 * (share @ sides) >= share.sum())
+        packed = np.packbits(np.concatenate(bits)).view(np.uint16).astype(np.int32)
+        return pa.table({"store_id": names["store_id"].slice(0, 1), "signature": pa.array([packed], pa.list_(pa.int32()))})
+
+    return run
+
+
+def candidate_store_pairs(vectors: DataFrame, bands: int = 64) -> DataFrame:
+    """Pairs of stores whose SimHash signatures agree in all 16 bits of some band."""
+    hashes = [F.xxhash64("product_name", F.lit(i)).alias(f"h{i}") for i in range(bands // 4)]
+    signatures = (vectors.select("store_id", "share", *hashes).groupBy("store_id").applyInArrow(_signatures(bands), "store_id long, signature array<int>")
+                  .select("store_id", F.posexplode("signature").alias("band", "sig")))
+    a, b = signatures.alias("a"), signatures.alias("b")
+    same_band = (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig"))
+    return (a.join(b, same_band & (F.col("a.store_id") < F.col("b.store_id")))
+            .select(F.col("a.store_id").alias("store_id"), F.col("b.store_id").alias("other_store_id")).distinct())
+
+
+def approx_store_similarity(sales: DataFrame, threshold: float = 0.8, bands: int = 64) -> DataFrame:
     """Store pairs with cosine similarity >= ``threshold`` via SimHash banding.
 
-    Each store gets ``bands * rows_per_band`` sign bits from random +/-1
-    hyperplanes (the sign of a name's coordinate is a bit of the name's hash, so
-    no random matrix is stored), all summed in one aggregation. Stores that agree on all
-    bits of some band become candidates; only candidates get an exact cosine.
-    For similarity 0.9 a bit agrees with probability 0.86, so a pair is found
-    with probability 1 - (1 - 0.86^8)^16 > 0.99; unrelated stores rarely meet.
+    Each store gets 16 sign bits a band from random hyperplanes; the side on
+    which a name lies is a bit of the name's hash, so no random matrix is
+    stored. Stores that agree on a whole band become candidates; only
+    candidates get an exact cosine. At similarity 0.9 a bit agrees with
+    probability 0.86, and a pair is found with probability 0.99; at 0.5,
+    one pair in eleven is a candidate.
     """
     vectors = store_vectors(sales).persist()
-    n_bits = bands * rows_per_band
-    hashes = [F.xxhash64("product_name", F.lit(i)).alias(f"h{i}") for i in range(-(-n_bits // 64))]
-    side = [F.shiftright(f"h{bit // 64}", bit % 64).bitwiseAND(F.lit(1)) == 0 for bit in range(n_bits)]
-    sums = [F.sum(F.when(positive, F.col("share")).otherwise(-F.col("share"))) >= 0 for positive in side]
-    signs = vectors.select("store_id", "share", *hashes).groupBy("store_id").agg(F.array(*sums).alias("signs"))
-    by_band = F.array(*[F.slice("signs", band * rows_per_band + 1, rows_per_band) for band in range(bands)])
-    signatures = signs.select("store_id", F.posexplode(by_band).alias("band", "sig"))
-    a = signatures.alias("a")
-    b = signatures.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig"))
-                         & (F.col("a.store_id") < F.col("b.store_id")))
-                  .select(F.col("a.store_id").alias("store_id"), F.col("b.store_id").alias("other_store_id"))
-                  .distinct())
-    scored = exact_cosine(vectors, candidates)
-    return scored.where(F.col("similarity") >= threshold)
+    return exact_cosine(vectors, candidate_store_pairs(vectors, bands)).where(F.col("similarity") >= threshold)

@@ -221,3 +221,14 @@ def test_heavy_hitters_with_one_product_holding_a_third(spark):
     for pid, u in exact.items():
         if u < 0.005 * total:
             assert pid not in got
+
+
+def test_few_store_pairs_are_candidates(spark, data_root):
+    """At most a quarter of all pairs get an exact cosine, with nearly all pairs above 0.9 among them."""
+    vectors = sketches.store_vectors(read_sales(spark, f"{data_root}/sf0.1")).persist()
+    stores = vectors.select("store_id").distinct()
+    pairs = stores.crossJoin(stores.toDF("other_store_id")).where("store_id < other_store_id")
+    near = sketches.exact_cosine(vectors, pairs).where("similarity >= 0.9").select("store_id", "other_store_id")
+    candidates = sketches.candidate_store_pairs(vectors).persist()
+    assert candidates.count() <= 0.25 * pairs.count()
+    assert near.count() > 0 and near.intersect(candidates).count() >= 0.9 * near.count()
