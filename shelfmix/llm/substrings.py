@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmix.llm.blocks import deal_out, in_order, key_ranges, look_up
+from shelfmix.llm.blocks import BLOCK_BYTES, SENT, deal_out, in_order, received, send_keys, totals
 from shelfmix.llm.text import Words, find_words, hash_words, mix
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Leading bits of a hash that are compared first, beyond those that number every byte of the corpus.
+SPARE_BITS = 5
 
 
 def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,21 +32,28 @@ def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolled[first]), first
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 class Windows:
     """The windows of a block whose texts are in order of their ids.
 
     ``first`` has the first word of each, and ``leader`` the place of the
     first window equal to it, which the smallest id has. ``distinct`` has the
-    leaders, ordered by key range and then as in the texts; ``ranges`` theirs.
+    keys of different windows in order, and ``smallest`` the id of each one's
+    leader.
     """
 
-    def __init__(self, words: Words, length: int, n: int):
+    def __init__(self, words: Words, length: int, ids: np.ndarray):
         self.keys, self.first = window_hashes(words, length)
-        _, places, which = np.unique(self.keys, return_index=True, return_inverse=True)
-        self.leader = places[which]
-        ranges = key_ranges(self.keys[places], n)
-        order = np.lexsort((places, ranges))
-        self.distinct, self.ranges = places[order], ranges[order]
+        self.distinct, places, self.which = np.unique(self.keys, return_index=True, return_inverse=True)
+        self.leader = places[self.which]
+        self.whose = ids[words.owners()[self.first]]
+        self.smallest = self.whose[places]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +63,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     space) of one document, compared by 64-bit hashes and judged on the input,
     not on what is left. Overlapping windows merge into maximal intervals. The
     document with the smallest id keeps the passage, also where it repeats it.
-    A block of documents looks each distinct window up once, so a passage that
-    is everywhere takes no more room than one for each block.
+    Blocks of documents first find out, from the leading bits of the hashes,
+    which of their windows other blocks may have; only for those do they ask
+    for the smallest id. A block names each distinct window once, so a passage
+    that is everywhere takes no more room than one for each block.
 
     Returns doc_id, text (what is kept, with its own white space), n_words,
     removed (intervals of word numbers, end exclusive) and n_removed, one row
@@ -65,50 +76,36 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     a struct ``kept``; others are not read.
     """
     dealt, n = deal_out(docs, **({"kept": F.struct(*keep)} if keep else {}))
+    # So many leading bits of a hash that few windows share them by chance.
+    shift = max(0, 64 - SPARE_BITS - (n * BLOCK_BYTES).bit_length())
 
-    def send(block: pa.Table) -> pa.Table:
+    def windows_of(block: pa.Table) -> Windows:
         block, ids = in_order(block)
-        words = find_words(block["text"])
-        windows = Windows(words, length, n)
-        keys, ranges = windows.keys[windows.distinct], windows.ranges
-        owner = words.owners()[windows.first[windows.distinct]]
-        # Windows of one document and range follow each other: its id is sent once, with their number.
-        run = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (ranges[1:] != ranges[:-1])]) if len(keys) else np.zeros(0, np.int64)
-        sizes, whose = np.diff(np.r_[run, len(keys)]).astype("<i4"), ids[owner[run]]
-        present = np.unique(ranges)
-        at, at_run = np.searchsorted(ranges, present), np.searchsorted(ranges[run], present)
-        parts = [(keys[a:b].tobytes(), whose[c:d].tobytes(), sizes[c:d].tobytes())
-                 for a, b, c, d in zip(at, np.r_[at[1:], len(keys)], at_run, np.r_[at_run[1:], len(run)])]
-        number = block["block"][0].as_py()
-        return pa.table({"range": pa.array(present.astype(np.int32)), "block": pa.array([number] * len(parts), pa.int32()),
-                         **{k: pa.array([p[i] for p in parts], pa.binary()) for i, k in enumerate(("keys", "ids", "sizes"))}})
-
-    def answer(rows: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(x, "<u8") for x in rows["keys"].to_pylist()]
-        keys = np.concatenate(packed)
-        ids = np.repeat(np.frombuffer(b"".join(rows["ids"].to_pylist()), "<i8"), np.frombuffer(b"".join(rows["sizes"].to_pylist()), "<i4"))
-        order = np.argsort(keys)
-        keys = keys[order]
-        group = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        smallest = np.minimum.reduceat(ids[order], group)
-        repeated = np.zeros(len(keys), bool)
-        repeated[order] = ids[order] > np.repeat(smallest, np.diff(np.r_[group, len(keys)]))
-        ends = np.cumsum([len(p) for p in packed])
-        found = [(b, r, np.packbits(repeated[e - len(p) : e]).tobytes()) for b, r, e, p in zip(rows["block"].to_pylist(), rows["range"].to_pylist(), ends, packed)
-                 if repeated[e - len(p) : e].any()]
-        return pa.table({"block": pa.array([x[0] for x in found], pa.int32()), "range": pa.array([x[1] for x in found], pa.int32()), "repeated": pa.array([x[2] for x in found], pa.binary())})
+        return Windows(find_words(block["text"]), length, ids)
+
+    def send_short(block: pa.Table) -> pa.Table:
+        short = shortened(windows_of(block).distinct)
+        short = short[np.r_[True, short[1:] != short[:-1]]] if len(short) else short
+        return send_keys(block["block"][0].as_py(), short, np.ones(len(short), np.int64), n, shift)
+
+    def shortened(keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(shift) << np.uint64(shift)
+
+    def send_shared(block: pa.Table, answers: pa.Table) -> pa.Table:
+        shared, _ = received(answers)
+        if not len(shared):
+            return send_keys(0, shared, np.zeros(0, np.int64), n)
+        windows = windows_of(block)
+        chosen = among(shortened(windows.distinct), shared)
+        return send_keys(block["block"][0].as_py(), windows.distinct[chosen], windows.smallest[chosen], n)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         block, ids = in_order(block)
         words = find_words(block["text"])
         gone = np.zeros(len(words.starts) + 1, np.int32)
-        windows = Windows(words, length, n)
-        elsewhere = np.zeros(len(windows.keys), bool)  # at leaders: a smaller id in another block has the window
-        for number, bits in zip(answers["range"].to_pylist(), answers["repeated"].to_pylist()):
-            a, b = np.searchsorted(windows.ranges, [number, number + 1])
-            elsewhere[windows.distinct[a:b]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        whose = ids[words.owners()[windows.first]]
-        hit = windows.first[elsewhere[windows.leader] | (whose > whose[windows.leader])]
+        windows = Windows(words, length, ids)
+        elsewhere = among(windows.distinct, received(answers)[0])  # a smaller id in another block has the window
+        hit = windows.first[elsewhere[windows.which] | (windows.whose > windows.whose[windows.leader])]
         np.add.at(gone, hit, 1)
         np.add.at(gone, hit + length, -1)
         covered = np.cumsum(gone[:-1]) > 0
@@ -138,4 +135,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     out = "doc_id long, text string, n_words long, removed array<struct<start:int,end:int>>, n_removed long"
     if keep:
         out += f", kept {dealt.schema['kept'].dataType.simpleString()}"
-    return look_up(dealt, n, send, answer, apply, "keys binary, ids binary, sizes binary", "repeated binary", out)
+    blocks = dealt.groupBy("block")
+    shared = totals(blocks.applyInArrow(send_short, SENT), n, np.add, shift)
+    earlier = totals(blocks.cogroup(shared.groupBy("block")).applyInArrow(send_shared, SENT), n, np.minimum)
+    return blocks.cogroup(earlier.groupBy("block")).applyInArrow(apply, out)

@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from shelfmix.llm import decontamination, simhash, substrings
+from shelfmix.llm import blocks, decontamination, simhash
 from shelfmix.llm.decontamination import find_benchmark
 from shelfmix.llm.simhash import near_duplicates, trie_links
 from shelfmix.llm.substrings import remove_repeated_passages
@@ -61,7 +62,9 @@ def test_trie_finds_every_near_pair(monkeypatch):
     assert pairs == {(i, j) for j in range(len(values)) for i in range(j) if int(values[i] ^ values[j]).bit_count() <= 2}
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 30_000])
+def test_repeated_passages(docs, block_bytes, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     given = [(i, t, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in rows(docs)]
     order = lambda i: float("inf") if i is None else i
     first = {}
@@ -82,12 +85,28 @@ def test_repeated_passages(docs):
         assert sum(s.end - s.start for s in row.removed) == row.n_removed
 
 
-def test_a_block_looks_up_each_window_once(spark, monkeypatch):
-    # Made-up texts of one word and of one passage.
-    texts = ["ab " * 500, "ab " * 400, *[" ".join(map(str, range(20)))] * 30]
-    monkeypatch.setattr(substrings, "look_up", lambda docs, n, send, *_: send(docs.toArrow()))
-    sent = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert sum(len(keys) for keys in sent["keys"].to_pylist()) == 8 * (1 + 8)
+@pytest.mark.parametrize("reduce", [np.add, np.minimum])
+def test_totals_of_keys_over_blocks(spark, reduce):
+    rng = np.random.default_rng(3)
+    sent, expected, n = [], {}, 20
+    held = [dict(zip((rng.integers(0, 60, 30).astype(np.uint64) << np.uint64(58)).tolist(), rng.integers(1, 9, 30).tolist())) for _ in range(n - 1)]
+    for block in held:
+        for key, number in block.items():
+            expected[key] = int(reduce(expected[key], number)) if key in expected else number
+    for i, block in enumerate(held):
+        keys = np.array(sorted(block), np.uint64)
+        sent += blocks.send_keys(i, keys, np.array([block[k] for k in keys.tolist()]), n, 20).to_pylist()
+    got = {}
+    for row in blocks.totals(spark.createDataFrame(sent, blocks.SENT), n, reduce, 20).toArrow().to_pylist():
+        keys, numbers = blocks._unpacked({k: pa.array([row[k]]) for k in ("keys", "numbers")}, 0)
+        got |= {(row["block"], k): v for k, v in zip(keys[0].tolist(), numbers[0].tolist())}
+    assert got == {(i, k): expected[k] for i, block in enumerate(held) for k, own in block.items() if expected[k] != own}
+
+
+def test_four_times_the_blocks_send_eight_times_the_rows():
+    keys = np.arange(0, 2**64, 2**50, dtype=np.uint64)
+    rows = lambda n: n * blocks.send_keys(0, keys, np.ones(len(keys), np.int64), n).num_rows
+    assert rows(64) <= 8 * rows(16) and rows(1024) <= 8 * rows(256)
 
 
 @pytest.mark.parametrize("phrase_bytes", [16 << 20, 300])
