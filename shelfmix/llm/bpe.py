@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from shelfmix.llm.text import slices, text_bytes
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NO_MERGE = np.iinfo(np.int64).max
 BATCH_BYTES = 8 << 20
+#: Words of more bytes are merged one at a time, rank by rank.
+LONG_WORD = 1_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,9 +69,11 @@ class BytePairs:
         occurs. Words leave the rounds when none of their pairs can merge.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        owner = np.repeat(np.arange(len(words)), sizes)
-        done_ids, done_owners = [], []
+        long = np.flatnonzero(sizes > LONG_WORD)
+        done_ids = [self._merge_long(self.of_byte[np.frombuffer(words[i], np.uint8)]) for i in long]
+        done_owners = [np.full(len(ids), i) for i, ids in zip(long, done_ids)]
+        symbols = self.of_byte[np.frombuffer(b"".join(w for w in words if len(w) <= LONG_WORD), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), np.where(sizes > LONG_WORD, 0, sizes))
         rank = np.full(len(symbols), NO_MERGE)
         inner = np.flatnonzero(owner[:-1] == owner[1:])
         rank[inner] = self.rank(symbols[inner], symbols[inner + 1])
@@ -105,6 +110,55 @@ class BytePairs:
         order = np.argsort(owners, kind="stable")
         return ids[order].astype("<u4"), np.searchsorted(owners[order], np.arange(len(words) + 1))
 
+    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Token ids of one word, in time that grows with its length and not with its rounds.
+
+        A round takes the places where the lowest rank is known to wait, and
+        looks only at those and their neighbours.
+        """
+        n = len(symbols)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)  # place n stands for the end
+        rank = np.r_[self.rank(symbols[:-1], symbols[1:]), NO_MERGE, NO_MERGE]
+        gone = np.zeros(n, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            places = places[rank[places] != NO_MERGE]
+            places = places[np.argsort(rank[places], kind="stable")]
+            its = rank[places]
+            edges = np.flatnonzero(its[1:] != its[:-1]) + 1
+            for some in np.split(places, edges) if len(places) else ():
+                r = int(rank[some[0]])
+                if r not in waiting:
+                    waiting[r] = []
+                    heappush(ranks, r)
+                waiting[r].append(some)
+
+        wait(np.arange(n))
+        while ranks:
+            lowest = heappop(ranks)
+            chosen = np.unique(np.concatenate(waiting.pop(lowest)))
+            chosen = chosen[rank[chosen] == lowest]
+            if not len(chosen):
+                continue
+            # Of overlapping pairs every second one merges, from the left.
+            run = np.r_[True, after[chosen[:-1]] != chosen[1:]]
+            number = np.arange(len(chosen))
+            chosen = chosen[(number - np.maximum.accumulate(np.where(run, number, 0))) % 2 == 0]
+            right = after[chosen]
+            symbols[chosen] = self.merged[lowest]
+            gone[right], rank[right] = True, NO_MERGE
+            after[chosen] = after[right]
+            before[after[chosen]] = chosen
+            left = before[chosen]
+            stale = np.unique(np.r_[chosen, left[left >= 0]])
+            rank[stale] = NO_MERGE
+            stale = stale[after[stale] < n]
+            rank[stale] = self.rank(symbols[stale], symbols[after[stale]])
+            wait(stale)
+        return symbols[~gone]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one flat array, and where each text's begin.
 

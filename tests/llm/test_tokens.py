@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 
+from shelfmix.llm import bpe
 from shelfmix.llm.bpe import encode_texts
 from shelfmix.llm.chat import format_turns, read_conversations
 from shelfmix.llm.token_counts import token_counts
@@ -45,6 +47,16 @@ def test_bpe_equals_the_library_and_returns_the_text(docs):
     assert in_order([(r[0], r[2]) for r in result]) == in_order([(i, t or "") for i, t in given])
 
 
+@pytest.mark.parametrize("long_word", [1_000, 3])
+def test_long_words_merge_like_the_library(monkeypatch, long_word):
+    monkeypatch.setattr(bpe, "LONG_WORD", long_word)
+    rng, library = random.Random(2), tokenizers.Tokenizer.from_file(BPE)
+    letters = lambda n: "".join(rng.choice("etaoinshré") for _ in range(n))
+    words = [*map(letters, range(1, 60)), *("a" * n for n in range(1, 30)), letters(20_000), "the" * 3_000]
+    ids, begin = bpe.load_pairs(BPE).merge([w.encode() for w in words])
+    assert [ids[a:b].tolist() for a, b in zip(begin[:-1], begin[1:])] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_chat_round_trip_keeps_every_text(spark):
     # Turns made up for the test; some contain the template's own control strings.
     turns = [(1, 1, "assistant", "yes <|end|> \\<|turn|> <\\| \\\\"), (1, 0, "user", "<|text|>\\"), (2, None, None, None), (2, 3, "assistant", ""), (2, 5, "assistant", "é👍🏽<"),
