@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmix.llm import language_id, quality
 from shelfmix.llm import top_k as search
 from shelfmix.llm.jobs import held_out
 from shelfmix.llm.language_id import identify_languages
@@ -15,6 +17,7 @@ from shelfmix.llm.language_model import score_texts
 from shelfmix.llm.quality import fit_quality, score_quality
 from shelfmix.llm.top_k import top_k
 from tests.llm.samples import documents
+from tests.llm.samples import texts as made_up_texts
 
 
 @pytest.mark.parametrize("made_up", [True, False])
@@ -97,3 +100,68 @@ def test_quality(spark, data_root):
     result = score_quality(odd, fit_quality(odd, labels.limit(0)))
     assert result.count() == odd.count() and result.select("row.*").columns == odd.columns
     assert result.where("score not between 0 and 1 or score is null").count() == 0
+
+
+def test_letter_frequencies_and_votes_equal_slow_ones():
+    texts = [t or "" for t in made_up_texts() if len(t or "") < 3_000]
+    letters = lambda text: [b if b > 127 or chr(b).isalpha() else 32 for b in re.sub("[A-Z]", lambda m: m[0].lower(), text).encode()]
+    word = lambda x: x % 2**32
+
+    def slow(text):
+        found, seen = np.zeros(language_id.FEATURES), letters(text)
+        for a, b, c in zip(seen, seen[1:], seen[2:]):
+            if (a, b) != (32, 32):
+                found[word(word(word(a * 0x9E3779B1) ^ word(b * 0x85EBCA6B)) * 31 ^ word(c * 0xC2B2AE35)) >> 19] += 1
+        return found / max(1, np.linalg.norm(found))
+
+    rows = np.array([slow(t) for t in texts])
+    assert np.allclose(language_id.frequencies(pa.array(texts)), rows, atol=1e-6)
+    langs = [("en", "de", "fr", "es", "fi")[i % 5] for i in range(len(texts))]
+    model = language_id.Discriminator(rows.astype(np.float32), langs)
+    margins = rows @ model.weights[:, :-1].T + model.weights[:, -1]
+
+    def winner(group, names, margin):
+        if len(names) == 1:
+            return names[0]
+        points = dict.fromkeys(names, 0.0)
+        for (g, a, b), m in zip(model.pairs, margin):
+            if g == group:
+                points[a if m > 0 else b] += 1
+                points[a] += 1e-3 * math.tanh(m)
+                points[b] -= 1e-3 * math.tanh(m)
+        return max(names, key=points.get)
+
+    expected = []
+    for margin in margins:
+        family = winner(None, [*model.members], margin)
+        expected.append(winner(family, model.members[family], margin))
+    assert model.predict(pa.array(texts))[0] == expected
+
+
+def test_text_statistics_and_rules_equal_slow_ones(spark):
+    texts = made_up_texts()
+
+    def slow(text):
+        text = text or ""
+        words, lines, size = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if x], max(1, len(text.encode()))
+        if not words:
+            return [0.0] * len(quality.STATISTICS)
+        count = lambda test: sum(c < "\x80" and test(c) for c in text)
+        mark = lambda c: c.isprintable() and not c.isalnum() and c not in " .,;:'\"?-"
+        return [math.log1p(len(words)), len("".join(words).encode()) / len(words), count(str.isupper) / size, count(mark) / size, count(str.isdigit) / size,
+                count(".?!".__contains__) / len(words), len(words) / len(lines), len(set(words)) / len(words), 1 - len(set(lines)) / len(lines)]
+
+    rows = np.array([slow(t) for t in texts])
+    assert np.allclose(quality.text_statistics(pa.array(texts)), rows)
+    rng = np.random.default_rng(4)
+    sample = rng.random((600, rows.shape[1])) * rows.max(0)
+    model = quality.RuleEnsemble(sample, (sample[:, 0] > np.median(sample[:, 0])).astype(float), trees=5)
+    logits = [model.constant + sum(w for rule, w in model.rules if all((row[i] > t) == above for i, above, t in rule)) for row in rows]
+    scored = score_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).select("row.doc_id", "score").collect()
+    assert model.rules and np.allclose([score for _, score in sorted(scored)], 1 / (1 + np.exp(-np.array(logits))))
+
+
+def test_empty_tables(spark):
+    docs = documents(spark).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert score_texts(docs, F.col("doc_id") > 1).count() == identify_languages(docs, docs).count() == score_quality(docs, fit_quality(docs, labels)).count() == 0

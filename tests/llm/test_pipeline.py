@@ -37,3 +37,9 @@ def test_missing_and_repeated_ids(spark, small_dir, tmp_path):
     assert len(cut) == len(made)
     assert sum(r.text.startswith("before") for r in cut) == 3
     assert not any(passage in r.text for r in cut) and all(r.n_chars == len(r.text) and r.source == "web" for r in cut)
+
+
+def test_empty_documents(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small_dir).count() == 0
