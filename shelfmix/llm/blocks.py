@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
-#: What a block sends to the exchange of ``totals``.
+#: What a block sends to the exchange of ``outdone``.
 SENT = "batch int, part int, block int, keys binary, numbers binary"
 
 
@@ -78,18 +78,23 @@ def _side(n: int) -> int:
     return math.isqrt(n - 1) + 1
 
 
+def _packed_keys(keys: np.ndarray, shift: int) -> bytes:
+    """Sorted keys as steps from one to the next; their last ``shift`` bits are zero and stay behind."""
+    return pack(np.diff(keys, prepend=np.uint64(0)) >> np.uint64(shift))
+
+
+def _keys(packed: bytes, shift: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, "<u8"), dtype=np.uint64) << np.uint64(shift)
+
+
 def _runs(keys: np.ndarray, numbers: np.ndarray, dealt: np.ndarray, shift: int) -> list[tuple[int, bytes, bytes]]:
-    """Sorted keys and their numbers, packed for each value of ``dealt``; the last ``shift`` bits are zero and stay behind."""
+    """Sorted keys and their numbers, packed for each value of ``dealt``."""
     at = np.flatnonzero(np.r_[True, dealt[1:] != dealt[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    steps = np.diff(keys, prepend=keys[:1])
-    steps[at] = keys[at]  # the first key of a run is sent in full
-    steps >>= np.uint64(shift)
-    return [(int(dealt[a]), pack(steps[a:b]), pack(numbers[a:b])) for a, b in zip(at, np.r_[at[1:], len(keys)])]
+    return [(int(dealt[a]), _packed_keys(keys[a:b], shift), pack(numbers[a:b])) for a, b in zip(at, np.r_[at[1:], len(keys)])]
 
 
 def _unpacked(rows: pa.Table, shift: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    keys = [np.cumsum(unpack(x, "<u8"), dtype=np.uint64) << np.uint64(shift) for x in rows["keys"].to_pylist()]
-    return keys, [unpack(x, "<i8") for x in rows["numbers"].to_pylist()]
+    return [_keys(x, shift) for x in rows["keys"].to_pylist()], [unpack(x, "<i8") for x in rows["numbers"].to_pylist()]
 
 
 def _reduced(keys: list[np.ndarray], numbers: list[np.ndarray], reduce: np.ufunc) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -109,58 +114,54 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 
 
 def send_keys(block: int, keys: np.ndarray, numbers: np.ndarray, n: int, shift: int = 0) -> pa.Table:
-    """Rows for ``totals``: the distinct sorted 64-bit keys of one of ``n`` blocks, with a 64-bit number each."""
+    """Rows for ``outdone``: the distinct sorted 64-bit keys of one of ``n`` blocks, with a 64-bit number each."""
     side = _side(n)
     return _table([(block // side, part, block, k, v) for part, k, v in _runs(keys, numbers.astype("<i8"), key_ranges(keys, n) // side, shift)], SENT)
 
 
-def received(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and totals that ``totals`` returns to a block, in order of the keys."""
-    if not answers.num_rows:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, numbers = map(np.concatenate, _unpacked(answers, 0))
-    order = np.argsort(keys)
-    return keys[order], numbers[order]
+def received(answers: pa.Table, shift: int = 0) -> np.ndarray:
+    """The keys that ``outdone`` returns to a block, in order."""
+    keys = [_keys(x, shift) for x in answers["keys"].to_pylist()]
+    return np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+
 
+def outdone(sent: DataFrame, n: int, reduce: np.ufunc, shift: int = 0) -> DataFrame:
+    """For each block, those of its keys whose total over all blocks is not the block's own number.
 
-def totals(sent: DataFrame, n: int, reduce: np.ufunc, shift: int = 0) -> DataFrame:
-    """For each block, those of its keys whose total over all blocks is not the block's own number, with the total.
+    ``reduce`` makes the totals and never leads back to an earlier number, like
+    a minimum or a sum of positive numbers.
 
-    Keys go to their range in two steps, and totals return the same way. Blocks
+    Keys go to their range in two steps, and answers return the same way. Blocks
     form batches and ranges form parts, both about as many as the square root
     of ``n``. A batch's numbers for one part are put together first, then the
     ranges put the batches together. So each block, batch and range sends rows
     for a square root of others, not for all, while no task holds more than
     about a block's keys.
     """
-    side = _side(n)
 
     def merge(rows: pa.Table) -> pa.Table:
         keys, numbers, _ = _reduced(*_unpacked(rows, shift), reduce)
         batch, part = rows["batch"][0].as_py(), rows["part"][0].as_py()
         return _table([(r, batch, part, k, v) for r, k, v in _runs(keys, numbers, key_ranges(keys, n), shift)], "range int, batch int, part int, keys binary, numbers binary")
 
-    def differing(rows: pa.Table, own: tuple, total: np.ndarray, places: list[np.ndarray], *names: str) -> list[tuple]:
-        out = []
-        for *to, keys, numbers, place in zip(*(rows[x].to_pylist() for x in names), *own, places):
-            other = total[place] != numbers
-            if other.any():
-                [(_, k, v)] = _runs(keys[other], total[place[other]], np.zeros(other.sum(), np.int8), 0)
-                out.append((*to, k, v))
-        return out
-
     def answer(rows: pa.Table) -> pa.Table:
-        own = _unpacked(rows, shift)
-        _, total, places = _reduced(*own, reduce)
-        return _table(differing(rows, own, total, places, "batch", "part"), "batch int, part int, keys binary, numbers binary")
+        keys, numbers = _unpacked(rows, shift)
+        _, total, places = _reduced(keys, numbers, reduce)
+        bits = [np.packbits(total[place] != own).tobytes() for place, own in zip(places, numbers)]
+        return rows.select(["range", "batch", "part"]).append_column("bits", pa.array(bits, pa.binary()))
 
     def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _unpacked(rows, shift)
-        keys, total, places = _reduced(*own, reduce)
-        changed, numbers = received(answers)
-        total[np.searchsorted(keys, changed)] = numbers
-        return _table(differing(rows, own, total, places, "block"), "block int, keys binary, numbers binary")
+        own_keys, own_numbers = _unpacked(rows, shift)
+        keys, total, places = _reduced(own_keys, own_numbers, reduce)
+        answers = answers.sort_by("range")
+        sizes = np.bincount(key_ranges(keys, n))
+        elsewhere = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=sizes[r]) for x, r in zip(answers["bits"].to_pylist(), answers["range"].to_pylist())]).astype(bool)
+        out = []
+        for block, mine, numbers, place in zip(rows["block"].to_pylist(), own_keys, own_numbers, places):
+            mine = mine[elsewhere[place] | (total[place] != numbers)]
+            out += [(block, _packed_keys(mine, shift))] if len(mine) else []
+        return _table(out, "block int, keys binary")
 
     merged = sent.groupBy("batch", "part").applyInArrow(merge, "range int, batch int, part int, keys binary, numbers binary")
-    answers = merged.groupBy("range").applyInArrow(answer, "batch int, part int, keys binary, numbers binary")
-    return sent.groupBy("batch", "part").cogroup(answers.groupBy("batch", "part")).applyInArrow(hand_back, "block int, keys binary, numbers binary")
+    answers = merged.groupBy("range").applyInArrow(answer, "range int, batch int, part int, bits binary")
+    return sent.groupBy("batch", "part").cogroup(answers.groupBy("batch", "part")).applyInArrow(hand_back, "block int, keys binary")

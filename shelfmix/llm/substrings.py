@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmix.llm.blocks import BLOCK_BYTES, SENT, deal_out, in_order, received, send_keys, totals
+from shelfmix.llm.blocks import BLOCK_BYTES, SENT, deal_out, in_order, outdone, received, send_keys
 from shelfmix.llm.text import Words, find_words, hash_words, mix
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Leading bits of a hash that are compared first, beyond those that number every byte of the corpus.
-SPARE_BITS = 5
+SPARE_BITS = 3
 
 
 def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
         return keys >> np.uint64(shift) << np.uint64(shift)
 
     def send_shared(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, _ = received(answers)
+        shared = received(answers, shift)
         if not len(shared):
             return send_keys(0, shared, np.zeros(0, np.int64), n)
         windows = windows_of(block)
@@ -104,7 +104,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
         words = find_words(block["text"])
         gone = np.zeros(len(words.starts) + 1, np.int32)
         windows = Windows(words, length, ids)
-        elsewhere = among(windows.distinct, received(answers)[0])  # a smaller id in another block has the window
+        elsewhere = among(windows.distinct, received(answers))  # a smaller id in another block has the window
         hit = windows.first[elsewhere[windows.which] | (windows.whose > windows.whose[windows.leader])]
         np.add.at(gone, hit, 1)
         np.add.at(gone, hit + length, -1)
@@ -136,6 +136,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, keep: Sequence[s
     if keep:
         out += f", kept {dealt.schema['kept'].dataType.simpleString()}"
     blocks = dealt.groupBy("block")
-    shared = totals(blocks.applyInArrow(send_short, SENT), n, np.add, shift)
-    earlier = totals(blocks.cogroup(shared.groupBy("block")).applyInArrow(send_shared, SENT), n, np.minimum)
+    shared = outdone(blocks.applyInArrow(send_short, SENT), n, np.add, shift)
+    earlier = outdone(blocks.cogroup(shared.groupBy("block")).applyInArrow(send_shared, SENT), n, np.minimum)
     return blocks.cogroup(earlier.groupBy("block")).applyInArrow(apply, out)

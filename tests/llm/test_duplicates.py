@@ -86,7 +86,7 @@ def test_repeated_passages(docs, block_bytes, monkeypatch):
 
 
 @pytest.mark.parametrize("reduce", [np.add, np.minimum])
-def test_totals_of_keys_over_blocks(spark, reduce):
+def test_keys_that_other_blocks_outdo(spark, reduce):
     rng = np.random.default_rng(3)
     sent, expected, n = [], {}, 20
     held = [dict(zip((rng.integers(0, 60, 30).astype(np.uint64) << np.uint64(58)).tolist(), rng.integers(1, 9, 30).tolist())) for _ in range(n - 1)]
@@ -96,11 +96,9 @@ def test_totals_of_keys_over_blocks(spark, reduce):
     for i, block in enumerate(held):
         keys = np.array(sorted(block), np.uint64)
         sent += blocks.send_keys(i, keys, np.array([block[k] for k in keys.tolist()]), n, 20).to_pylist()
-    got = {}
-    for row in blocks.totals(spark.createDataFrame(sent, blocks.SENT), n, reduce, 20).toArrow().to_pylist():
-        keys, numbers = blocks._unpacked({k: pa.array([row[k]]) for k in ("keys", "numbers")}, 0)
-        got |= {(row["block"], k): v for k, v in zip(keys[0].tolist(), numbers[0].tolist())}
-    assert got == {(i, k): expected[k] for i, block in enumerate(held) for k, own in block.items() if expected[k] != own}
+    got = {(row["block"], k) for row in blocks.outdone(spark.createDataFrame(sent, blocks.SENT), n, reduce, 20).toArrow().to_pylist()
+           for k in blocks.received(pa.table({"keys": [row["keys"]]}), 20).tolist()}
+    assert got == {(i, k) for i, block in enumerate(held) for k, own in block.items() if expected[k] != own}
 
 
 def test_four_times_the_blocks_send_eight_times_the_rows():
