@@ -81,6 +81,24 @@ def test_top_k_with_a_repeated_query_id(spark):
     assert [r.vec_id for r in got] == [7, 6, 5, 4, 3]
 
 
+def test_queries_are_searched_together_and_stop_early():
+    """One call serves all queries, and the far larger part of the vectors stays unread once no better one can follow."""
+    random = np.random.default_rng(5)
+    vectors = np.concatenate([random.integers(200, 256, (300, 8)), random.integers(0, 20, (20_000, 8))]).astype(float)
+    queries, ids = random.integers(1, 256, (700, 8)).astype(float), np.arange(len(vectors))
+    vectors.flags.writeable = False
+    scored = []
+    product = search._keep_best
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(search, "_keep_best", lambda scores, *rest: (scored.append(scores.size), product(scores, *rest)))
+        best, best_ids = search.nearest(queries, np.full(len(queries), 7), vectors, ids, 5)
+    scores = queries @ vectors.T
+    scores[:, 7] = -1
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert (best_ids == expected).all() and (best == np.take_along_axis(scores, expected, 1)).all()
+    assert sum(scored) < scores.size / 4
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     result = identify_languages(docs, docs.where(~held_out(5, 0))).join(docs.where(held_out(5, 0)), "doc_id")
