@@ -127,18 +127,66 @@ def store_vectors(sales: DataFrame) -> DataFrame:
             .select("store_id", "product_name", "share"))
 
 
+#: Most vector entries, and most stores, in one block of stores.
+ENTRIES, STORES = 1 << 21, 1_024
+#: Names in one matrix product of two blocks.
+NAMES = 8_192
+
+
+def _block_cosines(rows: pa.Table, columns: pa.Table) -> pa.Table:
+    """Cosines of the stores in ``rows`` with those of their partners that are in ``columns``."""
+    sides = []
+    for side in (rows, columns):
+        lists = side["names"].combine_chunks()
+        sides.append((np.repeat(np.arange(len(side)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), side["shares"].combine_chunks().flatten().to_numpy()))
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    sorted_sides, norms = [], []
+    for (store, name, share), side in zip(sides, (rows, columns)):
+        norms.append(np.sqrt(np.bincount(store, share * share, len(side))))
+        place = np.searchsorted(common, name)
+        known = np.flatnonzero(common[np.minimum(place, len(common) - 1)] == name) if len(common) else place[:0]
+        order = known[np.argsort(place[known], kind="stable")]
+        sorted_sides.append((store[order], place[order], share[order]))
+    dots = np.zeros((len(rows), len(columns)))
+    for start in range(0, len(common), NAMES):
+        slices = []
+        for (store, place, share), side in zip(sorted_sides, (rows, columns)):
+            part = slice(*np.searchsorted(place, (start, start + NAMES)))
+            slices.append(np.bincount(store[part] * NAMES + place[part] - start, share[part], len(side) * NAMES).reshape(-1, NAMES))
+        dots += slices[0] @ slices[1].T
+    partners, others = rows["partners"].combine_chunks(), columns["other_store_id"].to_numpy()
+    row, order = np.repeat(np.arange(len(rows)), partners.value_lengths().to_numpy()), np.argsort(others)
+    column = order[np.searchsorted(others[order], partners.flatten().to_numpy())]
+    length = norms[0][row] * norms[1][column]
+    cosine = np.divide(dots[row, column], length, out=np.zeros(len(row)), where=length > 0)
+    return pa.table({"store_id": rows["store_id"].to_numpy()[row], "other_store_id": others[column], "similarity": cosine})
+
+
 def exact_cosine(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Cosine similarity of the given (store_id, other_store_id) pairs only."""
-    norms = vectors.groupBy("store_id").agg(F.sqrt(F.sum(F.col("share") * F.col("share"))).alias("norm"))
-    a = vectors.select(F.col("store_id"), F.col("product_name"), F.col("share").alias("sa"))
-    b = vectors.select(F.col("store_id").alias("other_store_id"), F.col("product_name"), F.col("share").alias("sb"))
-    dots = (pairs.join(a, "store_id").join(b, ["other_store_id", "product_name"])
-            .groupBy("store_id", "other_store_id").agg(F.sum(F.col("sa") * F.col("sb")).alias("dot")))
-    na = norms.select("store_id", F.col("norm").alias("na"))
-    nb = norms.select(F.col("store_id").alias("other_store_id"), F.col("norm").alias("nb"))
-    return (pairs.join(dots, ["store_id", "other_store_id"], "left").join(na, "store_id").join(nb, "other_store_id")
-            .select("store_id", "other_store_id",
-                    F.coalesce(F.try_divide(F.col("dot"), F.col("na") * F.col("nb")), F.lit(0.0)).alias("similarity")))
+    """Cosine similarity of the given (store_id, other_store_id) pairs only.
+
+    Stores are dealt into blocks, and a block's vectors are sent once to each
+    block that holds partners of them, not once for each pair.
+    """
+    checkpoint_root(vectors.sparkSession)
+    pairs = pairs.select("store_id", "other_store_id").distinct().checkpoint()
+    names = vectors.select("product_name").distinct().withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    entry = F.collect_list(F.struct("name", "share")).alias("entries")
+    packed = vectors.join(names, "product_name").groupBy("store_id").agg(entry).select("store_id", F.col("entries.name").alias("names"), F.col("entries.share").alias("shares")).checkpoint()
+    stores, entries = packed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("names")), F.lit(0))).first()
+    blocks = max(1, -(-entries // ENTRIES), -(-stores // STORES))
+
+    def block(store: str) -> F.Column:
+        return F.pmod(F.xxhash64(store), F.lit(blocks))
+
+    known = packed.select("store_id")
+    pairs = pairs.join(known, "store_id", "left_semi").join(known.withColumnRenamed("store_id", "other_store_id"), "other_store_id", "left_semi")
+    key = ["block", "other_block"]
+    dealt = pairs.select("store_id", "other_store_id", block("store_id").alias("block"), block("other_store_id").alias("other_block"))
+    rows = dealt.groupBy("store_id", *key).agg(F.collect_list("other_store_id").alias("partners")).join(packed, "store_id")
+    columns = (dealt.select("other_store_id", *key).distinct().join(packed.withColumnRenamed("store_id", "other_store_id"), "other_store_id")
+               .toDF("other_store_id", "row_block", "column_block", "names", "shares"))
+    return rows.groupBy(*key).cogroup(columns.groupBy("row_block", "column_block")).applyInArrow(_block_cosines, "store_id long, other_store_id long, similarity double")
 
 
 def _signatures(bands: int):

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,17 @@ def test_similarity_top_k_is_exact(spark, sales):
     assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(got, expected))
 
 
+def test_cosines_are_exact_across_blocks_of_stores(spark, sales, monkeypatch):
+    monkeypatch.setattr(sketches, "STORES", 7)
+    monkeypatch.setattr(sketches, "NAMES", 50)
+    vec, vectors = _vectors(sales), sketches.store_vectors(sales).persist()
+    stores = vectors.select("store_id").distinct()
+    pairs = stores.crossJoin(stores.toDF("other_store_id")).where("store_id < other_store_id")
+    got = {(r.store_id, r.other_store_id): r.similarity for r in sketches.exact_cosine(vectors, pairs).collect()}
+    assert len(vec) > 7 and set(got) == {(a, b) for a in vec for b in vec if a < b}
+    assert all(abs(s - _cos(vec[a], vec[b])) < 1e-9 for (a, b), s in got.items())
+
+
 def test_approx_similarity_precision_and_recall(spark, sales):
     vec = _vectors(sales)
     got = {(r.store_id, r.other_store_id): r.similarity for r in sketches.approx_store_similarity(sales).collect()}
