@@ -24,24 +24,39 @@ def approx_distinct_products(sales: DataFrame, lg_config_k: int = 14) -> DataFra
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).cast("double").alias("approx_products"))
 
 
+#: Fewest rows of a task that are merged into its summary at once.
+MERGED_ROWS = 200_000
+
+
 def _store_summaries(counters: int):
     """Per-task weighted Misra-Gries summary of each store's products, and the store's exact total."""
 
     def summarize(batches):
         keys = ["store_id", "has_id", "product_id"]
         counts, totals = pd.Series(dtype="float64"), pd.Series(dtype="float64")
-        for pdf in batches:
-            totals = totals.add(pdf.groupby("store_id")["units"].sum(), fill_value=0.0)
-            added = pdf.groupby(keys)["units"].sum()
-            counts = pd.concat([counts, added]).groupby(level=[0, 1, 2]).sum() if len(counts) else added
+        waiting = []
+
+        def merged() -> pd.Series:
+            counts = pd.concat([c for c in waiting if len(c)] or waiting).groupby(level=[0, 1, 2]).sum()
             # Taking each store's (k+1)-th largest counter off all of its counters
             # keeps the summary mergeable with an error of total / (k + 1) at most.
-            ranked = counts.sort_values(ascending=False).groupby(level=0)
-            cut = ranked.nth(counters).droplevel([1, 2])
-            if len(cut):
+            many = counts.groupby(level=0).transform("size") > counters
+            if many.any():
+                cut = counts[many].sort_values(ascending=False).groupby(level=0).nth(counters).droplevel([1, 2])
                 counts = counts - cut.reindex(counts.index.get_level_values(0)).fillna(0.0).to_numpy()
                 counts = counts[counts > 0]
-        if len(totals):
+            return counts
+
+        # New rows wait until they are as many as the counters, so that the work
+        # grows with the rows and not with rows times stores.
+        for pdf in batches:
+            waiting.append(pdf.groupby(keys)["units"].sum())
+            totals = totals.add(pdf.groupby("store_id")["units"].sum(), fill_value=0.0)
+            if sum(map(len, waiting)) > max(MERGED_ROWS, 2 * len(counts)):
+                counts = merged()
+                waiting = [counts]
+        if waiting:
+            counts = merged()
             found = counts.rename_axis(keys).rename("units").reset_index().assign(is_total=False)
             yield pd.concat([found, totals.rename_axis("store_id").rename("units").reset_index().assign(has_id=False, product_id=0, is_total=True)])[[*keys, "units", "is_total"]]
 

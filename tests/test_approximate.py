@@ -118,6 +118,20 @@ def test_cosines_are_exact_across_blocks_of_stores(spark, sales, monkeypatch):
     assert all(abs(s - _cos(vec[a], vec[b])) < 1e-9 for (a, b), s in got.items())
 
 
+def test_summaries_keep_their_bound_over_many_batches(monkeypatch):
+    """Batches are merged a few times only, and no share is off by more than the counters allow."""
+    monkeypatch.setattr(sketches, "MERGED_ROWS", 1_000)
+    random = np.random.default_rng(3)
+    batches = [pd.DataFrame({"store_id": random.integers(0, 3, 100), "has_id": True, "product_id": random.zipf(1.5, 100) % 500, "units": 1.0}) for _ in range(200)]
+    [found] = sketches._store_summaries(20)(iter(batches))
+    exact, totals = pd.concat(batches).groupby(["store_id", "product_id"]).units.sum(), pd.concat(batches).groupby("store_id").units.sum()
+    kept = found[~found.is_total].set_index(["store_id", "product_id"]).units
+    assert kept.groupby(level=0).size().max() <= 20
+    assert found[found.is_total].set_index("store_id").units.to_dict() == totals.to_dict()
+    missed = exact - kept.reindex(exact.index).fillna(0.0)
+    assert (missed >= 0).all() and (missed.groupby(level=0).max() <= totals / 21).all()
+
+
 def test_approx_similarity_precision_and_recall(spark, sales):
     vec = _vectors(sales)
     got = {(r.store_id, r.other_store_id): r.similarity for r in sketches.approx_store_similarity(sales).collect()}
