@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmix.operators import profile
 from shelfmix.plans import loading, publish
 from shelfmix.sources import drops as drop_files
+from shelfmix.sources import files
 from shelfmix.sources.files import read_profile_csv, read_profile_json
 from shelfmix.sources.tables import SALES_COLUMNS, read_sales, read_table
 from shelfmix.streaming import jobs as streams
@@ -33,6 +34,19 @@ def four_stores(spark):
     return spark.createDataFrame(rows, "store_id bigint, product_id bigint, product_name string, units bigint")
 
 
+def test_a_single_file_is_sorted_by_many_tasks(spark, folder, monkeypatch):
+    """The writing task gets sorted parts, so it need not hold the whole file."""
+    parts = []
+    lines = spark.range(0, 400_000, 1, 5).select(F.expr("(id * 7919) % 400000").alias("id")).withColumn("line", F.concat(F.lit("x" * 20), "id"))
+    frame = type(lines)
+    coalesce = frame.coalesce
+    monkeypatch.setattr(frame, "coalesce", lambda df, n: (parts.append(df.rdd.getNumPartitions()), coalesce(df, n))[1])
+    files.write_single_text_file(lines, f"{folder}/all.txt", order=[F.col("id")])
+    assert parts and parts[0] > 1
+    with open(f"{folder}/all.txt") as f:
+        assert f.read().split() == ["x" * 20 + str(i) for i in range(400_000)]
+
+
 def _expected_document():
     blocks = []
     for s in sorted(SHARES):
