@@ -9,6 +9,7 @@ import pytest
 from shelfmix import jobs
 from shelfmix.operators.profile import profile_by_name
 from shelfmix.plans import loading
+from shelfmix.plans import requests as request_plans
 from shelfmix.plans.catalog import final_successors
 from shelfmix.plans.requests import published_profile_state
 from shelfmix.sources import drops as drop_files
@@ -137,3 +138,18 @@ def test_history(spark, folder):
     for channel in ("live", "test"):
         spans = sorted({(r.shown_from, r.request_id, r.shown_until) for r in history.where(f"channel = '{channel}'").collect()}, key=lambda s: s[:2])
         assert [s[2] for s in spans[:-1]] == [s[0] for s in spans[1:]]
+
+
+def test_only_remaining_runs_are_answered(spark, monkeypatch):
+    """Overwritten runs cost no profile rows, and the history never joins finished answers."""
+    sales = spark.createDataFrame([(s, 1, "tea", 2) for s in (1, 2, 3)], "store_id long, product_id long, product_name string, units long")
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(1, at(1), False, ["1", "2"]), (2, at(2), False, ["2"]), (3, at(3), True, ["3"]), (4, at(4), True, ["99"])],
+                                "request_id long, requested_at timestamp, is_test boolean, tokens array<string>")
+    asked, answer = [], request_plans.answer_requests
+    monkeypatch.setattr(request_plans, "answer_requests", lambda wanted, detail: (asked.extend(r.request_id for r in wanted.collect()), answer(wanted, detail))[1])
+    assert sorted(_rows(request_plans.published_state(log, sales).select("channel", "request_id", "store_id"))) == [("live", 2, 2), ("test", 3, 3)]
+    assert sorted(asked) == [2, 3]
+    history = request_plans.published_history(log, sales)
+    assert sorted(_rows(history.select("request_id", "store_id"))) == [(1, 1), (1, 2), (2, 2), (3, 3)]
+    assert sorted(asked) == [2, 3]
