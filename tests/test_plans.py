@@ -1,8 +1,10 @@
 """Physical plan shape: one pruned scan for the flagship, no Python in the core jobs."""
 
+import re
+
 import pytest
 
-from shelfmix.operators import profile
+from shelfmix.operators import certainty, compare, profile
 from shelfmix.sources.tables import read_sales
 
 
@@ -65,3 +67,14 @@ def test_core_jobs_stay_in_the_jvm_and_prune_columns(spark, small_dir, name):
     for schema in schemas:
         if "store_id" in schema and "units" in schema:
             assert "price" not in schema, schema
+
+
+@pytest.mark.parametrize("name", ["compare_stores", "comparison_certainty"])
+def test_compared_stores_are_not_shuffled_for_each_pair(spark, small_dir, name, monkeypatch):
+    """Rows of a pair and name arise in one task, so the plan moves the stores' rows only."""
+    from shelfmix import jobs
+    for module in (certainty, compare):
+        monkeypatch.setattr(module, "PAIRS", 1)
+    dealt = re.findall(r"Exchange hashpartitioning\(([^\n]*)", _plan(getattr(jobs, name)(spark, small_dir)))
+    assert any(keys.startswith("product_name") for keys in dealt)
+    assert not [keys for keys in dealt if "product_name" in keys and ("pair_id" in keys or "low" in keys)]
