@@ -17,6 +17,10 @@ def positive_store_shares(sales: DataFrame) -> DataFrame:
     return profile_by_name(sales).where(F.col("store_units") > 0)
 
 
+#: Pairs of stores for each task that compares them name by name.
+PAIRS = 50
+
+
 def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
     """For each requested pair, both stores' rounded shares of every name either sells.
 
@@ -27,18 +31,17 @@ def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
     """
     good = pairs.where(F.col("store_a").isNotNull() & F.col("store_b").isNotNull()).select(
         "pair_id", "store_a", "store_b")
-    shares = by_name.select("store_id", "product_name", "sales_profile")
-    sides = [good.join(shares, good[store] == shares.store_id)
-             .select("pair_id", "store_a", "store_b", "product_name", F.lit(store).alias("side"), "sales_profile")
-             for store in ("store_a", "store_b")]
+    # Shares are dealt by name first, so all rows of a pair and name arise in one
+    # task, and only the shares themselves are shuffled.
+    shares = by_name.select("store_id", "product_name", "sales_profile").repartition(max(1, -(-good.count() // PAIRS)), "product_name")
+    side_of = F.explode(F.array(*(F.struct(F.lit(store).alias("side"), F.col(store).alias("store_id")) for store in ("store_a", "store_b"))))
+    sides = shares.join(F.broadcast(good.select("*", side_of.alias("of")).select("pair_id", "store_a", "store_b", "of.*")), "store_id")
 
     def share(side: str) -> F.Column:
         here = F.col("side") == side
         return F.when(F.max(here), F.max(F.when(here, F.col("sales_profile")))).otherwise(0.0)
 
-    merged = (sides[0].unionByName(sides[1])
-              .groupBy("pair_id", "store_a", "store_b", "product_name")
-              .agg(share("store_a").alias("share_a"), share("store_b").alias("share_b")))
+    merged = sides.groupBy("pair_id", "store_a", "store_b", "product_name").agg(share("store_a").alias("share_a"), share("store_b").alias("share_b"))
     return merged.withColumn("diff", round_share(F.col("share_a") - F.col("share_b")))
 
 
