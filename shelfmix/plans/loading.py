@@ -30,6 +30,8 @@ from shelfmix.sources.tables import SALES_COLUMNS, SALES_SCHEMA
 LEDGER_SCHEMA = "step int, action string, drop_file string, received_at timestamp, load string"
 START, LOAD, REPAIR, WITHDRAWAL = "start", "load", "repair", "withdrawal"
 QUARANTINE_COLUMNS = ("drop_file", "received_at", "line_no", "line", "reason")
+#: Versions of stores that one task makes, unless a single store has more.
+VERSIONS = 100
 VERSION_COLUMNS = ("store_id", "step", "product_id", "product_name", "name_units", "sales_profile", "is_row")
 
 
@@ -197,7 +199,7 @@ def _current_versions(spark: SparkSession, table: str) -> DataFrame:
     """Rows of each store's latest version."""
     versions = _read_rows(spark, table)
     latest = versions.groupBy("store_id").agg(F.max("step").alias("step"))
-    return versions.join(latest, ["store_id", "step"], "left_semi").where("is_row")
+    return versions.join(F.broadcast(latest), ["store_id", "step"], "left_semi").where("is_row")  # a row per store
 
 
 def store_versions(good: DataFrame, current: DataFrame) -> DataFrame:
@@ -207,19 +209,29 @@ def store_versions(good: DataFrame, current: DataFrame) -> DataFrame:
     latest versions. Units of each (store, product id, name) are summed up in
     the order of steps; each sum holds until the next change. A store without
     valid rows gets one row with ``is_row`` false, which ends its old version.
+    A store's changes are brought together before its versions are made of
+    them, so the versions, which are far more rows, are never shuffled.
     """
-    touched = good.select("store_id", "step").distinct()
+    checkpoint_root(good.sparkSession)
+    touched = good.select("store_id", "step").distinct().checkpoint()
+    tasks = max(1, -(-touched.count() // VERSIONS))
     units = ["store_id", "product_id", "product_name", "step", "name_units"]
     changes = (current.join(touched, "store_id", "left_semi").select(*units)
-               .unionByName(sum_by_clean_name(good.where("units >= 0"), ["store_id", "product_id", "step"]).select(*units)))
+               .unionByName(sum_by_clean_name(good.where("units >= 0"), ["store_id", "product_id", "step"]).select(*units))
+               .repartition(tasks, "store_id"))
     in_order = Window.partitionBy("store_id", "product_id", "product_name").orderBy("step")
     sums = changes.select("store_id", "product_id", "product_name", F.col("step").alias("since"),
                           F.lead("step").over(in_order).alias("until"), F.sum("name_units").over(in_order).alias("name_units"))
     holds = (F.col("t.store_id") == F.col("s.store_id")) & (F.col("since") <= F.col("step")) & (
         F.col("until").isNull() | (F.col("step") < F.col("until")))
-    rows = (touched.alias("t").join(sums.alias("s"), holds, "left")
-            .select("t.store_id", "step", "product_id", "product_name", "name_units", F.col("since").isNotNull().alias("is_row")))
-    return with_shares(rows, "store_id", "step").select(*VERSION_COLUMNS)
+    rows = (sums.alias("s").join(F.broadcast(touched.alias("t")), holds)
+            .select("t.store_id", "step", "product_id", "product_name", "name_units", F.lit(True).alias("is_row")))
+    versions = with_shares(rows, "store_id", "step").select(*VERSION_COLUMNS)
+    # A store has rows from its first change on, so only steps before that are without any.
+    first = changes.groupBy("store_id").agg(F.min("step").alias("first"))
+    ended = touched.join(first, "store_id", "left").where("first IS NULL OR step < first")
+    columns = {c: F.lit(None).cast(dict(versions.dtypes)[c]) for c in VERSION_COLUMNS if c not in ("store_id", "step", "is_row")}
+    return versions.unionByName(ended.withColumns({**columns, "is_row": F.lit(False)}).select(*VERSION_COLUMNS))
 
 
 def refresh_profile(drops: DataFrame, table: str) -> int:
@@ -233,7 +245,9 @@ def refresh_profile(drops: DataFrame, table: str) -> int:
     pending = pending_deliveries(drops, table).checkpoint()
     n_pending = pending.count()
     if n_pending:
-        _write_load(store_versions(_pending_rows(drops, pending), _current_versions(spark, table)), pending, table)
+        # Stored, as the lines are slow to parse and their rows are needed several times.
+        good = _pending_rows(drops, pending).select("store_id", "product_id", "product_name", "units", "step").checkpoint()
+        _write_load(store_versions(good, _current_versions(spark, table)), pending, table)
     return n_pending
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfmix.operators import certainty, compare, profile
+from shelfmix.plans import loading
 from shelfmix.sources.tables import read_sales
 
 
@@ -78,3 +79,13 @@ def test_compared_stores_are_not_shuffled_for_each_pair(spark, small_dir, name,
     dealt = re.findall(r"Exchange hashpartitioning\(([^\n]*)", _plan(getattr(jobs, name)(spark, small_dir)))
     assert any(keys.startswith("product_name") for keys in dealt)
     assert not [keys for keys in dealt if "product_name" in keys and ("pair_id" in keys or "low" in keys)]
+
+
+def test_store_versions_are_not_shuffled(spark):
+    """Only a store's changes are brought together; its versions are made where they are."""
+    sold = "store_id long, product_id long, product_name string, units long, step int"
+    good = spark.createDataFrame([(s, 1, "tea", 2, step) for s in (1, 2) for step in range(1, 150)], sold)
+    current = spark.createDataFrame([], "store_id long, step int, product_id long, product_name string, name_units long")
+    versions = loading.store_versions(good, current)
+    assert versions.count() == 298
+    assert not re.search(r"Exchange hashpartitioning\(store_id#\d+L?, step#\d+, \d", _plan(versions))
