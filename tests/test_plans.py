@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfmix.operators import certainty, compare, profile
+from shelfmix.operators import certainty, compare, profile, similarity
 from shelfmix.plans import loading
 from shelfmix.sources.tables import read_sales
 
@@ -89,3 +89,14 @@ def test_store_versions_are_not_shuffled(spark):
     versions = loading.store_versions(good, current)
     assert versions.count() == 298
     assert not re.search(r"Exchange hashpartitioning\(store_id#\d+L?, step#\d+, \d", _plan(versions))
+
+
+def test_centroids_are_not_sent_through_the_driver(spark):
+    """They have a row for each name and cluster; only a row per store or cluster may go to every task."""
+    points = spark.createDataFrame([(1, "tea", 0.5), (1, "jam", 0.5), (2, "tea", 1.0)], "store_id long, product_name string, share double")
+    norms = spark.createDataFrame([(1, 0.5), (2, 1.0)], "store_id long, xx double")
+    clusters = spark.createDataFrame([(1, 0), (2, 1)], "store_id long, cluster int")
+    assigned = similarity._assign(points, norms, similarity._centroids(points, clusters), 2, clusters)
+    assert sorted((r.store_id, r.cluster) for r in assigned.collect()) == [(1, 0), (2, 1)]
+    assert re.search(r"ShuffledHashJoin \[product_name", _plan(assigned))
+    assert not re.search(r"BroadcastHashJoin \[product_name", _plan(assigned))
