@@ -26,13 +26,16 @@ def curate_transactions(sales: DataFrame, final_ids: DataFrame, catalog: DataFra
     if seen != given:
         raise ValueError(f"{given} rows were read, but {seen} were kept, rejected or repeated")
 
-    kept = link_products(checked.where("verdict = 'kept'").select(*SALES_COLUMNS), final_ids).withColumn("product_name", clean_name(F.col("product_name")))
-    counts = kept.where("product_id IS NOT NULL").groupBy("product_id", "product_name").agg(F.count(F.lit(1)).alias("n"))
+    # Names are cleaned after their rows are counted, and in the rows themselves only where no id gives the name.
+    kept = link_products(checked.where("verdict = 'kept'").select(*SALES_COLUMNS), final_ids)
+    spelt = kept.where("product_id IS NOT NULL").groupBy("product_id", "product_name").agg(F.count(F.lit(1)).alias("part"))
+    counts = spelt.groupBy("product_id", clean_name(F.col("product_name")).alias("product_name")).agg(F.sum("part").alias("n"))
     usual = counts.groupBy("product_id").agg(
         F.min_by("product_name", F.when(F.col("product_name").isNotNull(), F.struct(-F.col("n"), F.col("product_name")))).alias("usual"))
     listed = catalog.groupBy("product_id").agg(F.min("product_name").alias("listed"), F.lit(True).alias("is_listed"))
     names = usual.join(listed, "product_id", "left").select(
         "product_id", F.when(F.col("is_listed"), F.col("listed")).otherwise(F.col("usual")).alias("one_name"))
-    own = F.when(F.col("product_id").isNull(), F.col("product_name")).otherwise(F.col("one_name"))
-    kept.join(names, "product_id", "left").withColumn("product_name", own).select(*SALES_COLUMNS).write.parquet(f"{out_dir}/transactions")
+    own = F.when(F.col("product_id").isNull(), clean_name(F.col("product_name"))).otherwise(F.col("one_name"))
+    # A row per product, so that the transactions themselves are not shuffled again.
+    kept.join(F.broadcast(names), "product_id", "left").withColumn("product_name", own).select(*SALES_COLUMNS).write.parquet(f"{out_dir}/transactions")
     return spark.read.parquet(f"{out_dir}/transactions")

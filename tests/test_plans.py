@@ -100,3 +100,13 @@ def test_centroids_are_not_sent_through_the_driver(spark):
     assert sorted((r.store_id, r.cluster) for r in assigned.collect()) == [(1, 0), (2, 1)]
     assert re.search(r"ShuffledHashJoin \[product_name", _plan(assigned))
     assert not re.search(r"BroadcastHashJoin \[product_name", _plan(assigned))
+
+
+def test_linked_transactions_are_not_shuffled(spark, tmp_path):
+    """The catalog's successors go to the transactions, also when Spark can't tell how few they are."""
+    spark.createDataFrame([(1, 2), (2, 2)], "product_id long, final_id long").write.parquet(f"{tmp_path}/finals")
+    finals = spark.read.parquet(f"{tmp_path}/finals").localCheckpoint()
+    rows = spark.range(9).withColumnRenamed("id", "product_id").localCheckpoint()
+    linked = profile.link_products(rows, finals)
+    assert sorted(r.product_id for r in linked.collect()) == [0, 2, 2, 3, 4, 5, 6, 7, 8]
+    assert "Exchange hashpartitioning" not in _plan(linked)
