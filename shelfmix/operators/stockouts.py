@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmix.functions import utc_date
 from shelfmix.operators.profile import link_products
 
 
+#: Days whose sales are marked in one number.
+SPAN = 64
+
+
+def _marked_days() -> Column:
+    """The days since 1970 that are marked in ``bits``, in order."""
+    marked = F.filter(F.sequence(F.lit(0), F.lit(SPAN - 1)), lambda i: F.getbit("bits", i) == 1)
+    return F.transform(marked, lambda i: (F.col("span") * SPAN + i).cast("int"))
+
+
 def stockout_periods(sales: DataFrame, final_ids: DataFrame, min_days: int = 10, factor: float = 8.0) -> DataFrame:
     """Gaps between a product's sale days above ``factor`` times their median in that store.
 
     Only products with at least ``min_days`` sale days in a store are judged.
     The days since the last one, up to the store's last sale of anything, are
     a gap that is still open. Relaunched products count with their successor.
-    Transactions become sale days before anything is shuffled.
+    Transactions become marks, one bit a day, before anything is shuffled, and
+    a product's days in a store are compared within one row.
     """
     sold = sales.where((F.col("units") > 0) & F.col("store_id").isNotNull() & F.col("sold_at").isNotNull())
-    days = sold.select("store_id", "product_id", utc_date(F.col("sold_at")).alias("day")).distinct()
-    last_days = days.groupBy("store_id").agg(F.max("day").alias("store_until"))
-    product = Window.partitionBy("store_id", "product_id")
-    linked = link_products(days.where("product_id IS NOT NULL"), final_ids).select("store_id", "product_id", "day").distinct()
-    gaps = linked.withColumn("resumed_on", F.lead("day").over(product.orderBy("day")))
-    gaps = gaps.withColumns({"n_days": F.count("day").over(product), "usual_gap": F.percentile(F.datediff("resumed_on", "day"), F.lit(0.5)).over(product)})
-    until = F.coalesce("resumed_on", "store_until")
-    return (gaps.where(F.col("n_days") >= min_days).join(last_days, "store_id").withColumn("gap_days", F.datediff(until, "day"))
-            .where(F.col("gap_days") > factor * F.col("usual_gap"))
-            .select("store_id", "product_id", F.col("day").alias("last_sold_on"), "resumed_on", "gap_days", "usual_gap"))
+    day = F.unix_date("date")
+    spans = (sold.select("store_id", "product_id", utc_date(F.col("sold_at")).alias("date"))
+             .groupBy("store_id", "product_id", F.floor(day / SPAN).alias("span"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(SPAN)))).alias("bits"), F.max(day).alias("last_day")))
+    last_days = spans.groupBy("store_id").agg(F.max("last_day").alias("store_until"))
+    linked = (link_products(spans.where("product_id IS NOT NULL"), final_ids).groupBy("store_id", "product_id", "span").agg(F.bit_or("bits").alias("bits"))
+              .groupBy("store_id", "product_id").agg(F.flatten(F.array_sort(F.collect_list(_marked_days()))).alias("days")))
+    n_gaps = F.size("days") - 1
+    between = F.array_sort(F.zip_with(F.slice("days", 2, n_gaps), F.slice("days", 1, n_gaps), lambda later, day: later - day))
+    usual = (F.get("between", F.floor((n_gaps - 1) / 2).cast("int")) + F.get("between", F.floor(n_gaps / 2).cast("int"))) / 2
+    judged = (linked.where(F.size("days") >= min_days).withColumn("between", between).withColumn("usual_gap", usual)
+              .join(F.broadcast(last_days), "store_id"))  # a row per store
+    gaps = F.transform("days", lambda day, i: F.struct(day.alias("day"), F.get("days", i + 1).alias("resumed")))
+    long = F.filter(gaps, lambda g: F.coalesce(g["resumed"], "store_until") - g["day"] > factor * F.col("usual_gap"))
+    return (judged.select("store_id", "product_id", "usual_gap", "store_until", F.explode(long).alias("gap"))
+            .select("store_id", "product_id", F.date_from_unix_date("gap.day").alias("last_sold_on"), F.date_from_unix_date("gap.resumed").alias("resumed_on"),
+                    (F.coalesce("gap.resumed", "store_until") - F.col("gap.day")).alias("gap_days"), "usual_gap"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfmix.operators import certainty, compare, profile, similarity
+from shelfmix.operators import certainty, compare, profile, similarity, stockouts
 from shelfmix.plans import loading
 from shelfmix.sources.tables import read_sales
 
@@ -110,3 +110,11 @@ def test_linked_transactions_are_not_shuffled(spark, tmp_path):
     linked = profile.link_products(rows, finals)
     assert sorted(r.product_id for r in linked.collect()) == [0, 2, 2, 3, 4, 5, 6, 7, 8]
     assert "Exchange hashpartitioning" not in _plan(linked)
+
+
+def test_sale_days_are_shuffled_as_marks(spark):
+    """Days before 1970 count too, and no task sorts the days of many products."""
+    sales = spark.sql("SELECT 1L AS store_id, 5L AS product_id, 1L AS units, TIMESTAMP '1969-12-20 12:00:00' + make_dt_interval(CAST(IF(id < 20, id, id + 30) AS int)) AS sold_at FROM range(40)")
+    found = stockouts.stockout_periods(sales, spark.createDataFrame([], "product_id long, final_id long"))
+    assert [tuple(map(str, r)) for r in found.collect()] == [("1", "5", "1970-01-08", "1970-02-08", "31", "1.0")]
+    assert "bit_or" in _plan(found) and "Window" not in _plan(found)
