@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmix.functions import round_share, share_of
 from shelfmix.operators.profile import profile_by_name, sum_by_clean_name
 from shelfmix.operators.selection import grand_total, valid_sales
+from shelfmix.session import checkpoint_root
 
 
 def positive_store_shares(sales: DataFrame) -> DataFrame:
@@ -17,8 +18,8 @@ def positive_store_shares(sales: DataFrame) -> DataFrame:
     return profile_by_name(sales).where(F.col("store_units") > 0)
 
 
-#: Pairs of stores for each task that compares them name by name.
-PAIRS = 50
+#: Most pairs of stores, and most shares of their names, for each task that compares them name by name.
+PAIRS, SHARES = 50, 250_000
 
 
 def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
@@ -31,11 +32,16 @@ def compare_stores(pairs: DataFrame, by_name: DataFrame) -> DataFrame:
     """
     good = pairs.where(F.col("store_a").isNotNull() & F.col("store_b").isNotNull()).select(
         "pair_id", "store_a", "store_b")
-    # Shares are dealt by name first, so all rows of a pair and name arise in one
-    # task, and only the shares themselves are shuffled.
-    shares = by_name.select("store_id", "product_name", "sales_profile").repartition(max(1, -(-good.count() // PAIRS)), "product_name")
     side_of = F.explode(F.array(*(F.struct(F.lit(store).alias("side"), F.col(store).alias("store_id")) for store in ("store_a", "store_b"))))
-    sides = shares.join(F.broadcast(good.select("*", side_of.alias("of")).select("pair_id", "store_a", "store_b", "of.*")), "store_id")
+    asked = good.select("*", side_of.alias("of")).select("pair_id", "store_a", "store_b", "of.*")
+    # Shares are dealt by name first, so all rows of a pair and name arise in one
+    # task, and only the shares themselves are shuffled. They are stored, as the
+    # number of tasks follows from how many names the compared stores have.
+    checkpoint_root(by_name.sparkSession)
+    shares = by_name.select("store_id", "product_name", "sales_profile").checkpoint()
+    n_shares = asked.join(shares.groupBy("store_id").count(), "store_id").agg(F.sum("count")).first()[0] or 0
+    tasks = max(1, -(-good.count() // PAIRS), -(-n_shares // SHARES))
+    sides = shares.repartition(tasks, "product_name").join(F.broadcast(asked), "store_id")
 
     def share(side: str) -> F.Column:
         here = F.col("side") == side

@@ -118,3 +118,13 @@ def test_sale_days_are_shuffled_as_marks(spark):
     found = stockouts.stockout_periods(sales, spark.createDataFrame([], "product_id long, final_id long"))
     assert [tuple(map(str, r)) for r in found.collect()] == [("1", "5", "1970-01-08", "1970-02-08", "31", "1.0")]
     assert "bit_or" in _plan(found) and "Window" not in _plan(found)
+
+
+def test_tasks_that_compare_stores_follow_their_shares(spark, monkeypatch):
+    """One pair of stores with many names is spread over several tasks."""
+    monkeypatch.setattr(compare, "SHARES", 100)
+    pairs = spark.createDataFrame([(1, 1, 2)], "pair_id long, store_a long, store_b long")
+    shares = spark.range(500).selectExpr("1 + id % 2 AS store_id", "CAST(id AS string) AS product_name", "0.5D AS sales_profile")
+    compared = compare.compare_stores(pairs, shares)
+    assert compared.count() == 500
+    assert re.search(r"Exchange hashpartitioning\(product_name#\d+, 5\)", _plan(compared))
