@@ -23,13 +23,12 @@ CHECK_ORDER = ("field_count", "store_id", "product_id", "units", "price", "sold_
 DIGITS = r"\A[0-9]+\z"
 SIGNED_DIGITS = r"\A-?[0-9]+\z"
 DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
-SPACE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-ISO_UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)\z"
 
 
 def _text(line: Column, line_no: Column) -> Column:
     """Line without one trailing carriage return; line 1 also without a leading BOM."""
-    text = F.regexp_replace(line, "\r\\z", "")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return F.when(line_no == 1, F.regexp_replace(text, "\\A\ufeff", "")).otherwise(text)
 
 
@@ -51,22 +50,33 @@ def _field(name: str) -> Column:
 
 def _timestamp(text: Column) -> Column:
     """Both accepted layouts, read as UTC whatever the session time zone."""
-    return (F.when(text.rlike(SPACE_TIME),
-                   F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
-            .when(text.rlike(ISO_UTC_TIME),
-                  F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit(" +0000")),
-                                     F.lit("yyyy-MM-dd'T'HH:mm:ss Z"))))
+    return F.when(text.rlike(UTC_TIME), F.try_to_timestamp(
+        F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 
 def _split_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame:
-    """Data lines with their fields and their delivery's header."""
+    """Data lines with their fields, their delivery's header, and the text of each transaction column.
+
+    The texts are columns of their own, as every check and cast reads them:
+    made anew in each, they take most of the time of a load.
+    """
     if meta is None:
         meta = deliveries(drops)
     meta = meta.select("drop_file", "received_at", "header", "loaded")
     lines = (drops.withColumn("text", _text(F.col("line"), F.col("line_no")))
              .where((F.col("line_no") > 1) & (F.col("text") != "") & ~F.col("text").startswith("#")))
     return (lines.join(meta, ["drop_file", "received_at"])
-            .withColumn("fields", F.split(F.col("text"), "\t", -1)))
+            .withColumn("fields", F.split(F.col("text"), "\t", -1))
+            .select("*", _once({f"{name}_text": _field(name) for name in LOADED_COLUMNS})))
+
+
+def _once(columns: dict[str, Column]) -> Column:
+    """``columns`` as a generated row, so that a later filter reads their values instead of repeating how they are made."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def _texts(kind: str = "text") -> dict[str, Column]:
+    return {name: F.col(f"{name}_{kind}") for name in LOADED_COLUMNS}
 
 
 def _first_fault(texts: dict[str, Column]) -> Column:
@@ -99,9 +109,8 @@ def classify_lines(drops: DataFrame, meta: DataFrame | None = None) -> DataFrame
     it has registered so far. Columns: drop_file, received_at, line_no, line,
     loaded, the six typed transaction columns and reason.
     """
-    texts = {name: _field(name) for name in LOADED_COLUMNS}
-    return _split_lines(drops, meta).select(
-        "drop_file", "received_at", "line_no", "line", "loaded", *_typed(texts), _first_fault(texts).alias("reason"))
+    return _split_lines(drops, meta).select("*", _once({"reason": _first_fault(_texts())})).select(
+        "drop_file", "received_at", "line_no", "line", "loaded", *_typed(_texts()), "reason")
 
 
 def ingest_sales_drops(drops: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def quarantine_drop_lines(drops: DataFrame) -> DataFrame:
 
 def _repaired_texts() -> dict[str, Column]:
     """Field texts with the faults mended that have only one sensible reading."""
-    texts = {name: F.trim(_field(name)) for name in LOADED_COLUMNS} | {"product_name": _field("product_name")}
+    texts = {name: F.trim(text) for name, text in _texts().items()} | {"product_name": _texts()["product_name"]}
     mends = {
         "store_id": (r"\AS([0-9]+)\z", "$1"),  # S1042
         "units": (r"\A(-?[0-9]+)\.0+\z", "$1"),  # 3.0
@@ -136,11 +145,12 @@ def repair_lines(drops: DataFrame) -> DataFrame:
     ``reason`` is null where the line is good now, else the first check that
     the line fails as stored. Lines with a wrong number of fields are not mended.
     """
-    stored, mended = {name: _field(name) for name in LOADED_COLUMNS}, _repaired_texts()
+    stored, mended = _texts(), _texts("mended")
     changed = [F.when(~mended[name].eqNullSafe(stored[name]), F.lit(name)) for name in LOADED_COLUMNS]
     fault = _first_fault(stored)
     is_good = (fault != "field_count") & _first_fault(mended).isNull()
     return (_split_lines(drops).where(F.col("loaded") & fault.isNotNull())
+            .select("*", _once({f"{name}_mended": text for name, text in _repaired_texts().items()}))
             .select("drop_file", "received_at", "line_no", "line", *_typed(mended), F.array_compact(F.array(*changed)).alias("repaired_columns"),
                     F.when(~is_good, fault).alias("reason")))
 

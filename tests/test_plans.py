@@ -6,7 +6,8 @@ import pytest
 
 from shelfmix.operators import certainty, compare, profile, similarity, stockouts
 from shelfmix.plans import loading
-from shelfmix.sources.tables import read_sales
+from shelfmix.sources import drops
+from shelfmix.sources.tables import read_sales, read_table
 
 
 def _plan(df):
@@ -128,3 +129,10 @@ def test_tasks_that_compare_stores_follow_their_shares(spark, monkeypatch):
     compared = compare.compare_stores(pairs, shares)
     assert compared.count() == 500
     assert re.search(r"Exchange hashpartitioning\(product_name#\d+, 5\)", _plan(compared))
+
+
+@pytest.mark.parametrize("read", [drops.ingest_sales_drops, drops.quarantine_drop_lines, drops.repair_lines])
+def test_fields_of_landed_lines_are_read_once(spark, small_dir, read):
+    """Checks, casts and filters use the same texts; reading them anew in each took most of the time of a load."""
+    plan = read(read_table(spark, small_dir, "sales_drops"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(") == len(drops.LOADED_COLUMNS)
