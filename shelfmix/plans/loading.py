@@ -20,7 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sort_profile, sum_by_clean_name, with_shares
+from shelfmix.functions import round_share, share_of
+from shelfmix.operators.profile import PROFILE_COLUMNS, profile_detail, sort_profile, sum_by_clean_name
 from shelfmix.operators.selection import valid_sales
 from shelfmix.session import checkpoint_root
 from shelfmix.sources import drops as drop_files
@@ -30,8 +31,6 @@ from shelfmix.sources.tables import SALES_COLUMNS, SALES_SCHEMA
 LEDGER_SCHEMA = "step int, action string, drop_file string, received_at timestamp, load string"
 START, LOAD, REPAIR, WITHDRAWAL = "start", "load", "repair", "withdrawal"
 QUARANTINE_COLUMNS = ("drop_file", "received_at", "line_no", "line", "reason")
-#: Versions of stores that one task makes, unless a single store has more.
-VERSIONS = 100
 VERSION_COLUMNS = ("store_id", "step", "product_id", "product_name", "name_units", "sales_profile", "is_row")
 
 
@@ -163,7 +162,7 @@ def withdraw_file(spark: SparkSession, drop_file: str, table: str, profiles: str
     """Take a loaded file back out of the transactions, the quarantine and the stored profiles; says whether there was one.
 
     ``profiles`` names the profile table kept from the same loads, if any. It
-    gets a new version of each store that the file has rows for.
+    gets the whole profile anew of each store that the file has rows for.
     """
     ledger = read_ledger(spark, table)
     of_file = F.col("drop_file") == drop_file
@@ -182,7 +181,12 @@ def withdraw_file(spark: SparkSession, drop_file: str, table: str, profiles: str
     if profiles and read_ledger(spark, profiles).where(of_file & (F.col("action") == WITHDRAWAL)).isEmpty():
         step = entry(profiles)
         now = profile_detail(valid_sales(read_transactions(spark, table), touched)).withColumn("is_row", F.lit(True))
-        versions = touched.join(now, "store_id", "left").withColumns({"step": F.lit(step.first()["step"]), "is_row": F.coalesce("is_row", F.lit(False))})
+        # Names that only the file had are no rows any more.
+        before = _current_versions(spark, profiles).join(touched, "store_id", "left_semi").withColumns(
+            {"name_units": F.lit(0).cast("long"), "sales_profile": F.lit(None).cast("double"), "is_row": F.lit(False)})
+        names, values = ["store_id", "product_id", "product_name"], ["name_units", "sales_profile", "is_row"]
+        versions = (now.select(*names, *values).unionByName(before.select(*names, *values))
+                    .groupBy(*names).agg(*[F.max(c).alias(c) for c in values]).withColumn("step", F.lit(step.first()["step"])))
         _write_load(versions.select(*VERSION_COLUMNS), step, profiles, WITHDRAWAL)
     return True
 
@@ -195,50 +199,80 @@ def create_profile_table(sales: DataFrame, table: str) -> None:
     _create(rows.select(*VERSION_COLUMNS), table)
 
 
-def _current_versions(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of each store's latest version."""
-    versions = _read_rows(spark, table)
-    latest = versions.groupBy("store_id").agg(F.max("step").alias("step"))
-    return versions.join(F.broadcast(latest), ["store_id", "step"], "left_semi").where("is_row")  # a row per store
+def _current_versions(spark: SparkSession, table: str, step: int | None = None) -> DataFrame:
+    """Every store's profile after ``step``, by default the last one: the latest row of each product name."""
+    rows = _read_rows(spark, table).where("name_units IS NOT NULL")  # the others only say that a store was touched
+    if step is not None:
+        rows = rows.where(F.col("step") <= step)
+    latest = [F.max_by(c, "step").alias(c) for c in ("name_units", "sales_profile", "is_row")]
+    return rows.groupBy("store_id", "product_id", "product_name").agg(*latest).where("is_row")
 
 
 def store_versions(good: DataFrame, current: DataFrame) -> DataFrame:
-    """The whole profile of each store after each step that has a row for it.
+    """What each step changes in the profile of every store that it has a row for.
 
     ``good`` holds new transactions with their step, ``current`` the stores'
-    latest versions. Units of each (store, product id, name) are summed up in
-    the order of steps; each sum holds until the next change. A store without
-    valid rows gets one row with ``is_row`` false, which ends its old version.
-    A store's changes are brought together before its versions are made of
-    them, so the versions, which are far more rows, are never shuffled.
+    latest profiles. A product name gets a row at each step that adds units to
+    it or changes its rounded share, and keeps that row's values until its next
+    one. A step that touches a store and changes nothing is one row with
+    ``is_row`` false and no units.
+
+    While a product sells nothing, its share can only fall. A share that is
+    rounded to 0 thus stays as it is, and only the others, at most 200 products
+    of a store, are looked at in every step.
     """
     checkpoint_root(good.sparkSession)
-    touched = good.select("store_id", "step").distinct().checkpoint()
-    tasks = max(1, -(-touched.count() // VERSIONS))
-    units = ["store_id", "product_id", "product_name", "step", "name_units"]
-    changes = (current.join(touched, "store_id", "left_semi").select(*units)
-               .unionByName(sum_by_clean_name(good.where("units >= 0"), ["store_id", "product_id", "step"]).select(*units))
-               .repartition(tasks, "store_id"))
-    in_order = Window.partitionBy("store_id", "product_id", "product_name").orderBy("step")
-    sums = changes.select("store_id", "product_id", "product_name", F.col("step").alias("since"),
-                          F.lead("step").over(in_order).alias("until"), F.sum("name_units").over(in_order).alias("name_units"))
-    holds = (F.col("t.store_id") == F.col("s.store_id")) & (F.col("since") <= F.col("step")) & (
-        F.col("until").isNull() | (F.col("step") < F.col("until")))
-    rows = (sums.alias("s").join(F.broadcast(touched.alias("t")), holds)
-            .select("t.store_id", "step", "product_id", "product_name", "name_units", F.lit(True).alias("is_row")))
-    versions = with_shares(rows, "store_id", "step").select(*VERSION_COLUMNS)
-    # A store has rows from its first change on, so only steps before that are without any.
-    first = changes.groupBy("store_id").agg(F.min("step").alias("first"))
-    ended = touched.join(first, "store_id", "left").where("first IS NULL OR step < first")
-    columns = {c: F.lit(None).cast(dict(versions.dtypes)[c]) for c in VERSION_COLUMNS if c not in ("store_id", "step", "is_row")}
-    return versions.unionByName(ended.withColumns({**columns, "is_row": F.lit(False)}).select(*VERSION_COLUMNS))
+    # A store's steps are numbered from 1; 0 is what it has now.
+    touched = good.select("store_id", "step").distinct().withColumn(
+        "version", F.row_number().over(Window.partitionBy("store_id").orderBy("step"))).checkpoint()
+    units = ["store_id", "version", "product_id", "product_name", "name_units"]
+    sold = sum_by_clean_name(good.where("units >= 0"), ["store_id", "product_id", "step"]).join(touched, ["store_id", "step"])
+    changes = (current.join(touched, "store_id", "left_semi").withColumn("version", F.lit(0)).select(*units)
+               .unionByName(sold.select(*units)).checkpoint())
+
+    in_store = Window.partitionBy("store_id")
+    totals = (changes.groupBy("store_id", "version").agg(F.sum("name_units").alias("units"))
+              .join(touched, ["store_id", "version"], "full")
+              .select("store_id", "version", "step", F.sum("units").over(in_store.orderBy("version")).alias("store_units"),
+                      F.max("version").over(in_store).alias("last")).checkpoint())
+    share = round_share(share_of("product_units", "store_units"))
+    of_product = Window.partitionBy("store_id", "product_id").orderBy("version")
+    products = (changes.groupBy("store_id", "product_id", "version").agg(F.sum("name_units").alias("units"))
+                .select("store_id", "product_id", "version", F.lead("version").over(of_product).alias("next"),
+                        F.sum("units").over(of_product).alias("product_units")))
+    until = F.coalesce(F.col("next") - 1, "last")
+    held = F.when(share == 0, F.array("version")).otherwise(F.sequence("version", until))
+    shares = (products.join(totals, ["store_id", "version"]).select("store_id", "product_id", "product_units", F.explode(held).alias("version"))
+              .join(totals, ["store_id", "version"]).select("store_id", "product_id", "version", "step", share.alias("sales_profile"))
+              .withColumn("is_changed", ~F.col("sales_profile").eqNullSafe(F.lag("sales_profile").over(of_product)))
+              .where("version > 0").checkpoint())
+
+    names = changes.select("store_id", "product_id", "product_name").distinct()
+    changed = (_join_products(shares.where("is_changed"), names, "store_id")
+               .withColumn("name_units", F.lit(None).cast("long")).select(*units))
+    of_name = Window.partitionBy("store_id", "product_id", "product_name").orderBy("version")
+    rows = (changes.unionByName(changed).groupBy(*units[:-1]).agg(F.sum("name_units").alias("name_units"))
+            .withColumn("name_units", F.sum("name_units").over(of_name))
+            .where("version > 0 AND name_units IS NOT NULL"))  # without units, the name comes later
+    versions = _join_products(rows, shares, "store_id", "version").withColumn("is_row", F.lit(True)).select(*VERSION_COLUMNS)
+    unchanged = touched.join(changes, ["store_id", "version"], "left_anti").select("store_id", "step", F.lit(False).alias("is_row"))
+    return versions.unionByName(unchanged, allowMissingColumns=True)
+
+
+def _join_products(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Join on ``keys`` and product_id, where a missing id is a product like any other."""
+    other = right.select(*[F.col(c).alias(f"_{c}") if c in (*keys, "product_id") else F.col(c) for c in right.columns])
+    same = F.col("product_id").eqNullSafe(F.col("_product_id"))
+    for key in keys:
+        same &= F.col(key) == F.col(f"_{key}")
+    return left.join(other, same)
 
 
 def refresh_profile(drops: DataFrame, table: str) -> int:
     """Bring the profile table up to date with every delivery that it lacks; returns their number.
 
-    Each delivery adds a new version of the stores that it has good rows for;
-    other stores are not written. One plan writes the versions of all deliveries.
+    Each delivery adds what it changes in the stores that it has good rows for;
+    other stores are not written. One plan writes the changes of all deliveries.
     """
     spark = drops.sparkSession
     checkpoint_root(spark)
@@ -251,5 +285,6 @@ def refresh_profile(drops: DataFrame, table: str) -> int:
     return n_pending
 
 
-def read_profile_table(spark: SparkSession, table: str) -> DataFrame:
-    return sort_profile(_current_versions(spark, table)).select(*PROFILE_COLUMNS)
+def read_profile_table(spark: SparkSession, table: str, step: int | None = None) -> DataFrame:
+    """The profile of every store, by default the latest, else as it was after ``step``."""
+    return sort_profile(_current_versions(spark, table, step)).select(*PROFILE_COLUMNS)

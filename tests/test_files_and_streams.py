@@ -211,7 +211,7 @@ def test_refreshed_profile_equals_a_full_one_after_every_delivery(spark, small_d
         touched = good.where(F.col("drop_file") == files[step - 1]).select("store_id").distinct()
         written = versions.where(F.col("step") == step)
         assert _in_order(written.select("store_id").distinct()) == _in_order(touched)
-        assert _in_order(written.where("is_row").select("store_id", "product_name", "sales_profile")) == _in_order(profile.sales_profile(so_far, touched))
+        assert _in_order(loading.read_profile_table(spark, folder, step)) == _in_order(profile.sales_profile(so_far))
     expected = _in_order(profile.sales_profile(so_far))
     assert _in_order(loading.read_profile_table(spark, folder)) == expected
     n_files = len(glob.glob(f"{folder}/rows/*/*"))
@@ -228,6 +228,16 @@ def test_a_store_without_valid_rows_gets_an_empty_version(spark):
                           (2, 2, None, None, None, False), (2, 3, 7, "jam", None, True)], key=str)
 
 
+def test_products_that_keep_their_share_are_not_stored_again(spark):
+    """Ten deliveries sell one of 400 products: its rows are stored, and no others."""
+    current = spark.createDataFrame([(1, 0, i, f"p{i}", 5) for i in range(400)], "store_id long, step int, product_id long, product_name string, name_units long")
+    good = spark.createDataFrame([(1, 7, "p7", 2, step) for step in range(1, 11)], "store_id long, product_id long, product_name string, units long, step int")
+    got = loading.store_versions(good, current).orderBy("step").collect()
+    units = [5 + 2 * step for step in range(1, 11)]
+    assert [(r.step, r.product_id, r.name_units) for r in got] == [(i + 1, 7, n) for i, n in enumerate(units)]
+    assert [r.sales_profile for r in got] == [round(n / (1995 + n), 2) for n in units]
+
+
 def test_request_stream_answers_each_request_once(spark, small_dir, folder):
     from shelfmix.plans import requests as request_plans
     sales, reqs = read_sales(spark, small_dir), read_table(spark, small_dir, "store_requests")
