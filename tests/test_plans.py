@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfmix.operators import certainty, compare, profile, similarity, stockouts
-from shelfmix.plans import loading
+from shelfmix.plans import loading, requests
 from shelfmix.sources import drops
 from shelfmix.sources.tables import read_sales, read_table
 
@@ -92,6 +92,15 @@ def test_store_versions_are_not_shuffled(spark):
     assert not re.search(r"Exchange hashpartitioning\(store_id#\d+L?, step#\d+, \d", _plan(versions))
 
 
+def test_answers_of_requests_are_not_shuffled(spark):
+    """They are far more rows than the profile that they come from."""
+    detail = spark.createDataFrame([(1, 5, "tea", 1.0)], "store_id long, product_id long, product_name string, sales_profile double")
+    wanted = spark.createDataFrame([(8, 1), (9, 1)], "request_id long, store_id long")
+    answers = requests.answer_requests(wanted, detail)
+    assert sorted(map(tuple, answers.collect())) == [(8, 1, "tea", 1.0), (9, 1, "tea", 1.0)]
+    assert "rangepartitioning" not in _plan(answers)
+
+
 def test_centroids_are_not_sent_through_the_driver(spark):
     """They have a row for each name and cluster; only a row per store or cluster may go to every task."""
     points = spark.createDataFrame([(1, "tea", 0.5), (1, "jam", 0.5), (2, "tea", 1.0)], "store_id long, product_name string, share double")
